@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.times import time_literal
 from tablewright.operators.joins import join_null_safe
-from tablewright.operators.ordered import OrderedRows
+from tablewright.operators.ordered import OrderedRows, following, previous
 from tablewright.session import checkpoint
 
 DELETE = "delete"
@@ -68,9 +68,9 @@ def version_periods(edits: DataFrame, key: str, values: Sequence[str]) -> DataFr
     states = checkpoint(effective.select(key, "edited_at", state.alias("_state")))
     return (
         OrderedRows.of(states, ["edited_at"], by=[key])
-        .previous(_before=F.col("_state"))
-        .where(~F.col("_state").eqNullSafe(F.col("_before")))
-        .following(valid_to=F.col("edited_at"))
+        .add(_before=previous(F.col("_state")))
+        .where("NOT _state <=> _before")
+        .add(valid_to=following(F.col("edited_at")))
         .rows.where("NOT _state._deleted")
         .select(key, "_state.*", F.col("edited_at").alias("valid_from"), "valid_to")
         .drop("_deleted")

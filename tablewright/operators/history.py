@@ -8,8 +8,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablewright.functions.text import composite_key
 from tablewright.functions.times import EPOCH, naive_utc, time_literal
 from tablewright.session import checkpoint
 from tablewright.sources.stored import KeyedTable, StoredTable
@@ -39,6 +39,7 @@ class SnapshotHistory:
         close_absent: bool = False,
     ):
         self._key = key
+        self._columns = StructType.fromDDL(columns).names
         self._checked = list(checked)
         self._close_absent = close_absent
         self._versions = KeyedTable(
@@ -62,7 +63,7 @@ class SnapshotHistory:
             return
         by_key = checkpoint(
             rows.groupBy(F.col(self._key).alias("key")).agg(
-                F.count("*").alias("row_count"), F.first(F.struct(*rows.columns)).alias("new")
+                F.count("*").alias("row_count"), F.min(F.struct(*self._columns)).alias("new")
             )
         )
         is_sound = F.expr("key IS NOT NULL AND row_count = 1")
@@ -78,18 +79,19 @@ class SnapshotHistory:
         open_versions = stored.select(F.col(self._key).alias("key"), F.struct("*").alias("old"))
         pairs = current.join(open_versions, "key", "full" if self._close_absent else "left")
         is_same = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in self._checked)
-        reason = F.when(F.isnull("new"), "vanished").otherwise("changed")
-        closed = F.col("old").withField("valid_to", at).withField("end_reason", reason)
-        opened = F.struct(
-            "new.*",
-            F.md5(composite_key(F.col("key"), at)).alias("version_id"),
-            at.alias("updated_at"),
-            at.alias("valid_from"),
-            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-            F.lit(None).cast("string").alias("end_reason"),
+        return (
+            pairs.where(f"old IS NULL OR new IS NULL OR NOT ({is_same})")
+            .select("*", at.alias("at"), F.expr("explode(array(true, false)) AS closes"))
+            .where("IF(closes, old IS NOT NULL, new IS NOT NULL)")
+            .selectExpr(
+                *(f"IF(closes, old.`{name}`, new.`{name}`) AS `{name}`" for name in self._columns),
+                "IF(closes, old.version_id, md5(key || '|' || at)) AS version_id",
+                "IF(closes, old.updated_at, at) AS updated_at",
+                "IF(closes, old.valid_from, at) AS valid_from",
+                "IF(closes, at, NULL) AS valid_to",
+                "IF(closes, nvl2(new, 'changed', 'vanished'), NULL) AS end_reason",
+            )
         )
-        versions = F.array_compact(F.array(closed, F.when(F.isnotnull("new"), opened)))
-        return pairs.where(f"old IS NULL OR new IS NULL OR NOT ({is_same})").select(F.inline(versions))
 
 
 def versions_as_of(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:

@@ -97,7 +97,7 @@ def _tamed_sql(train: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     tamed = dict.fromkeys(columns, "0D")
     for row in quantiles(measure_counts(train, columns), ["measure"], _USUAL_RANGE).collect():
         low, median, high = (double_sql(row[name]) for name in _USUAL_RANGE)
-        filled = f"ifnull(nanvl(double(`{row.measure}`), NULL), {median})"
+        filled = f"nanvl(ifnull(`{row.measure}`, {median}), {median})"
         tamed[row.measure] = f"greatest({low}, least({high}, {filled}))"
     return tamed
 

@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_null_safe
-from tablewright.operators.ordered import OrderedRows
+from tablewright.operators.ordered import OrderedRows, last_present, next_present
 from tablewright.operators.quantiles import MEDIAN, measure_counts, quantiles
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark would count NaN as a value, greater than every number."""
-    floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.replace(math.nan, None, floats) if floats else rows
+    return rows.selectExpr(
+        *(
+            f"nanvl(`{name}`, NULL) AS `{name}`" if kind in ("double", "float") else f"`{name}`"
+            for name, kind in rows.dtypes
+        )
+    )
 
 
 def fill_forward(
     rows: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Fill each gap with the previous present value, however far back. Leading gaps stay."""
-    return OrderedRows.of(rows, order, by).last_present(**{c: F.col(c) for c in columns}).rows
+    fills = {name: last_present(F.col(name)) for name in columns}
+    return OrderedRows.of(rows, order, by).add(**fills).rows
 
 
 def fill_backward(
     rows: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Fill each gap with the next present value, however far ahead. Trailing gaps stay."""
-    return OrderedRows.of(rows, order, by).next_present(**{c: F.col(c) for c in columns}).rows
+    fills = {name: next_present(F.col(name)) for name in columns}
+    return OrderedRows.of(rows, order, by).add(**fills).rows
 
 
 def fill_mean(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,29 +9,109 @@ evenly the work is spread, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewright.operators.joins import join_null_safe
 
-MIN_SLICE_ROWS = "spark.tablewright.minSliceRows"
+# The session setting for the most rows that a group may have without being sliced.
+MAX_WHOLE_GROUP = "spark.tablewright.maxWholeGroupRows"
 
-_DEFAULT_MIN_SLICE_ROWS = 32_768
+_DEFAULT_MAX_WHOLE_GROUP = 32_768
 _MAX_SLICE_ROWS = 4_000_000
-_MAX_SLICES = 32_768
+_MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
 _SLICE = "_slice"
 
 
+@dataclass(frozen=True)
+class _Sum:
+    value: Column
+    whole_group: bool
+
+    def within_slice(self, rows: WindowSpec, order: Sequence[str]) -> Column:
+        end = Window.unboundedFollowing if self.whole_group else Window.currentRow
+        return F.sum(self.value).over(_frame(rows, order, end))
+
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
+
+    def from_other_slices(self, summary: Column, slices: WindowSpec) -> Column:
+        return replace(self, value=summary).within_slice(slices, [_SLICE]) - summary
+
+    def merge(self, own: Column, carried: Column) -> Column:
+        return own + F.coalesce(carried, F.lit(0))
+
+
+@dataclass(frozen=True)
+class _Nearest:
+    value: Column
+    ahead: bool
+    end: int
+
+    def within_slice(self, rows: WindowSpec, order: Sequence[str]) -> Column:
+        # Looking ahead is done by sorting in reverse: a frame that runs to the end of the
+        # partition is evaluated anew for every row.
+        return F.last(self.value, ignorenulls=True).over(_frame(rows, order, self.end, self.ahead))
+
+    def summary(self, position: Column) -> Column:
+        outermost = F.min_by if self.ahead else F.max_by
+        return outermost(self.value, F.when(self.value.isNotNull(), position))
+
+    def from_other_slices(self, summary: Column, slices: WindowSpec) -> Column:
+        return replace(self, value=summary, end=-1).within_slice(slices, [_SLICE])
+
+    def merge(self, own: Column, carried: Column) -> Column:
+        return F.coalesce(own, carried)
+
+
+Scan = _Sum | _Nearest
+
+
+def running_sum(value: Column) -> Scan:
+    """The sum of a value, which must not be null, up to and including the row."""
+    return _Sum(value, whole_group=False)
+
+
+def group_sum(value: Column) -> Scan:
+    """The sum of a value, which must not be null, over the row's whole group."""
+    return _Sum(value, whole_group=True)
+
+
+def last_present(value: Column) -> Scan:
+    """The nearest value that is not null, at or before the row."""
+    return _Nearest(value, ahead=False, end=0)
+
+
+def next_present(value: Column) -> Scan:
+    """The nearest value that is not null, at or after the row."""
+    return _Nearest(value, ahead=True, end=0)
+
+
+def previous(value: Column) -> Scan:
+    """The nearest value that is not null, before the row."""
+    return _Nearest(value, ahead=False, end=-1)
+
+
+def following(value: Column) -> Scan:
+    """The nearest value that is not null, after the row."""
+    return _Nearest(value, ahead=True, end=-1)
+
+
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in ascending ``order`` within the groups ``by``. Each method adds columns.
+    """Rows in ascending ``order`` within the groups ``by``, to which scans add columns::
+
+        OrderedRows.of(orders, ["entered_at", "orderid"], by=["customerid"]).add(
+            spent=running_sum(F.col("amount")), last_amount=previous(F.col("amount"))
+        ).rows
 
     ``order`` should identify a row within its group, since rows that tie stay in one slice. The
     rows are read several times, a few columns each time, so checkpoint them if they are costly.
@@ -50,112 +130,49 @@ class OrderedRows:
         if not cuts:
             return cls(rows, by, order, None)
         is_sliced = group.isin(list(cuts))
-        place_type = rows.select(place).schema[0].dataType.simpleString()
         points = [point for group_cuts in cuts.values() for point in group_cuts]
-        slice_no = F.when(is_sliced, _count_passed(place, points, place_type)).otherwise(0)
-        return cls(rows.withColumn(_SLICE, slice_no), by, order, is_sliced)
+        return cls(_with_slices(rows, F.when(is_sliced, place), points), by, order, is_sliced)
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE)
 
-    def where(self, condition: Column) -> OrderedRows:
+    def where(self, condition: Column | str) -> OrderedRows:
         return replace(self, _rows=self._rows.where(condition))
 
-    def running_sum(self, **values: Column) -> OrderedRows:
-        """The sum of each value, which must not be null, up to and including the row."""
-        so_far = self._within().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._combine(
-            local={name: F.sum(value).over(so_far) for name, value in values.items()},
-            summaries={name: F.sum(value) for name, value in values.items()},
-            carried={name: F.sum(name).over(self._across()) for name in values},
-            merge=_add_carried,
-        )
-
-    def running_and_total_sum(self, value: Column, running: str, total: str) -> OrderedRows:
-        """:meth:`running_sum` of one value, together with its sum over the whole group."""
-        so_far = self._within().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = self._within().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        all_slices = self._across().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self._combine(
-            local={running: F.sum(value).over(so_far), total: F.sum(value).over(whole)},
-            summaries={"_sum": F.sum(value)},
-            carried={
-                running: F.sum("_sum").over(self._across()),
-                total: F.sum("_sum").over(all_slices) - F.col("_sum"),
-            },
-            merge=_add_carried,
+    def add(self, /, **scans: Scan) -> OrderedRows:
+        """Add or replace a column for each scan."""
+        keys = self._by if self._is_sliced is None else [*self._by, _SLICE]
+        slice_rows = Window.partitionBy(*keys)
+        rows = self._rows.withColumns(
+            {name: scan.within_slice(slice_rows, self._order) for name, scan in scans.items()}
         )
-
-    def last_present(self, **values: Column) -> OrderedRows:
-        """The nearest value that is not null, at or before the row."""
-        return self._nearest(values, backward=False, offset=0)
-
-    def next_present(self, **values: Column) -> OrderedRows:
-        """The nearest value that is not null, at or after the row."""
-        return self._nearest(values, backward=True, offset=0)
-
-    def previous(self, **values: Column) -> OrderedRows:
-        """The nearest value that is not null, before the row."""
-        return self._nearest(values, backward=False, offset=-1)
-
-    def following(self, **values: Column) -> OrderedRows:
-        """The nearest value that is not null, after the row."""
-        return self._nearest(values, backward=True, offset=-1)
-
-    def _nearest(self, values: Mapping[str, Column], backward: bool, offset: int) -> OrderedRows:
-        # Looking ahead is done by sorting in reverse: a frame that ends at the end of the
-        # partition is evaluated anew for every row.
-        behind = self._within(backward).rowsBetween(Window.unboundedPreceding, offset)
+        if self._is_sliced is not None:
+            carried = {name: f"_carried_{name}" for name in scans}
+            # One row per slice of a sliced group: at most 2 * _MAX_SLICES, however large the data.
+            carry = F.broadcast(self._carry(scans).withColumnsRenamed(carried))
+            merged = {name: scans[name].merge(F.col(name), F.col(carried[name])) for name in scans}
+            rows = join_null_safe(rows, carry, keys, "left").withColumns(merged)
+            rows = rows.drop(*carried.values())
+        return replace(self, _rows=rows)
+
+    def _carry(self, scans: dict[str, Scan]) -> DataFrame:
+        """What each slice of a sliced group takes over from the group's other slices."""
         position = F.struct(*self._order) if len(self._order) > 1 else F.col(self._order[0])
-        outermost = F.min_by if backward else F.max_by
-        return self._combine(
-            local={name: F.last(value, True).over(behind) for name, value in values.items()},
-            summaries={
-                name: outermost(value, F.when(value.isNotNull(), position))
-                for name, value in values.items()
-            },
-            carried={name: F.last(name, True).over(self._across(backward)) for name in values},
-            merge=F.coalesce,
-        )
-
-    def _within(self, backward: bool = False) -> WindowSpec:
-        keys = self._by if self._is_sliced is None else [*self._by, _SLICE]
-        return Window.partitionBy(*keys).orderBy(*map(F.desc if backward else F.asc, self._order))
-
-    def _across(self, backward: bool = False) -> WindowSpec:
-        """Over the slice summaries: those of the same group that come before this one."""
-        slices = Window.partitionBy(*self._by).orderBy(F.desc(_SLICE) if backward else _SLICE)
-        return slices.rowsBetween(Window.unboundedPreceding, -1)
-
-    def _combine(
-        self,
-        local: Mapping[str, Column],
-        summaries: Mapping[str, Column],
-        carried: Mapping[str, Column],
-        merge: Callable[[Column, Column], Column],
-    ) -> OrderedRows:
-        """Merge each result within a slice with what the other slices' summaries carry over."""
-        rows = self._rows.withColumns(local)
-        if self._is_sliced is None:
-            return replace(self, _rows=rows)
-        keys = [*self._by, _SLICE]
-        aliases = {name: f"_carried_{name}" for name in carried}
-        carry = (
+        slices = Window.partitionBy(*self._by)
+        return (
             self._rows.where(self._is_sliced)
-            .groupBy(keys)
-            .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .select(*keys, *(value.alias(aliases[name]) for name, value in carried.items()))
+            .groupBy(*self._by, _SLICE)
+            .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
+            .withColumns(
+                {name: scan.from_other_slices(F.col(name), slices) for name, scan in scans.items()}
+            )
         )
-        # One row per slice of a sliced group, so at most 2 * _MAX_SLICES however large the data.
-        rows = join_null_safe(rows, F.broadcast(carry), keys, "left")
-        merged = {name: merge(F.col(name), F.col(alias)) for name, alias in aliases.items()}
-        return replace(self, _rows=rows.withColumns(merged).drop(*aliases.values()))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number all rows from ``start`` without gaps, in ``order``."""
-    numbered = OrderedRows.of(rows, order).running_sum(**{name: F.lit(1)}).rows
+    numbered = OrderedRows.of(rows, order).add(**{name: running_sum(F.lit(1))}).rows
     return numbered.withColumn(name, F.col(name) + (start - 1))
 
 
@@ -170,72 +187,73 @@ def join_as_of(
 ) -> DataFrame:
     """Give each fact the other columns of its key's latest state at or before the fact's time.
 
-    They are null if there is none. Of states at one instant the highest ``state_id`` counts. Both
-    ids are integers; ``fact_id`` lets a burst of facts at one instant be spread over tasks.
+    They are null if there is none. A state without a time comes before all others, and of states at
+    one instant the highest ``state_id`` counts. Both ids are integers; ``fact_id`` lets a burst of
+    facts at one instant be spread over tasks.
 
     Facts and states are sorted into one sequence. A join on key and period would instead compare
     each fact with every state of its key, which is quadratic for a busy key.
     """
     attributes = [name for name in states.columns if name not in (key, state_time, state_id)]
-
-    def events(rows: DataFrame, time: str, event_id: str, is_fact: bool, body: Column) -> DataFrame:
-        return rows.select(
-            F.col(key).alias("_key"),
-            F.col(time).alias("_time"),
-            F.lit(is_fact).alias("_is_fact"),
-            F.col(event_id).alias("_id"),
-            body,
-        )
-
-    known = states.where(F.col(key).isNotNull())
-    sequence = events(facts, fact_time, fact_id, True, F.struct(*facts.columns).alias("_fact"))
-    sequence = sequence.unionByName(
-        events(known, state_time, state_id, False, F.struct(*attributes).alias("_state")),
-        allowMissingColumns=True,
+    changes = states.dropna(subset=[key]).select(
+        key,
+        F.col(state_time).alias(fact_time),
+        F.col(state_id).alias(fact_id),
+        F.lit(False).alias("_is_fact"),
+        F.struct(*attributes).alias("_state"),
     )
-    ordered = OrderedRows.of(sequence, ["_time", "_is_fact", "_id"], by=["_key"])
-    filled = ordered.last_present(_state=F.col("_state")).rows
-    return filled.where("_is_fact").select("_fact.*", "_state.*")
+    sequence = facts.withColumn("_is_fact", F.lit(True)).unionByName(changes, True)
+    ordered = OrderedRows.of(sequence, [fact_time, "_is_fact", fact_id], by=[key])
+    filled = ordered.add(_state=last_present(F.col("_state"))).rows
+    return filled.where("_is_fact").select(*facts.columns, "_state.*")
 
 
-def _add_carried(local: Column, carried: Column) -> Column:
-    return local + F.coalesce(carried, F.lit(0))
+def _frame(rows: WindowSpec, order: Sequence[str], end: int, reverse: bool = False) -> WindowSpec:
+    ordered = rows.orderBy(*map(F.desc if reverse else F.asc, order))
+    return ordered.rowsBetween(Window.unboundedPreceding, end)
 
 
 def _choose_cuts(rows: DataFrame, place: Column, grouped: bool) -> dict[int, list[str]]:
-    """For each group larger than a slice, the ascending places to cut it at, as JSON."""
+    """For each group that is too large for one task, the ascending places to cut it at, as JSON."""
     settings = rows.sparkSession.conf
-    row_count = rows.count()
-    least = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    max_whole = int(settings.get(MAX_WHOLE_GROUP, str(_DEFAULT_MAX_WHOLE_GROUP)))
+    least_rows = max(max_whole // 32, 1)
     if not grouped:
-        # Without groups, slices are the only source of parallelism and pay off much earlier.
-        least = max(least // 32, 1)
-    slots = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(least, min(row_count / slots, _MAX_SLICE_ROWS), row_count / _MAX_SLICES)
-    if row_count <= slice_rows:
+        # Without groups, slices are the only source of parallelism.
+        max_whole = least_rows
+    row_count = rows.count()
+    if row_count <= max_whole:
         return {}
+    slots = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(least_rows, min(row_count / slots, _MAX_SLICE_ROWS), row_count / _MAX_SLICES)
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
+    fraction = stride / slice_rows
     sample = (
         rows.select(place.alias("place"))
-        .sample(stride / slice_rows, seed=0)
+        .sample(fraction, seed=0)
         .orderBy("place")
         .limit(_MAX_SLICES * stride)
         .select("place._group", F.to_json("place"))
         .collect()
     )
-    cuts = {
-        group: [point for _, point in members][stride::stride]
-        for group, members in groupby(sample, key=lambda row: row[0])
-    }
-    return {group: points for group, points in cuts.items() if points}
-
+    cuts = {}
+    for group, members in groupby(sample, key=lambda row: row[0]):
+        points = [point for _, point in members]
+        if len(points) > max(stride, max_whole * fraction):
+            cuts[group] = points[stride::stride]
+    return cuts
 
-def _count_passed(place: Column, points: Sequence[str], place_type: str) -> Column:
-    """How many of the ascending points are at or before ``place``, by binary search."""
-    cuts = F.from_json(F.lit(f"[{','.join(points)}]"), f"array<{place_type}>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(points).bit_length()))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(place >= F.get(cuts, passed + step - 1), passed + step).otherwise(passed)
+def _with_slices(rows: DataFrame, place: Column, points: Sequence[str]) -> DataFrame:
+    """Add the slice: how many of the ascending points are at or before ``place``, or 0 for null.
 
-    return F.aggregate(steps, F.lit(0), advance)
+    This is a binary search with a projection per step, which keeps it in generated code.
+    """
+    rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
+    cuts = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(rows.schema["_place"].dataType))
+    rows = rows.withColumn("_cuts", cuts)
+    for bit in reversed(range(len(points).bit_length())):
+        further = f"{_SLICE} + {1 << bit}"
+        step = f"IF(_place >= get(_cuts, {further} - 1), {further}, {_SLICE})"
+        rows = rows.withColumn(_SLICE, F.expr(step))
+    return rows.drop("_place", "_cuts")

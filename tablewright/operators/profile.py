@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_null_safe
@@ -51,19 +51,33 @@ def text_column_kinds(rows: DataFrame) -> DataFrame:
 
     Also gives ``row_count``, ``present_count`` and, for text, the total ``text_length``.
     """
-
-    def kind(name: str) -> str:
-        value = f"`{name}`"
-        # The widest kind that any value needs: 1 integer, 2 fraction, 3 text.
-        widest = f"""coalesce(max(CASE
-            WHEN {value} IS NULL THEN NULL
-            WHEN {value} RLIKE r'{_INTEGER}' AND try_cast({value} AS bigint) IS NOT NULL THEN 1
-            WHEN {value} RLIKE r'{_NUMBER}' THEN 2 ELSE 3 END), 3)"""
-        return f"""elt({widest}, 'integer', 'fraction', 'text') AS inferred_kind,
-            count(*) AS row_count, count({value}) AS present_count,
-            IF({widest} = 3, coalesce(sum(length({value})), 0), NULL) AS text_length"""
-
-    return _per_column(rows, kind)
+    # Each value needs a kind of some width: 1 integer, 2 fraction, 3 text.
+    width = f"""CASE WHEN value IS NULL THEN NULL
+        WHEN value RLIKE r'{_INTEGER}' AND try_cast(value AS bigint) IS NOT NULL THEN 1
+        WHEN value RLIKE r'{_NUMBER}' THEN 2 ELSE 3 END"""
+    found = (
+        rows.selectExpr("posexplode(array(*)) AS (place, value)")
+        .groupBy("place")
+        .agg(
+            F.expr(f"max({width}) AS width"),
+            F.expr("count(*) AS row_count"),
+            F.expr("count(value) AS present_count"),
+            F.expr("sum(length(value)) AS text_length"),
+        )
+    )
+    return (
+        _listed(rows.sparkSession, "column_name", rows.columns)
+        .join(found, "place", "left")
+        .fillna({"width": 3, "row_count": 0, "present_count": 0, "text_length": 0})
+        .selectExpr(
+            "column_name",
+            "place + 1 AS column_no",
+            "elt(width, 'integer', 'fraction', 'text') AS inferred_kind",
+            "row_count",
+            "present_count",
+            "IF(width = 3, text_length, NULL) AS text_length",
+        )
+    )
 
 
 def distinct_counts(rows: DataFrame) -> DataFrame:
@@ -152,10 +166,13 @@ def _per_column(rows: DataFrame, aggregates: Callable[[str], str]) -> DataFrame:
 
 def _for_all(profile: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """The profile with a row of nulls for each name that it lacks."""
-    listed = profile.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode(array({', '.join(map(_text_sql, names))})) AS {column}"
-    )
-    return listed.join(profile, column, "left")
+    return _listed(profile.sparkSession, column, names).drop("place").join(profile, column, "left")
+
+
+def _listed(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
+    """The names as rows, each with its ``place`` from 0."""
+    values = ", ".join(f"({place}, {_text_sql(name)})" for place, name in enumerate(names))
+    return spark.sql(f"VALUES {values} AS names(place, {column})")
 
 
 def _text_sql(text: str) -> str:

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.ordered import OrderedRows
+from tablewright.operators.ordered import OrderedRows, group_sum, running_sum
 from tablewright.session import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -37,6 +37,13 @@ def measure_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] =
     return value_counts(present_values(rows, measures, by), [*by, "measure"])
 
 
+def cumulative_counts(counts: DataFrame, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add the sum of ``frequency`` up to each row, as ``reached``, and in its group, as ``total``."""
+    frequency = F.col("frequency")
+    ordered = OrderedRows.of(counts, order, by)
+    return ordered.add(reached=running_sum(frequency), total=group_sum(frequency)).rows
+
+
 def quantiles(
     counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
@@ -45,8 +52,7 @@ def quantiles(
     A quantile interpolates linearly at the sorted position ``fraction * (n - 1)``, counted from 0.
     Decimal values are interpolated in exact arithmetic. Values must not be null.
     """
-    ordered = OrderedRows.of(counts, ["value"], by)
-    cumulative = ordered.running_and_total_sum(F.col("frequency"), "_reached", "_total").rows
+    cumulative = cumulative_counts(counts, ["value"], by)
     return cumulative.groupBy(*by).agg(
         F.sum("frequency").alias("value_count"),
         *(_interpolated(fraction).alias(name) for name, fraction in fractions.items()),
@@ -60,8 +66,11 @@ def medians(rows: DataFrame, measures: Sequence[str]) -> dict[str, float]:
 
 
 def _interpolated(fraction: float) -> Column:
-    share = f"{Decimal(str(fraction))}BD"
-    below = f"min(IF(_reached > floor({share} * (_total - 1)), value, NULL))"
-    above = f"min(IF(_reached > ceil({share} * (_total - 1)), value, NULL))"
-    weight = f"({share} * (max(_total) - 1) % 1)"
-    return F.expr(f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * {weight})")
+    exact = Decimal(str(fraction))
+    parts, whole = exact.as_integer_ratio()
+    position = f"(total - 1) * {parts} div {whole}"
+    below = f"min(value) FILTER (WHERE reached > {position})"
+    above = f"min(value) FILTER (WHERE reached > {position} + 1)"
+    weight = f"({exact}BD * (max(total) - 1) % 1)"
+    between = f"{below} + ({above} - {below}) * {weight}"
+    return F.expr(f"IF({weight} = 0 OR {below} = {above}, {below}, {between})")

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_null_safe
-from tablewright.operators.ordered import OrderedRows
-from tablewright.operators.quantiles import value_counts
+from tablewright.operators.quantiles import cumulative_counts, value_counts
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -34,9 +33,8 @@ def rank_in_group(rows: DataFrame, by: Sequence[str], value: str, name: str) ->
     nor a large tie is sorted in one task.
     """
     counts = value_counts(rows, by, value).withColumn("_is_null", F.isnull("value"))
-    ordered = OrderedRows.of(counts, ["_is_null", "value"], by)
-    ranks = ordered.running_and_total_sum(F.col("frequency"), "_reached", "_total").rows.select(
-        *by, F.col("value").alias(value), (F.col("_total") - F.col("_reached") + 1).alias(name)
+    ranks = cumulative_counts(counts, ["_is_null", "value"], by).select(
+        *by, F.col("value").alias(value), (F.col("total") - F.col("reached") + 1).alias(name)
     )
     return join_null_safe(rows, ranks, [*by, value])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.times import EPOCH, age_in_years, time_literal
 from tablewright.operators.ages import mean_of_ages
-from tablewright.plans.crm.feed import read_people, valid_people
+from tablewright.plans.crm.feed import read_people
 from tablewright.sources.tables import read_source
 
 
@@ -18,16 +18,16 @@ def last_run(lines: DataFrame) -> Column:
 
 def customer_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's stated age beside the true one, at their own run and at the feed's latest."""
-    lines = read_source(spark, data_dir, "crm_feed")
+    now = last_run(read_source(spark, data_dir, "crm_feed"))
     born = F.col("dob_date")
-    return valid_people(lines).select(
+    return read_people(spark, data_dir).select(
         "file_id",
         "line_no",
         "nat",
         "gender",
         "dob_age",
         age_in_years(born, F.col("run_at")).alias("age_on_arrival"),
-        age_in_years(born, last_run(lines)).alias("age"),
+        age_in_years(born, now).alias("age"),
     )
 
 

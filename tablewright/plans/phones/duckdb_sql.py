@@ -56,7 +56,10 @@ _MARKED = "replace(replace(body_weight, ',', '/'), '/ ', '//')"
 _IS_COMPOUND = "regexp_matches(body_weight, '[/,]')"
 _LABEL = r"regexp_extract_all(piece, '^[^g]*g[^(]*\(([^)]*)\)', 1)[1]"
 
-SPECS = f"SELECT * REPLACE ({_each('IF(isnan({m}), NULL, {m}) AS {m}')}) FROM phone_specs"
+# Parquet statistics leave NaN out, from which DuckDB concludes that isnan() is always false.
+_WITHOUT_NAN = _each("IF({m}::VARCHAR LIKE '%nan', NULL, {m}) AS {m}")
+
+SPECS = f"SELECT * REPLACE ({_WITHOUT_NAN}) FROM phone_specs"
 
 _VALUES = f"""
     SELECT row_no, price_range, unnest([{_each("'{m}'")}]) AS measure, unnest([{_each("{m}")}]) AS value

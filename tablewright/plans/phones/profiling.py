@@ -13,6 +13,7 @@ from tablewright.operators import profile
 from tablewright.operators.ranking import first_rows, sample_exactly
 from tablewright.plans.phones.listings import read_listings
 from tablewright.plans.phones.specs import MEASURES, read_specs
+from tablewright.session import spread
 from tablewright.sources.files import read_csv_text
 from tablewright.sources.tables import read_source
 
@@ -63,7 +64,8 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each two measures move together, over the records that have both."""
-    return profile.correlations(read_source(spark, data_dir, "phone_specs"), MEASURES)
+    specs = spread(read_source(spark, data_dir, "phone_specs"), "row_no")
+    return profile.correlations(specs, MEASURES)
 
 
 def distinct_brands(spark: SparkSession, data_dir: str) -> DataFrame:

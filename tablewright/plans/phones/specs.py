@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.duplicates import drop_repeats
 from tablewright.operators.missing import fill_backward, fill_median, nan_to_null
 from tablewright.operators.outliers import remove_outliers
-from tablewright.session import checkpoint, staged
+from tablewright.session import checkpoint
 from tablewright.sources.files import read_csv_records, write_csv
 from tablewright.sources.tables import read_source, source_schema
 
@@ -56,7 +56,7 @@ def cleaning_stages(specs: DataFrame) -> dict[str, DataFrame]:
     next record that states it, and weight is the median. Any other gap drops the record.
     """
     read = nan_to_null(specs)
-    distinct = staged(drop_repeats(read, "row_no"))
+    distinct = checkpoint(drop_repeats(read, "row_no"))
     with_camera = distinct.fillna({"fc": 0.0})
     with_memory = checkpoint(fill_backward(with_camera, ["ram"], ["row_no"]))
     with_weight = fill_median(with_memory, ["mobile_wt"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.records import evaluated_once, json_object
 from tablewright.functions.text import matches, strip
 from tablewright.operators.nearest import NearestPlace
+from tablewright.session import spread
 from tablewright.sources.tables import read_source
 
 # Coordinates come as numbers or as text, and reading either as text loses no digits.
@@ -33,17 +34,17 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     is_usable = (
         second.between(0, MAX_EPOCH_SECONDS) & _is_within(latitude, 90) & _is_within(longitude, 180)
     )
-    position = F.struct(
-        second.alias("event_second"),
-        latitude.try_cast("double").alias("latitude"),
-        longitude.try_cast("double").alias("longitude"),
-        latitude.try_cast(COORDINATE).alias("iss_latitude"),
-        longitude.try_cast(COORDINATE).alias("iss_longitude"),
-    )
     return (
         polls.withColumn("_answer", evaluated_once(json_object(F.col("payload"), PAYLOAD_FIELDS)))
-        .withColumn("_position", evaluated_once(F.when(is_usable, position)))
-        .select(*polls.columns, "_position.*")
+        .withColumn("_answer", evaluated_once(F.when(is_usable, F.col("_answer"))))
+        .select(
+            *polls.columns,
+            second.alias("event_second"),
+            latitude.cast("double").alias("latitude"),
+            longitude.cast("double").alias("longitude"),
+            latitude.cast(COORDINATE).alias("iss_latitude"),
+            longitude.cast(COORDINATE).alias("iss_longitude"),
+        )
     )
 
 
@@ -60,9 +61,13 @@ def country_lookup(points: DataFrame) -> NearestPlace:
     return NearestPlace(countries, "line_no", ["line_no", "country", "continent"], MAX_DISTANCE_KM)
 
 
+def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_source(spark, data_dir, "position_feed"), "poll_id")
+
+
 def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable poll of the feed, with its payload's nested fields lifted into columns."""
-    return usable_positions(read_source(spark, data_dir, "position_feed"))
+    return usable_positions(read_polls(spark, data_dir))
 
 
 def read_country_lookup(spark: SparkSession, data_dir: str) -> NearestPlace:

@@ -12,16 +12,16 @@ from tablewright.plans.positions.feed import (
     MAX_GAP_SECONDS,
     parse_polls,
     read_country_lookup,
+    read_polls,
     read_positions,
 )
-from tablewright.sources.tables import read_source
 
 LATE_AFTER_SECONDS = 60
 
 
 def position_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per satellite and landing day, how many polls were unusable, repeated or late."""
-    polls = parse_polls(read_source(spark, data_dir, "position_feed"))
+    polls = parse_polls(read_polls(spark, data_dir))
     delay = epoch_seconds(F.col("landed_at")) - F.col("event_second")
     landings = polls.groupBy(
         "satellite_id", "event_second", F.col("landed_at").cast("date").alias("landed_on")

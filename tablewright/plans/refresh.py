@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.plans.shop.models import FRAUD_LOSS, FRAUD_ORDERS
 from tablewright.plans.world.models import CITY_POPULATION_SHARE, LANGUAGE_SPEAKERS, LARGEST_CITY
 from tablewright.sources.catalog import Publisher
+from tablewright.sources.tables import read_source
 
 MODELS = {
     model.name: model
@@ -36,8 +37,8 @@ def refresh_models(
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}.")
     chosen = [MODELS[name] for name in select or MODELS]
     publisher = Publisher(spark, data_dir, database, location, materialized)
-    for model in chosen:
-        publisher.check_sources(model)
+    for source in sorted(set().union(*(model.all_sources() for model in chosen))):
+        read_source(spark, data_dir, source)
     for model in chosen:
         publisher.create(model)
     summaries = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.cards import luhn_valid
 from tablewright.functions.numbers import MONEY_TOTAL
 from tablewright.operators.changes import DELETE, as_inserts, edits_of
-from tablewright.operators.ordered import OrderedRows, join_as_of
+from tablewright.operators.ordered import OrderedRows, join_as_of, previous, running_sum
 from tablewright.plans.shop.customers import EDITED_VALUES
 from tablewright.session import checkpoint
 from tablewright.sources.tables import read_source, read_sources
@@ -53,7 +53,7 @@ def card_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     # A redelivered edit follows its own copy, whose card is valid, so it is no second correction.
     corrections = checkpoint(
         OrderedRows.of(_read_card_states(spark, data_dir), ["edited_at", "edit_id"], ["customerid"])
-        .previous(was_invalid=F.col("is_valid").eqNullSafe(False))
+        .add(was_invalid=previous(F.col("is_valid").eqNullSafe(False)))
         .rows.where("is_valid AND was_invalid")
         .selectExpr("customerid", "edited_at AS at", "0 AS orders", "edit_id AS id", "0 AS amount")
     )
@@ -65,7 +65,7 @@ def card_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     # At one instant a correction sorts before the orders, so it counts only earlier ones.
     return (
         OrderedRows.of(checkpoint(corrections.union(orders)), ["at", "orders", "id"], ["customerid"])
-        .running_sum(cleared_orders=F.col("orders"), cleared_amount=F.col("amount"))
+        .add(cleared_orders=running_sum(F.col("orders")), cleared_amount=running_sum(F.col("amount")))
         .rows.where("orders = 0")
         .select(
             F.col("id").alias("edit_id"),

@@ -19,6 +19,10 @@ EDITED_VALUES = ("country", "creditcard")
 TEXT_COLUMNS = ("firstname", "lastname", *EDITED_VALUES)
 
 
+def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_source(spark, data_dir, "store_customers")
+
+
 class CustomerTable:
     """The stored customers, into which numbered loads of the change log are merged.
 
@@ -35,13 +39,27 @@ class CustomerTable:
         """Fill the table with the customers as they stand before any edit. This is load 0."""
         self._table.replace(as_inserts(customers, at=None), load=0)
 
-    def merge(self, log: DataFrame, load: int) -> None:
-        stored = self._table.read().select(
-            "customerid", "firstname", "lastname", precedence().alias("standing")
+    def changes(self, log: DataFrame, load: int) -> DataFrame:
+        """The rows that a load of edits sets, also if that load has been stored since.
+
+        Each comes with the ``old_country``, ``old_creditcard`` and ``old_op`` that it replaces.
+        """
+        stored = self._table.read(before_load=load).select(
+            "customerid",
+            "firstname",
+            "lastname",
+            precedence().alias("standing"),
+            *(F.col(name).alias(f"old_{name}") for name in (*EDITED_VALUES, "op")),
         )
         edits = winning_edits(edits_of(log, "customerid", EDITED_VALUES), ["customerid"])
         is_newer = F.isnull("standing") | (precedence() > F.col("standing"))
-        self._table.merge(edits.join(stored, "customerid", "left").where(is_newer), load)
+        return edits.join(stored, "customerid", "left").where(is_newer).drop("standing")
+
+    def store(self, changes: DataFrame, load: int) -> None:
+        self._table.merge(changes, load)
+
+    def merge(self, log: DataFrame, load: int) -> None:
+        self.store(self.changes(log, load), load)
 
     def read(self, before_load: int | None = None) -> DataFrame:
         """The customers who exist, with the time of their last edit as ``updated_at``."""
@@ -85,7 +103,7 @@ def database_customer_load(spark: SparkSession, data_dir: str, url: str | None =
     Without one, a new in-memory Derby database is used. Only its own process sees it, so that
     serves for a trial on a single machine and not on a cluster.
     """
-    customers = read_source(spark, data_dir, "store_customers")
+    customers = read_customers(spark, data_dir)
     if url:
         return load_customers_into_database(customers, url)
     embedded = f"jdbc:derby:memory:shop_{uuid.uuid4().hex};create=true"

@@ -9,11 +9,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.cards import luhn_valid
 from tablewright.functions.times import time_literal
+from tablewright.operators.changes import DELETE
 from tablewright.operators.joins import join_null_safe
 from tablewright.plans.shop.customers import CustomerTable
 from tablewright.plans.shop.reports import invalid_card_holders
-from tablewright.session import scratch_folder
+from tablewright.session import checkpoint, scratch_folder
 from tablewright.sources.stored import REMOVED, KeyedTable, StoredTable
 from tablewright.sources.tables import read_sources
 
@@ -70,19 +72,12 @@ class FraudLossMaintenance:
 
     def load(self, orders: DataFrame, log: DataFrame, load: int) -> None:
         """Take in new orders and edits. A load that stopped midway can be run again."""
-        self.customers.merge(log, load)
+        changes = checkpoint(self.customers.changes(log, load))
+        self.customers.store(changes, load)
         self._orders.append(orders, load)
-        before, after = self.customers.read(load), self.customers.read(load + 1)
-        edited = log.select("customerid").dropna().distinct()
-        moves = (
-            _signed_holders(after.join(edited, "customerid"), 1)
-            .union(_signed_holders(before.join(edited, "customerid"), -1))
-            .groupBy("customerid", "country")
-            .agg(F.sum("sign").alias("sign"))
-            .where("sign <> 0")
-        )
-        earlier = join_null_safe(self._orders.read(before_load=load), moves, ["customerid"])
-        new = join_null_safe(orders, _signed_holders(after, 1), ["customerid"])
+        holders = invalid_card_holders(self.customers.read(before_load=load + 1))
+        new = join_null_safe(orders, holders.withColumn("sign", F.lit(1)), ["customerid"])
+        earlier = join_null_safe(self._orders.read(before_load=load), _moves(changes), ["customerid"])
         self.loss.adjust(earlier.unionByName(new.select(earlier.columns)), load)
 
 
@@ -100,8 +95,19 @@ def fraud_loss_upsert(
     return job.loss.read()
 
 
-def _signed_holders(customers: DataFrame, sign: int) -> DataFrame:
-    return invalid_card_holders(customers).withColumn("sign", F.lit(sign))
+def _moves(changes: DataFrame) -> DataFrame:
+    """The countries whose loss gains (``sign`` 1) or loses (-1) a changed customer's orders."""
+    sides = changes.selectExpr(
+        "customerid",
+        """stack(2, country, creditcard, op, 1, old_country, old_creditcard, old_op, -1)
+            AS (country, creditcard, op, sign)""",
+    )
+    return (
+        sides.where((F.col("op") != DELETE) & ~luhn_valid("creditcard"))
+        .groupBy("customerid", "country")
+        .agg(F.sum("sign").alias("sign"))
+        .where("sign <> 0")
+    )
 
 
 def _during(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> DataFrame:

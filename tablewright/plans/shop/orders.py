@@ -12,8 +12,9 @@ from tablewright.functions.numbers import direction, money_sum
 from tablewright.functions.text import strip
 from tablewright.functions.times import load_time
 from tablewright.operators import profile
-from tablewright.operators.ordered import OrderedRows, number_rows
+from tablewright.operators.ordered import OrderedRows, number_rows, previous
 from tablewright.operators.ranking import first_rows
+from tablewright.plans.shop.customers import read_customers
 from tablewright.plans.shop.models import FRAUD_ORDERS
 from tablewright.plans.shop.reports import read_shop
 from tablewright.session import checkpoint, scratch_folder
@@ -33,24 +34,24 @@ def order_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each customer column lacks."""
-    counts = profile.missing_counts(read_source(spark, data_dir, "store_customers"))
+    counts = profile.missing_counts(read_customers(spark, data_dir))
     return counts.select("column_name", "missing_count")
 
 
 def customer_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different values each customer column holds, with null as one of them."""
-    return profile.distinct_counts(read_source(spark, data_dir, "store_customers"))
+    return profile.distinct_counts(read_customers(spark, data_dir))
 
 
 def customer_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different ways in which customers' countries are spelled, padding aside."""
-    countries = read_source(spark, data_dir, "store_customers").select("country").dropna()
+    countries = read_customers(spark, data_dir).select("country").dropna()
     return countries.select(strip(F.col("country")).alias("country")).distinct()
 
 
 def checked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer's card passes the checksum; null if it is unreadable."""
-    customers = read_source(spark, data_dir, "store_customers")
+    customers = read_customers(spark, data_dir)
     return customers.select("customerid", luhn_valid("creditcard").alias("is_valid"))
 
 
@@ -98,14 +99,15 @@ def previous_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's amount beside the last amount entered for the same customer id, or 0."""
     orders = read_orders(spark, data_dir).select("orderid", "customerid", "entered_at", "netamount")
     in_sequence = OrderedRows.of(orders, ["entered_at", "orderid"], by=["customerid"])
-    return in_sequence.previous(previous_amount=F.col("netamount")).rows.fillna({"previous_amount": 0})
+    compared = in_sequence.add(previous_amount=previous(F.col("netamount"))).rows
+    return compared.fillna({"previous_amount": 0})
 
 
 def daily_sales_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales, and whether they rose since the previous day with orders."""
     dated = read_orders(spark, data_dir).dropna(subset=["orderdate"])
     days = checkpoint(dated.groupBy("orderdate").agg(money_sum("netamount").alias("sales")))
-    compared = OrderedRows.of(days, ["orderdate"]).previous(previous_sales=F.col("sales")).rows
+    compared = OrderedRows.of(days, ["orderdate"]).add(previous_sales=previous(F.col("sales"))).rows
     rose = direction(F.col("sales"), F.col("previous_sales"))
     return compared.fillna({"previous_sales": 0}).withColumn("direction", rose)
 

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TASKS_PER_SPLIT = 8
+
 
 def build_session(
     app_name: str = "tablewright",
@@ -64,12 +66,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, for wide rows that are read a few columns at a time."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'staged')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share freshly read rows out by a unique ``key``, if few splits would leave most cores idle.
+
+    This is for rows that cost far more to process than to move. A large input is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = rows.rdd.getNumPartitions()
+    if not 0 < splits <= cores // 2:
+        return rows
+    return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits), *key)
 
 
 @contextmanager
