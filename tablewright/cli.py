@@ -86,7 +86,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     stream.add_argument("landing")
     stream.add_argument("target")
     stream.add_argument("--data-dir", help="where the job's lookup table is, if it needs one")
-    stream.add_argument("--format", default="json", choices=["json", "csv", "parquet", CUSTOMER_FILES])
+    formats = ["json", "csv", "parquet", CUSTOMER_FILES]
+    stream.add_argument("--format", default="json", choices=formats)
     stream.add_argument("--max-files", type=int, help="the most files in one micro-batch")
     stream.add_argument("--drain", action="store_true", help="stop when all files are consumed")
 

@@ -47,4 +47,5 @@ def csv_fields(line: Column) -> Column:
 
 def _unquoted(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), undoubled).otherwise(field)

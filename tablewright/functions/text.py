@@ -46,7 +46,7 @@ def before_unit(text: Column, unit: str) -> Column:
 
 
 def variant_label(text: Column, unit: str) -> Column:
-    """What the first brackets after ``unit`` hold: ``126 g (WLAN)`` gives WLAN. Null without any."""
+    """What the first brackets after ``unit`` hold, or null: ``126 g (WLAN)`` gives WLAN."""
     inside = _after(_after(text, unit), "(")
     return F.when(inside.contains(")"), F.substring_index(inside, ")", 1))
 
@@ -80,7 +80,8 @@ def to_decimal(text: Column, whole_digits: int, scale: int) -> Column:
     """Plain unsigned decimal text, rounded half up; the type leaves a digit for rounding up."""
     # Only one digit past the scale can affect rounding, and a cast rejects very long fractions.
     pattern = rf"\A([0-9]{{1,{whole_digits}}}(?:\.[0-9]{{1,{scale + 1}}}|\z))[0-9]*+\z"
-    return F.regexp_extract(text, pattern, 1).try_cast(f"decimal({whole_digits + scale + 1},{scale})")
+    digits = F.regexp_extract(text, pattern, 1)
+    return digits.try_cast(f"decimal({whole_digits + scale + 1},{scale})")
 
 
 def _after(text: Column, marker: str) -> Column:

@@ -26,7 +26,7 @@ def naive_utc(moment: datetime) -> datetime:
 
 
 def load_time(clock: datetime | None = None) -> Column:
-    """The time to stamp on loaded rows: ``clock``, or else now. Retried tasks get the same value."""
+    """The time to stamp on loaded rows: ``clock``, or else now. A retried task gets the same."""
     return time_literal(clock or datetime.now(UTC))
 
 

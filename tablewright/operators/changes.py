@@ -52,7 +52,8 @@ def apply_edits(rows: DataFrame, log: DataFrame, key: str, at: datetime | None =
     if at:
         edits = edits.where(F.col("edited_at") <= time_literal(at))
     edited = winning_edits(edits, [key]).where(F.col("op") != DELETE).select(rows.columns)
-    return join_null_safe(rows, edits.select(key).distinct(), [key], "left_anti").unionByName(edited)
+    unedited = join_null_safe(rows, edits.select(key).distinct(), [key], "left_anti")
+    return unedited.unionByName(edited)
 
 
 def version_periods(edits: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -63,7 +64,8 @@ def version_periods(edits: DataFrame, key: str, values: Sequence[str]) -> DataFr
     """
     # A delete is a state like any other here, so that it ends the period before it.
     is_delete = F.col("op") == DELETE
-    state = F.struct(is_delete.alias("_deleted"), *(F.when(~is_delete, F.col(v)).alias(v) for v in values))
+    held = (F.when(~is_delete, F.col(name)).alias(name) for name in values)
+    state = F.struct(is_delete.alias("_deleted"), *held)
     effective = winning_edits(edits, [key, "edited_at"])
     states = checkpoint(effective.select(key, "edited_at", state.alias("_state")))
     return (

@@ -27,7 +27,7 @@ def connected_groups(
     """Label the integer ``node`` ids that share a ``value``, directly or through other nodes.
 
     Returns ``node`` and ``label``, which is the id of some member of the node's group. Nodes that
-    share nothing are left out. The graph is contracted until at most ``max_links_in_one_task`` links
+    share nothing are left out. Links are contracted until at most ``max_links_in_one_task`` of them
     remain, and one task then finishes those.
     """
     links = checkpoint(_links(holdings.select(F.col(node).alias("a"), value).dropna(), value))

@@ -15,7 +15,7 @@ def drop_repeats(rows: DataFrame, position: str) -> DataFrame:
 
 
 def flag_repeats(rows: DataFrame, position: str) -> DataFrame:
-    """Add ``is_duplicate``, the first copy's position as ``first_<position>``, and ``copy_count``."""
+    """Add ``is_duplicate``, the first copy's position ``first_<position>`` and ``copy_count``."""
     first = f"first_{position}"
     content = F.struct(*(name for name in rows.columns if name != position))
     keyed = rows.withColumn("_content", content)

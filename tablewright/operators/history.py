@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.times import EPOCH, naive_utc, time_literal
-from tablewright.session import checkpoint
+from tablewright.session import checkpoint, concurrently
 from tablewright.sources.stored import KeyedTable, StoredTable
 
 logger = logging.getLogger(__name__)
@@ -38,6 +39,7 @@ class SnapshotHistory:
         checked: Sequence[str],
         close_absent: bool = False,
     ):
+        self._spark = spark
         self._key = key
         self._columns = StructType.fromDDL(columns).names
         self._checked = list(checked)
@@ -58,20 +60,32 @@ class SnapshotHistory:
 
     def record(self, rows: DataFrame, at: datetime) -> None:
         """Merge the table's ``rows`` as of ``at``. Recording a time again changes nothing."""
-        load = (naive_utc(at) - EPOCH) // timedelta(microseconds=1)
-        if self._versions.has_load(load):
-            return
-        by_key = checkpoint(
-            rows.groupBy(F.col(self._key).alias("key")).agg(
-                F.count("*").alias("row_count"), F.min(F.struct(*self._columns)).alias("new")
-            )
-        )
+        self.record_each(lambda _: rows, [at])
+
+    def record_each(
+        self, rows_at: Callable[[datetime], DataFrame], times: Sequence[datetime]
+    ) -> None:
+        """:meth:`record` several times in order, computing their rows side by side."""
+        missing = [at for at in times if not self._versions.has_load(_load_number(at))]
+        missing.sort(key=naive_utc)
+
+        def by_key(at: datetime) -> DataFrame:
+            keys = rows_at(at).groupBy(F.col(self._key).alias("key"))
+            row = F.min(F.struct(*self._columns))
+            return checkpoint(keys.agg(F.count("*").alias("row_count"), row.alias("new")))
+
+        snapshots = concurrently(self._spark, *(partial(by_key, at) for at in missing))
+        for at, snapshot in zip(missing, snapshots):
+            self._merge(snapshot, at)
+
+    def _merge(self, snapshot: DataFrame, at: datetime) -> None:
         is_sound = F.expr("key IS NOT NULL AND row_count = 1")
-        unsound = by_key.where(~is_sound).withColumn("snapshot_at", time_literal(at))
-        if not unsound.isEmpty():
-            self._set_aside.append(unsound, load)
-            logger.warning("The snapshot at %s has null or repeated keys, now set aside.", at)
-        self._versions.merge(self._changes(by_key.where(is_sound), time_literal(at)), load)
+        unsound = snapshot.where(~is_sound).withColumn("snapshot_at", time_literal(at))
+        if count := unsound.count():
+            self._set_aside.append(unsound, _load_number(at))
+            logger.warning("The snapshot at %s sets %d null or repeated keys aside.", at, count)
+        changes = self._changes(snapshot.where(is_sound), time_literal(at))
+        self._versions.merge(changes, _load_number(at))
 
     def _changes(self, current: DataFrame, at: Column) -> DataFrame:
         """The versions that the snapshot closes and opens."""
@@ -98,7 +112,12 @@ def versions_as_of(history: DataFrame, moments: Sequence[datetime]) -> DataFrame
     """The versions that were valid at each moment, which is added as ``as_of``."""
 
     def is_valid(moment: Column) -> Column:
-        return (F.col("valid_from") <= moment) & (F.isnull("valid_to") | (moment < F.col("valid_to")))
+        has_not_ended = F.isnull("valid_to") | (moment < F.col("valid_to"))
+        return (F.col("valid_from") <= moment) & has_not_ended
 
     asked = F.array(*map(time_literal, dict.fromkeys(moments))).cast("array<timestamp_ntz>")
     return history.select(F.explode(F.filter(asked, is_valid)).alias("as_of"), *history.columns)
+
+
+def _load_number(at: datetime) -> int:
+    return (naive_utc(at) - EPOCH) // timedelta(microseconds=1)

@@ -69,7 +69,7 @@ def cluster(
         is_member = F.col("prediction") == row.prediction
         segment = F.when(is_member, number).otherwise(segment)
         mean = F.when(is_member, _array_of(row.mean)).otherwise(mean)
-    squares = " + ".join(f"pow(`{name}` - _mean[{index}], 2)" for index, name in enumerate(measures))
+    squares = " + ".join(f"pow(`{name}` - _mean[{i}], 2)" for i, name in enumerate(measures))
     return assigned.withColumn("_mean", mean).select(
         *rows.columns, segment.alias("segment"), F.expr(f"sqrt({squares}) AS distance")
     )

@@ -34,7 +34,7 @@ def missing_counts(rows: DataFrame) -> DataFrame:
 
 
 def approximate_distinct_counts(rows: DataFrame) -> DataFrame:
-    """Exact ``row_count`` and ``null_count``, and a ``distinct_estimate`` with null as one value."""
+    """Exact ``row_count`` and ``null_count``, and a ``distinct_estimate`` that counts null once."""
 
     def counts(name: str) -> str:
         # Hashing gives the sketch a value for any type, and for the null and the empty text that
@@ -47,7 +47,7 @@ def approximate_distinct_counts(rows: DataFrame) -> DataFrame:
 
 
 def text_column_kinds(rows: DataFrame) -> DataFrame:
-    """For columns of text, whether all present values are an ``integer``, a ``fraction`` or ``text``.
+    """Each text column's ``inferred_kind`` by all its values: integer, fraction or text.
 
     Also gives ``row_count``, ``present_count`` and, for text, the total ``text_length``.
     """
@@ -161,7 +161,8 @@ def _per_column(rows: DataFrame, aggregates: Callable[[str], str]) -> DataFrame:
         f"struct({_text_sql(name)} AS column_name, {number} AS column_no, {aggregates(name)})"
         for number, name in enumerate(rows.columns, start=1)
     )
-    return rows.selectExpr(f"array({', '.join(summaries)}) AS columns").selectExpr("inline(columns)")
+    totals = rows.selectExpr(f"array({', '.join(summaries)}) AS columns")
+    return totals.selectExpr("inline(columns)")
 
 
 def _for_all(profile: DataFrame, column: str, names: Sequence[str]) -> DataFrame:

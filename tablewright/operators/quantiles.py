@@ -38,7 +38,7 @@ def measure_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] =
 
 
 def cumulative_counts(counts: DataFrame, order: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Add the sum of ``frequency`` up to each row, as ``reached``, and in its group, as ``total``."""
+    """Add the sums of ``frequency``: ``reached`` up to each row, and the group's ``total``."""
     frequency = F.col("frequency")
     ordered = OrderedRows.of(counts, order, by)
     return ordered.add(reached=running_sum(frequency), total=group_sum(frequency)).rows

@@ -42,7 +42,7 @@ def rank_in_group(rows: DataFrame, by: Sequence[str], value: str, name: str) ->
 def top_per_group(
     rows: DataFrame, by: Sequence[str], value: str, count: int, name: str
 ) -> DataFrame:
-    """The rows whose :func:`rank_in_group` is ``count`` or better, with that rank. Ties all stay."""
+    """The rows whose :func:`rank_in_group` is ``count`` or better, with that rank and all ties."""
     descending = Window.partitionBy(*by).orderBy(F.desc_nulls_first(value))
     ranks = (
         rows.groupBy(*by, value)

@@ -7,7 +7,8 @@ def _age(at: str) -> str:
     def place_in_year(time: str) -> str:
         return f"(month({time}), day({time}), {time}::TIME)"
 
-    return f"(year({at}) - year(dob_date) - ({place_in_year(at)} < {place_in_year('dob_date')})::INT)"
+    birthday_to_come = f"{place_in_year(at)} < {place_in_year('dob_date')}"
+    return f"(year({at}) - year(dob_date) - ({birthday_to_come})::INT)"
 
 
 def _mean(age: str) -> str:
@@ -36,8 +37,8 @@ REJECTED_LINES = f"""
 
 PEOPLE = f"""
     SELECT file_id, line_no, run_at, f[1] AS gender, f[2] AS name_title, f[3] AS name_first,
-        f[4] AS name_last, try_cast(f[5] AS TIMESTAMP) AS dob_date, try_cast(f[6] AS INT) AS dob_age,
-        f[7] AS nat
+        f[4] AS name_last, try_cast(f[5] AS TIMESTAMP) AS dob_date,
+        try_cast(f[6] AS INT) AS dob_age, f[7] AS nat
     FROM ({_LINES}) WHERE reason IS NULL"""
 
 LOADED_CUSTOMERS = f"""

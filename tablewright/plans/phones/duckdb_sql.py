@@ -62,7 +62,8 @@ _WITHOUT_NAN = _each("IF({m}::VARCHAR LIKE '%nan', NULL, {m}) AS {m}")
 SPECS = f"SELECT * REPLACE ({_WITHOUT_NAN}) FROM phone_specs"
 
 _VALUES = f"""
-    SELECT row_no, price_range, unnest([{_each("'{m}'")}]) AS measure, unnest([{_each("{m}")}]) AS value
+    SELECT row_no, price_range, unnest([{_each("'{m}'")}]) AS measure,
+        unnest([{_each("{m}")}]) AS value
     FROM ({SPECS})"""
 
 _FENCED_VALUES = f"""
@@ -74,7 +75,8 @@ _FENCED_VALUES = f"""
     ) LEFT JOIN ({_VALUES}) USING (measure)"""
 
 DISTINCT_SPECS = f"""
-    SELECT * FROM ({SPECS}) QUALIFY row_number() OVER (PARTITION BY {_CONTENT} ORDER BY row_no) = 1"""
+    SELECT * FROM ({SPECS})
+    QUALIFY row_number() OVER (PARTITION BY {_CONTENT} ORDER BY row_no) = 1"""
 
 _STAGE_NAMES = """read deduplicate fill_zero fill_backward fill_median drop_missing
     drop_outliers""".split()
@@ -112,7 +114,8 @@ CLEANING_FUNNEL = f"""
     FROM ({_STAGE_COUNTS})"""
 
 DESCRIBED_LISTINGS = """
-    SELECT * FROM phone_listings WHERE length(body_weight) > 10 AND length(display_resolution) > 20"""
+    SELECT * FROM phone_listings
+    WHERE length(body_weight) > 10 AND length(display_resolution) > 20"""
 
 LISTINGS_WITH_SEVERAL_WEIGHTS = f"SELECT * FROM phone_listings WHERE {_IS_COMPOUND}"
 
@@ -134,7 +137,8 @@ ANALYSIS_TABLE = f"""
 
 TYPED_BODY_MEASURES = f"""
     SELECT *, weight_g + height_mm + width_mm + depth_mm IS NOT NULL AS is_complete FROM (
-        SELECT row_no, {_number(_grams("body_weight"))} AS weight_g, {_number(_side(1))} AS height_mm,
+        SELECT row_no, {_number(_grams("body_weight"))} AS weight_g,
+            {_number(_side(1))} AS height_mm,
             {_number(_side(2))} AS width_mm, {_number(_side(3))} AS depth_mm
         FROM phone_listings)"""
 
@@ -171,7 +175,8 @@ BRAND_PRICE_SUMMARY = f"""
     GROUP BY brand, price_range, min_price, max_price"""
 
 MISSING_PROFILE = _both_tables(
-    """replace(replace(lower(typeof(min({c}))), 'integer', 'int'), 'varchar', 'string') AS data_type,
+    """replace(replace(lower(typeof(min({c}))), 'integer', 'int'), 'varchar', 'string')
+        AS data_type,
     count(*) AS row_count, count({c}) AS present_count, count(*) - count({c}) AS missing_count"""
 )
 
@@ -187,7 +192,8 @@ CSV_COLUMN_KINDS = _both_tables(
     """CASE WHEN count({c}) = 0 OR typeof(min({c})) = 'VARCHAR' THEN 'text'
         WHEN typeof(min({c})) = 'DOUBLE' THEN 'fraction' ELSE 'integer' END AS inferred_kind,
     count(*) AS row_count, count(nullif({c}::VARCHAR, '')) AS present_count,
-    IF(inferred_kind = 'text', coalesce(sum(length({c}::VARCHAR)), 0), NULL)::BIGINT AS text_length""",
+    IF(inferred_kind = 'text', coalesce(sum(length({c}::VARCHAR)), 0), NULL)::BIGINT
+        AS text_length""",
     position=("row_no",),
 )
 
@@ -200,7 +206,8 @@ BOX_STATS = f"""
     SELECT measure, q1, median, q3, q3 - q1 AS iqr,
         min(value) FILTER (value BETWEEN low AND high) AS whisker_low,
         max(value) FILTER (value BETWEEN low AND high) AS whisker_high,
-        count(*) FILTER (value < low) AS outliers_low, count(*) FILTER (value > high) AS outliers_high
+        count(*) FILTER (value < low) AS outliers_low,
+        count(*) FILTER (value > high) AS outliers_high
     FROM ({_FENCED_VALUES}) GROUP BY measure, q1, median, q3"""
 
 OUTLIER_VALUES = f"""
@@ -311,6 +318,7 @@ MARKED_WEIGHT_LISTS = f"SELECT row_no, {_MARKED} AS body_weight FROM phone_listi
 WEIGHT_PIECES = f"SELECT row_no, config_no, piece FROM ({_PIECES})"
 
 CONFIGURATION_LABELS = f"""
-    SELECT {_LABEL} AS config, count(*) AS piece_count FROM ({_PIECES}) WHERE {_IS_COMPOUND} GROUP BY 1"""
+    SELECT {_LABEL} AS config, count(*) AS piece_count
+    FROM ({_PIECES}) WHERE {_IS_COMPOUND} GROUP BY 1"""
 
 LISTED_SIDES = f"SELECT row_no, {_SIDES} FROM phone_listings"

@@ -84,7 +84,7 @@ def typed_body_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "weight_g": before_unit(F.col("body_weight"), WEIGHT_UNIT),
         **{f"{name}_mm": side for name, side in body_sides().items()},
     }
-    numbers = (to_decimal(text, whole_digits=6, scale=2).alias(name) for name, text in texts.items())
+    numbers = (to_decimal(texts[name], whole_digits=6, scale=2).alias(name) for name in texts)
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in texts))
     typed = read_listings(spark, data_dir).select("row_no", *numbers)
     return typed.withColumn("is_complete", is_complete)

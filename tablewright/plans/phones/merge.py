@@ -36,7 +36,7 @@ def merge_by_position(specs: DataFrame, listings: DataFrame, prices: DataFrame)
 def prepare_phones(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Clean and merge the phone files into one row per phone and configuration.
 
-    Reads ``phone_specs.csv``, ``phone_listings.csv`` and ``price_ranges.csv`` in ``input_dir``, each
+    ``input_dir`` holds ``phone_specs.csv``, ``phone_listings.csv`` and ``price_ranges.csv``, each
     a file or a folder. Replaces the CSV folders ``cleaned_specs`` and ``analysis_table`` in
     ``output_dir``, and returns the analysis table.
     """
@@ -56,7 +56,7 @@ def merge_by_phone_id(spark: SparkSession, data_dir: str) -> DataFrame:
     Of several listings with the id, the one at the spec's position is taken, or else the first.
     """
     listings = read_listings(spark, data_dir).dropna(subset=["id"]).select(
-        "row_no", F.col("id").alias("phone_id"), F.struct("row_no", "brand", "phone").alias("beside")
+        "row_no", F.expr("id AS phone_id"), F.struct("row_no", "brand", "phone").alias("beside")
     )
     by_id = listings.groupBy("phone_id").agg(
         F.count("*").alias("candidates"), F.min_by("beside", "row_no").alias("earliest")
@@ -72,7 +72,8 @@ def merge_by_phone_id(spark: SparkSession, data_dir: str) -> DataFrame:
             "listing.row_no AS listing_row_no",
             "ifnull(candidates, 0) AS candidate_count",
             """CASE WHEN beside IS NOT NULL THEN 'same_position'
-                WHEN earliest IS NOT NULL THEN 'other_position' ELSE 'no_listing' END AS alignment""",
+                WHEN earliest IS NOT NULL THEN 'other_position'
+                ELSE 'no_listing' END AS alignment""",
             "listing.brand",
             "listing.phone",
             "price_range",

@@ -31,7 +31,7 @@ def profile_tables(
 
 
 def profile_csv_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """For CSV files of unknown layout, by table name, each column's kind as judged by all records."""
+    """The kind of each column in CSV files of unknown layout, whose ``paths`` are by table name."""
     tables = {name: read_csv_text(spark, path) for name, path in paths.items()}
     return profile_tables(tables, profile.text_column_kinds)
 
@@ -48,7 +48,8 @@ def profile_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every order and listing column, without shuffling the values."""
-    tables = {name: read_source(spark, data_dir, name) for name in ("store_orders", "phone_listings")}
+    names = ("store_orders", "phone_listings")
+    tables = {name: read_source(spark, data_dir, name) for name in names}
     return profile_tables(tables, profile.approximate_distinct_counts).drop("column_no")
 
 
@@ -83,7 +84,8 @@ def head_rows(spark: SparkSession, data_dir: str, count: int = 30) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str, count: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable random sample of the listings."""
-    listings = read_listings(spark, data_dir).select("row_no", "id", "brand", "phone", "body_weight")
+    shown = ["row_no", "id", "brand", "phone", "body_weight"]
+    listings = read_listings(spark, data_dir).select(shown)
     return sample_exactly(listings, ["row_no"], count, seed)
 
 

@@ -23,6 +23,7 @@ from tablewright.plans.phones.merge import read_prices
 from tablewright.plans.phones.specs import MEASURES, READABLE_NAMES, read_specs
 from tablewright.session import scratch_folder
 from tablewright.sources.files import read_csv, write_csv
+from tablewright.sources.tables import read_source
 
 
 def specs_with_readable_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def specs_missing_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that need no fill at all."""
-    return read_specs(spark, data_dir).dropna()
+    return read_source(spark, data_dir, "phone_specs").dropna()
 
 
 def specs_with_zero_camera(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def specs_with_next_memory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def specs_with_previous_memory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records with missing memory taken from the last earlier record of the same price range."""
+    """The records with missing memory taken from the previous record of the same price range."""
     return fill_forward(read_specs(spark, data_dir), ["ram"], ["row_no"], by=["price_range"])
 
 

@@ -5,16 +5,19 @@ from tablewright.plans.duckdb_sql import stripped
 
 def _km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     return f"""2 * 6371 * asin(sqrt(least(1, sin(radians({lat_b} - {lat_a}) / 2) ^ 2
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * sin(radians({lon_b} - {lon_a}) / 2) ^ 2)))"""
+        + cos(radians({lat_a})) * cos(radians({lat_b}))
+        * sin(radians({lon_b} - {lon_a}) / 2) ^ 2)))"""
 
 
 USABLE_POSITIONS = r"""
     SELECT poll_id, satellite_id, landed_at, try_cast(second AS BIGINT) AS event_second,
         try_cast(lat AS DOUBLE) AS latitude, try_cast(lon AS DOUBLE) AS longitude,
-        try_cast(lat AS DECIMAL(9,6)) AS iss_latitude, try_cast(lon AS DECIMAL(9,6)) AS iss_longitude
+        try_cast(lat AS DECIMAL(9,6)) AS iss_latitude,
+        try_cast(lon AS DECIMAL(9,6)) AS iss_longitude
     FROM (
         SELECT *, (answer -> '$.timestamp')::VARCHAR AS second,
-            answer ->> '$.iss_position.latitude' AS lat, answer ->> '$.iss_position.longitude' AS lon
+            answer ->> '$.iss_position.latitude' AS lat,
+            answer ->> '$.iss_position.longitude' AS lon
         FROM (SELECT *, IF(json_valid(payload), payload, NULL) AS answer FROM position_feed))
     WHERE regexp_full_match(second, '[0-9]{1,10}')
         AND regexp_full_match(lat || ',' || lon, '[-+.0-9eE]+,[-+.0-9eE]+')

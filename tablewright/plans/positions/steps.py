@@ -30,7 +30,7 @@ def distances_from_station(
 
 
 def nearest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country nearest to each position, and the unrounded distance; null if none is in range."""
+    """The country nearest to each position and the exact distance; null if none is in range."""
     placed = read_country_lookup(spark, data_dir).attach_to(read_positions(spark, data_dir))
     return placed.select("poll_id", "latitude", "longitude", "country", "continent", "distance_km")
 
@@ -38,7 +38,7 @@ def nearest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_nearest_countries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write :func:`nearest_countries` as JSON under ``output_dir``, and return what the files hold."""
+    """Write :func:`nearest_countries` as JSON under ``output_dir``, and read the files back."""
     records = nearest_countries(spark, data_dir)
     path = f"{output_dir or scratch_folder(spark, 'positions')}/nearest_country"
     write_json(records, path)

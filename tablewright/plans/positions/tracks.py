@@ -50,7 +50,8 @@ def latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each satellite's most recent position by event time, and the country nearest to it."""
     newest = F.max(F.struct("event_second", "poll_id", "latitude", "longitude"))
     latest = read_positions(spark, data_dir).groupBy("satellite_id").agg(newest.alias("newest"))
-    placed = read_country_lookup(spark, data_dir).attach_to(latest.select("satellite_id", "newest.*"))
+    countries = read_country_lookup(spark, data_dir)
+    placed = countries.attach_to(latest.select("satellite_id", "newest.*"))
     return placed.select(
         "satellite_id",
         "poll_id",

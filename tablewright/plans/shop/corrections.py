@@ -62,10 +62,14 @@ def card_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(corrections, "customerid", "left_semi")
         .selectExpr("customerid", "entered_at", "1", "orderid", "ifnull(netamount, 0)")
     )
+    events = checkpoint(corrections.union(orders))
     # At one instant a correction sorts before the orders, so it counts only earlier ones.
     return (
-        OrderedRows.of(checkpoint(corrections.union(orders)), ["at", "orders", "id"], ["customerid"])
-        .add(cleared_orders=running_sum(F.col("orders")), cleared_amount=running_sum(F.col("amount")))
+        OrderedRows.of(events, ["at", "orders", "id"], by=["customerid"])
+        .add(
+            cleared_orders=running_sum(F.col("orders")),
+            cleared_amount=running_sum(F.col("amount")),
+        )
         .rows.where("orders = 0")
         .select(
             F.col("id").alias("edit_id"),

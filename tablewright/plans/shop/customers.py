@@ -36,24 +36,27 @@ class CustomerTable:
         self._table = KeyedTable(spark, path, schema, ["customerid"])
 
     def start(self, customers: DataFrame) -> None:
-        """Fill the table with the customers as they stand before any edit. This is load 0."""
-        self._table.replace(as_inserts(customers, at=None), load=0)
+        """Fill a new table with the customers as they stand before any edit. This is load 0."""
+        if not self._table.exists():
+            self._table.replace(as_inserts(customers, at=None), load=0)
 
     def changes(self, log: DataFrame, load: int) -> DataFrame:
         """The rows that a load of edits sets, also if that load has been stored since.
 
         Each comes with the ``old_country``, ``old_creditcard`` and ``old_op`` that it replaces.
         """
-        stored = self._table.read(before_load=load).select(
+        edits = edits_of(log, "customerid", EDITED_VALUES)
+        stored = self._table.read(before_load=load, only=edits.select("customerid").distinct())
+        old = stored.select(
             "customerid",
             "firstname",
             "lastname",
             precedence().alias("standing"),
             *(F.col(name).alias(f"old_{name}") for name in (*EDITED_VALUES, "op")),
         )
-        edits = winning_edits(edits_of(log, "customerid", EDITED_VALUES), ["customerid"])
+        compared = winning_edits(edits, ["customerid"]).join(old, "customerid", "left")
         is_newer = F.isnull("standing") | (precedence() > F.col("standing"))
-        return edits.join(stored, "customerid", "left").where(is_newer).drop("standing")
+        return compared.where(is_newer).drop("standing")
 
     def store(self, changes: DataFrame, load: int) -> None:
         self._table.merge(changes, load)

@@ -22,7 +22,7 @@ _VALUES = "country, creditcard"
 _DAY_ID = "concat(strftime(orderdate, '%Y-%m-%d'), '|', country)"
 _QUARTER_ENDS = times("2024-04-01", "2024-07-01", "2024-10-01", "2025-01-01")
 _AUDIT_MOMENTS = times("2024-03-01", "2024-08-15", "2024-10-01")
-_CUSTOMER_COLUMNS = ("customerid", "firstname", "lastname", "city", "country", "email", "creditcard")
+_CUSTOMER_COLUMNS = "customerid firstname lastname city country email creditcard".split()
 _CUSTOMERS_BY_QUARTER = states("store_customers", "customerid", _VALUES, _QUARTER_ENDS)
 _FINAL_CUSTOMERS = states("store_customers", "customerid", _VALUES, times("infinity"))
 _CUSTOMER_ENTRIES = entries("store_customers", "customerid", _VALUES)
@@ -186,7 +186,7 @@ CUSTOMERS_AFTER_ALL_EDITS = f"""
     QUALIFY op <> 'delete'
         AND row_number() OVER (PARTITION BY customerid ORDER BY edited_at DESC, edit_id DESC) = 1"""
 
-DATABASE_CUSTOMERS = "SELECT customerid, firstname, lastname, country, creditcard FROM store_customers"
+DATABASE_CUSTOMERS = f"SELECT customerid, firstname, lastname, {_VALUES} FROM store_customers"
 
 ORDERS = "SELECT * FROM store_orders"
 
@@ -213,7 +213,8 @@ CUSTOMER_DISTINCT_COUNTS = f"""
     FROM ({_CUSTOMER_COUNTS})"""
 
 CUSTOMER_COUNTRIES = f"""
-    SELECT DISTINCT {stripped("country")} AS country FROM store_customers WHERE country IS NOT NULL"""
+    SELECT DISTINCT {stripped("country")} AS country
+    FROM store_customers WHERE country IS NOT NULL"""
 
 ORDERS_WITH_CUSTOMERS = """
     SELECT orderid, orderdate, totalamount, customerid, lastname, city, country

@@ -48,13 +48,15 @@ def snapshot_fraud_loss(
         checked=["netamount"],
         close_absent=close_absent,
     )
-    for at in sorted(times):
-        loss = FRAUD_LOSS.build(
+
+    def loss_at(at: datetime) -> DataFrame:
+        return FRAUD_LOSS.build(
             spark,
             store_orders=orders.where(F.col("entered_at") <= time_literal(at)),
             store_customers=apply_edits(customers, log, "customerid", at),
         )
-        history.record(loss, at)
+
+    history.record_each(loss_at, times)
     return history
 
 
@@ -100,8 +102,7 @@ def card_history(
         key="customerid",
         checked=["creditcard"],
     )
-    for at in sorted(times):
-        history.record(apply_edits(customers, log, "customerid", at), at)
+    history.record_each(lambda at: apply_edits(customers, log, "customerid", at), times)
     return history.read().select(*customers.columns, "valid_from", "valid_to")
 
 

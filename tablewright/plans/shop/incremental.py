@@ -15,7 +15,7 @@ from tablewright.operators.changes import DELETE
 from tablewright.operators.joins import join_null_safe
 from tablewright.plans.shop.customers import CustomerTable
 from tablewright.plans.shop.reports import invalid_card_holders
-from tablewright.session import checkpoint, scratch_folder
+from tablewright.session import checkpoint, concurrently, scratch_folder
 from tablewright.sources.stored import REMOVED, KeyedTable, StoredTable
 from tablewright.sources.tables import read_sources
 
@@ -37,7 +37,7 @@ class LossTable:
         self._table = KeyedTable(spark, path, schema, _DAY_KEY)
 
     def adjust(self, orders: DataFrame, load: int) -> None:
-        """Count orders with their ``country``, each with a ``sign`` of 1 to add or -1 to retract."""
+        """Count orders with their ``country`` and a ``sign``: 1 to add them, -1 to retract them."""
         changes = orders.groupBy(_DAY_KEY).agg(
             F.expr("sum(sign) AS order_count_change"),
             F.expr("sum(nvl2(netamount, sign, 0)) AS amount_count_change"),
@@ -73,11 +73,15 @@ class FraudLossMaintenance:
     def load(self, orders: DataFrame, log: DataFrame, load: int) -> None:
         """Take in new orders and edits. A load that stopped midway can be run again."""
         changes = checkpoint(self.customers.changes(log, load))
-        self.customers.store(changes, load)
-        self._orders.append(orders, load)
+        concurrently(
+            orders.sparkSession,
+            lambda: self.customers.store(changes, load),
+            lambda: self._orders.append(orders, load),
+        )
         holders = invalid_card_holders(self.customers.read(before_load=load + 1))
         new = join_null_safe(orders, holders.withColumn("sign", F.lit(1)), ["customerid"])
-        earlier = join_null_safe(self._orders.read(before_load=load), _moves(changes), ["customerid"])
+        counted = self._orders.read(before_load=load)
+        earlier = join_null_safe(counted, _moves(changes), ["customerid"])
         self.loss.adjust(earlier.unionByName(new.select(earlier.columns)), load)
 
 

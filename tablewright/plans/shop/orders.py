@@ -87,7 +87,8 @@ def order_entry_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowest_orders(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The orders with the lowest net amount, which are the largest refunds."""
-    return first_rows(read_orders(spark, data_dir), [F.asc_nulls_last("netamount"), "orderid"], count)
+    order = [F.asc_nulls_last("netamount"), "orderid"]
+    return first_rows(read_orders(spark, data_dir), order, count)
 
 
 def latest_order(spark: SparkSession, data_dir: str) -> DataFrame:

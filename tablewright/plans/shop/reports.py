@@ -121,7 +121,7 @@ def fraud_share_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fraud_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers ordering on invalid cards, per country and month and for ``all``.
+    """Estimated customers who ordered on invalid cards, per country and month and for ``all``.
 
     The all-time figure is the union of the monthly sketches, so the orders are read once.
     """
@@ -146,11 +146,17 @@ def approx_fraud_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of each country's order amounts, and how many orders are outliers."""
-    counts = value_counts(_amounts_by_country(spark, data_dir), ["country"], "netamount")
-    return box_statistics(counts, ["country"]).select(
+    # Doubles hold these cents, their quarters and their fences exactly, and are far faster than the
+    # wide decimals that interpolating would lead to.
+    cents = (F.col("netamount") * 100).cast("bigint").cast("double")
+    amounts = _amounts_by_country(spark, data_dir).withColumn("cents", cents)
+    return box_statistics(value_counts(amounts, ["country"], "cents"), ["country"]).select(
         "country",
         F.col("value_count").alias("order_count"),
-        *(F.col(name).cast("decimal(14,4)") for name in QUARTILES),
+        *(
+            (F.col(name).cast("decimal(14,2)") / 100).cast("decimal(14,4)").alias(name)
+            for name in QUARTILES
+        ),
         (F.col("outliers_low") + F.col("outliers_high")).alias("outlier_count"),
     )
 

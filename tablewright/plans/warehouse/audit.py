@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.operators.audit import ForeignKey, NotNull, Unique, audit
 from tablewright.sources.tables import read_source
 
-AUDITED_TABLES = ("store_orders", "store_customers", "phone_specs", "phone_listings", "price_ranges")
+AUDITED_TABLES = (
+    "store_orders",
+    "store_customers",
+    "phone_specs",
+    "phone_listings",
+    "price_ranges",
+)
 
 # Amounts are measures, which may be null.
 SOURCE_RULES = (
@@ -27,4 +33,5 @@ SOURCE_RULES = (
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many source rows break each not-null, unique-key and foreign-key rule."""
-    return audit({name: read_source(spark, data_dir, name) for name in AUDITED_TABLES}, SOURCE_RULES)
+    tables = {name: read_source(spark, data_dir, name) for name in AUDITED_TABLES}
+    return audit(tables, SOURCE_RULES)

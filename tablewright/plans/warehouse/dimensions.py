@@ -1,4 +1,4 @@
-"""The warehouse's dimensions: the calendar, and customers in four forms."""
+"""The warehouse's dimensions: the calendar, and customers as they are, by version and by source."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.times import time_literal
-from tablewright.operators.changes import DELETE, as_inserts, edits_of, version_periods
+from tablewright.operators.changes import as_inserts, edits_of, version_periods
 from tablewright.operators.dimensions import UNKNOWN, DateDimension, Dimension
-from tablewright.operators.joins import join_null_safe
 from tablewright.plans.shop.customers import EDITED_VALUES
-from tablewright.session import checkpoint, scratch_folder
+from tablewright.session import scratch_folder
 from tablewright.sources.tables import read_source, read_sources
 
 END_OF_TIME = datetime(2200, 1, 1)
@@ -113,60 +112,3 @@ def dim_multi_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     for load, members in enumerate([everyone.where("source_system = 'store'"), everyone], start=1):
         dimension.add(members.withColumn("first_load", F.lit(load)))
     return dimension.members()
-
-
-class InferredCustomers:
-    """Placeholder members for customers whose orders came before they did.
-
-    :meth:`infer` runs before the facts are loaded, so that they get a key of their own instead of
-    the unknown member's. :meth:`complete` fills a placeholder in under that key.
-    """
-
-    def __init__(self, spark: SparkSession, target: str):
-        self.dimension = Dimension(
-            spark,
-            f"{target}/dim_customer_inferred",
-            key="customer_key",
-            columns="""customerid bigint, inferred_at timestamp_ntz, early_order_count bigint,
-                is_resolved boolean, country string""",
-            natural_key=["customerid"],
-        )
-
-    def infer(self, early_orders: DataFrame) -> None:
-        placeholders = early_orders.groupBy("customerid").agg(
-            F.min("entered_at").alias("inferred_at"),
-            F.count("*").alias("early_order_count"),
-            F.lit(False).alias("is_resolved"),
-            F.lit(UNKNOWN).alias("country"),
-        )
-        self.dimension.add(placeholders)
-
-    def complete(self, arrivals: DataFrame) -> None:
-        """Give the open placeholders the ``country`` with which their customer has turned up."""
-        waiting = self.dimension.members().where("NOT is_resolved").drop("country")
-        arrived = waiting.join(arrivals, "customerid").withColumn("is_resolved", F.lit(True))
-        self.dimension.update(arrived)
-
-
-def customer_arrivals(log: DataFrame) -> DataFrame:
-    """When each customer first turns up in the change log, and with which country."""
-    edits = edits_of(log, "customerid", ["country"]).where(F.col("op") != DELETE)
-    # The complement reverses the order of ids, so that the highest id wins at one instant.
-    first = F.struct("edited_at", F.bitwise_not("edit_id"))
-    return edits.groupBy("customerid").agg(
-        F.min("edited_at").alias("arrived_at"), F.min_by("country", first).alias("country")
-    )
-
-
-def inferred_customer_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The placeholders for customers who ordered before they were known, after completing them."""
-    orders, customers, log = read_sources(
-        spark, data_dir, "store_orders", "store_customers", "source_edits"
-    )
-    strangers = orders.dropna(subset=["customerid"]).join(customers, "customerid", "left_anti")
-    arrivals = checkpoint(customer_arrivals(log.join(customers, "customerid", "left_anti")))
-    matched = join_null_safe(strangers, arrivals, ["customerid"], "left")
-    inferred = InferredCustomers(spark, scratch_folder(spark, "warehouse"))
-    inferred.infer(matched.where("arrived_at IS NULL OR entered_at < arrived_at"))
-    inferred.complete(arrivals)
-    return inferred.dimension.members()

@@ -5,6 +5,8 @@ Surrogate keys are arbitrary numbers, so these queries leave them out.
 
 from tablewright.plans.duckdb_sql import entries
 
+_ENTRIES = entries("store_customers", "customerid", "country, creditcard", "1900-01-01")
+
 
 def _periods(values: str) -> str:
     """Customer versions over the country and card that ``values`` selects."""
@@ -14,7 +16,7 @@ def _periods(values: str) -> str:
         FROM (
             SELECT * FROM (
                 SELECT customerid, {values}, edited_at, op
-                FROM ({entries("store_customers", "customerid", "country, creditcard", "1900-01-01")})
+                FROM ({_ENTRIES})
                 QUALIFY row_number() OVER (
                     PARTITION BY customerid, edited_at ORDER BY edit_id DESC NULLS LAST) = 1)
             WINDOW w AS (PARTITION BY customerid ORDER BY edited_at)
@@ -115,7 +117,9 @@ ORDER_LINE_FACTS = f"""
         coalesce(p_brand, 'Unknown') AS brand, coalesce(p_type, 'Unknown') AS category,
         coalesce(c_mktsegment, 'Unknown') AS segment, l_quantity AS quantity,
         l_extendedprice AS amount
-    FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey LEFT JOIN part ON l_partkey = p_partkey
+    FROM lineitem
+    LEFT JOIN orders ON l_orderkey = o_orderkey
+    LEFT JOIN part ON l_partkey = p_partkey
     LEFT JOIN customer ON o_custkey = c_custkey"""
 
 _ORDERS_WITH_VERSIONS = f"""

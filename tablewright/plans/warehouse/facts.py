@@ -20,7 +20,7 @@ from tablewright.plans.warehouse.dimensions import (
     load_customer_versions,
     load_customers,
 )
-from tablewright.session import scratch_folder
+from tablewright.session import concurrently, scratch_folder
 from tablewright.sources.files import replace_partitions
 from tablewright.sources.stored import StoredTable
 from tablewright.sources.tables import read_sources
@@ -48,7 +48,7 @@ class Star:
         rows = self.facts.read()
         for dimension in self.dimensions:
             members = dimension.read()
-            wanted = [name for name in columns if name in members.columns and name not in rows.columns]
+            wanted = sorted(set(members.columns).intersection(columns) - set(rows.columns))
             if wanted:
                 rows = rows.join(members.select(dimension.key, *wanted), dimension.key)
         return rows.select(*columns)
@@ -57,8 +57,11 @@ class Star:
 def load_store_star(orders: DataFrame, customers: DataFrame, target: str) -> Star:
     """Load the shop's star under ``target``: customers and calendar, then one fact per order."""
     spark = orders.sparkSession
-    dim_customer = load_customers(customers, target)
-    calendar = load_calendar(orders.select("orderdate"), target)
+    dim_customer, calendar = concurrently(
+        spark,
+        lambda: load_customers(customers, target),
+        lambda: load_calendar(orders.select("orderdate"), target),
+    )
     columns = """orderid bigint NOT NULL, date_key int NOT NULL, customer_key bigint NOT NULL,
         netamount decimal(12,2), tax decimal(12,2), totalamount decimal(12,2)"""
     star = Star(StoredTable(spark, f"{target}/fact_order", columns), [dim_customer, calendar])
@@ -97,9 +100,14 @@ def load_order_line_star(
     heads = orders.selectExpr(
         "o_orderkey AS orderid", "o_custkey AS customerid", "date(o_orderdate) AS orderdate"
     )
-    dim_product.upsert(parts.selectExpr("p_partkey AS productid", "p_brand AS brand", "p_type AS category"))
-    dim_buyer.upsert(buyers.selectExpr("c_custkey AS customerid", "c_mktsegment AS segment"))
-    calendar = load_calendar(heads.select("orderdate"), target)
+    products = parts.selectExpr("p_partkey AS productid", "p_brand AS brand", "p_type AS category")
+    segments = buyers.selectExpr("c_custkey AS customerid", "c_mktsegment AS segment")
+    calendar, *_ = concurrently(
+        spark,
+        lambda: load_calendar(heads.select("orderdate"), target),
+        lambda: dim_product.upsert(products),
+        lambda: dim_buyer.upsert(segments),
+    )
     items = lines.selectExpr(
         "l_orderkey AS orderid",
         "l_linenumber AS line_number",
@@ -123,7 +131,7 @@ def load_order_line_star(
 
 
 def order_line_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored order line facts, with the product's brand and category and the buyer's segment."""
+    """The stored order line facts, with their brand, category and buyer's segment."""
     sources = read_sources(spark, data_dir, "lineitem", "orders", "part", "customer")
     star = load_order_line_star(*sources, scratch_folder(spark, "warehouse"))
     keys = ["orderid", "line_number", "date_key", "product_key", "customer_key"]
@@ -179,7 +187,7 @@ def fact_orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and net amount that the loaded facts put on each version, and on the unknown one."""
+    """The orders and net amount that the loaded facts put on each member, unknown or not."""
     sources = read_sources(spark, data_dir, "store_orders", "store_customers", "source_edits")
     star = load_versioned_order_star(*sources, scratch_folder(spark, "warehouse"))
     return (
@@ -210,7 +218,8 @@ def customer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
             "until": F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month),
         }
     )
-    months = spans.selectExpr("*", "explode(sequence(0, int(months_between(until, month)))) AS quiet")
+    since_active = F.expr("explode(sequence(0, int(months_between(until, month))))")
+    months = spans.withColumn("quiet", since_active)
     return months.selectExpr(
         "customerid",
         "add_months(month, quiet) AS month_start",

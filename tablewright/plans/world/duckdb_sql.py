@@ -26,9 +26,11 @@ LANGUAGE_SPEAKERS = f"""
 
 OFFICIAL_SPEAKERS_BY_CONTINENT = f"""
     SELECT continent, isofficial, {_SPEAKERS} AS amount
-    FROM world_languages JOIN world_countries ON countrycode = code GROUP BY continent, isofficial"""
+    FROM world_languages JOIN world_countries ON countrycode = code
+    GROUP BY continent, isofficial"""
 
-CITY_POPULATION_SHARE = f"SELECT * EXCLUDE (t) FROM ({_shares('SELECT 0 AS t, * FROM world_cities')})"
+CITY_POPULATION_SHARE = f"""
+    SELECT * EXCLUDE (t) FROM ({_shares("SELECT 0 AS t, * FROM world_cities")})"""
 
 LARGEST_CITY_PER_COUNTRY = f"""
     SELECT city_id, country_name, city_name FROM ({CITY_POPULATION_SHARE})
@@ -74,7 +76,8 @@ CITIES_WITH_COUNTRIES = """
     FROM world_cities city LEFT JOIN world_countries country ON countrycode = code"""
 
 AMBIGUOUS_CITY_KEYS = f"""
-    SELECT id, count(*) AS city_count FROM ({CITY_POPULATION_SHARE}) GROUP BY id HAVING count(*) > 1"""
+    SELECT id, count(*) AS city_count FROM ({CITY_POPULATION_SHARE})
+    GROUP BY id HAVING count(*) > 1"""
 
 DISTRICT_POPULATION_SHARE = f"""
     SELECT countrycode, district, sum(city.population)::BIGINT AS city_population,
@@ -89,4 +92,5 @@ LANGUAGE_RANKS = """
 
 LARGEST_CITY_PER_DISTRICT = """
     SELECT * FROM world_cities
-    QUALIFY rank() OVER (PARTITION BY countrycode, district ORDER BY population DESC NULLS FIRST) = 1"""
+    WINDOW w AS (PARTITION BY countrycode, district ORDER BY population DESC NULLS FIRST)
+    QUALIFY rank() OVER w = 1"""

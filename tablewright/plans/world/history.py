@@ -32,9 +32,11 @@ def snapshot_city_shares(
         key="id",
         checked=["perc_of_country_pop", "city_rank_in_country"],
     )
-    for at in sorted(times):
-        edited = checkpoint(apply_edits(cities, log, "city_id", at))
-        history.record(_shares(edited, countries).drop("city_id"), at)
+
+    def shares_at(at: datetime) -> DataFrame:
+        return _shares(checkpoint(apply_edits(cities, log, "city_id", at)), countries)
+
+    history.record_each(shares_at, times)
     return history
 
 

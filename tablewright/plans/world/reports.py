@@ -51,7 +51,7 @@ def cities_with_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ambiguous_city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of country name and city name that several cities share, so no history follows them."""
+    """The keys of country and city name that several cities share, so no history follows them."""
     cities, countries = read_sources(spark, data_dir, "world_cities", "world_countries")
     return (
         cities.join(countries, F.col("countrycode") == F.col("code"))

@@ -1,12 +1,15 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, the shared folder for intermediate results, and helpers for running jobs."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.folders import Folder
@@ -25,6 +28,9 @@ DEFAULT_SETTINGS = {
 }
 
 _TASKS_PER_SPLIT = 8
+_MAX_CONCURRENT_STEPS = 4
+
+_Result = TypeVar("_Result")
 
 
 def build_session(
@@ -86,3 +92,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], _Result]) -> list[_Result]:
+    """Run independent steps side by side, so that one's last tasks don't leave the cluster idle.
+
+    Returns their results in order. If one fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.ordered import number_rows
+from tablewright.operators.ordered import OrderedRows, running_sum
 from tablewright.operators.profile import KIND_TYPES, text_column_kinds
+from tablewright.session import checkpoint
 from tablewright.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 # Standard CSV doubles a quote inside a value, and padding belongs to the value.
 _CSV_DIALECT = {
     "quote": '"',
@@ -27,6 +32,8 @@ _NULL_MARKER = "\x00null\x00"
 # Spark's default format would cut times to milliseconds.
 _FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+_MAX_BROADCAST_SPLITS = 200_000
+
 
 def csv_read_options(header: bool, multiline: bool) -> dict[str, str | bool]:
     """Reader options under which values come back exactly as :func:`write_csv` wrote them."""
@@ -62,14 +69,8 @@ def read_csv_records(
     position, *fields = schema
     if read_csv_text(spark, path, multiline).columns[:1] == [position.name]:
         return read_csv(spark, path, schema, multiline=multiline)
-    # The generated id only orders the records of one file split, which a retry reads alike.
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_record": F.monotonically_increasing_id(),
-    }
-    records = read_csv(spark, path, StructType(fields), multiline=multiline).withColumns(place)
-    return number_rows(records, list(place), position.name, start=0).select(schema.names)
+    records = read_csv(spark, path, StructType(fields), multiline=multiline)
+    return _numbered_in_file_order(records, position.name).select(schema.names)
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -107,6 +108,12 @@ def read_json(spark: SparkSession, path: str, schema: str | StructType) -> DataF
     return spark.read.schema(schema).json(path)
 
 
+def write_report(spark: SparkSession, folder: str, name: str, figures: object) -> None:
+    """Log the few figures that a job reports on itself, and keep them as ``<name>.json``."""
+    logger.info("%s: %s", name, figures)
+    Folder(spark, folder).write_text(f"{name}.json", json.dumps(figures, indent=2))
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str, keep_others: bool) -> None:
     """Write Parquet with a subfolder per value of ``column``, in place of an earlier output.
 
@@ -126,3 +133,26 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     ]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}.")
+
+
+def _numbered_in_file_order(records: DataFrame, name: str) -> DataFrame:
+    """Number the records of a file scan from 0, without sorting them.
+
+    Generated ids are consecutive within each split of a file, so it is enough to shift them by what
+    the splits before it hold. They are checkpointed, as a second scan might be split differently.
+    """
+    split = ["_file", "_start"]
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_start": F.col("_metadata.file_block_start"),
+        "_id": F.monotonically_increasing_id(),
+    }
+    records = checkpoint(records.withColumns(place))
+    sizes = checkpoint(
+        records.groupBy(split).agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+    )
+    ends = OrderedRows.of(sizes, split).add(reached=running_sum(F.col("size"))).rows
+    shifts = ends.selectExpr(*split, "reached - 1 - last_id AS _shift")
+    if sizes.count() <= _MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    return records.join(shifts, split).withColumn(name, F.col("_id") + F.col("_shift"))

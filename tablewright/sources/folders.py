@@ -27,6 +27,14 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create(self._hadoop_path(self._root, name), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file."""
+        stream = self._files.create(self._hadoop_path(self._root, name))
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

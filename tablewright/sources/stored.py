@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -71,8 +71,14 @@ class StoredTable:
         """Swap all rows for new ones; ``check`` is as for :meth:`append`."""
         self._commit(self._typed(rows), _FULL, load, check)
 
+    def compact(self) -> None:
+        """Store the rows once more as one full copy, so that reading needs no earlier load."""
+        live = self._live_loads()
+        if len(live) > 1:
+            self._write(self.read(), _FULL, live[-1].number, check=None)
+
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and unfinished loads, which may be expired while no job runs."""
+        """The folders of replaced and unfinished loads. They may be expired between whole runs."""
         live = {load.path for load in self._live_loads()}
         paths = (f"{self._folder.path}/{name}" for name in self._folder.find("load_*"))
         return [path for path in paths if path not in live]
@@ -82,12 +88,15 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, kind: str, load: int | None, check: Check | None) -> None:
         numbers = [stored.number for stored in self._loads()]
+        if load in numbers:
+            return
         if load is None:
             load = max(numbers, default=0) + 1
-        elif load in numbers:
-            return
-        elif numbers and load < numbers[-1]:
-            raise ValueError(f"Load {load} is older than load {numbers[-1]} of {self._folder.path}.")
+        if numbers and load < numbers[-1]:
+            raise ValueError(f"Load {load} is older than the last load of {self._folder.path}.")
+        self._write(rows, kind, load, check)
+
+    def _write(self, rows: DataFrame, kind: str, load: int, check: Check | None) -> None:
         name = f"load_{load}_{kind}_{uuid.uuid4().hex[:12]}"
         path = f"{self._folder.path}/{name}"
         rows.withColumn(_LOAD, F.lit(load).cast("bigint")).write.parquet(path)
@@ -96,12 +105,13 @@ class StoredTable:
         self._folder.touch(f"{name}/{_COMMITTED}")
 
     def _loads(self) -> list[_Load]:
-        """The committed loads in order. Of two attempts at one load, only one counts."""
+        """The committed loads in order. Of two folders for one load, a full copy counts."""
         loads = {}
         for marker in self._folder.find(f"load_*/{_COMMITTED}"):
             name = marker.split("/")[0]
             _, number, kind, _ = name.split("_")
-            loads.setdefault(number, _Load(int(number), kind, f"{self._folder.path}/{name}"))
+            if number not in loads or kind == _FULL:
+                loads[number] = _Load(int(number), kind, f"{self._folder.path}/{name}")
         return sorted(loads.values())
 
     def _live_loads(self, before_load: int | None = None) -> list[_Load]:
@@ -140,29 +150,46 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self._compact_every = compact_every
 
-    def read(self, before_load: int | None = None) -> DataFrame:
+    def read(self, before_load: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """As for any stored table; with ``only``, just the rows that match it in its key columns.
+
+        Those are picked out before the changes are laid over them, which spares a large table from
+        being shuffled to look up a few keys.
+        """
+
+        def scan(loads: Sequence[_Load], schema: StructType) -> DataFrame:
+            rows = self._scan(loads, schema)
+            return rows if only is None else join_null_safe(rows, only, only.columns, "left_semi")
+
         live = self._live_loads(before_load)
-        rows = self._scan(live[:1], self.schema)
+        rows = scan(live[:1], self.schema)
         if len(live) < 2:
             return rows
-        stored = StructType(list(self.schema)).add(REMOVED, "boolean").add(_LOAD, "long")
-        changes = self._scan(live[1:], stored)
+        marked = StructType(list(self.schema)).add(REMOVED, "boolean").add(_LOAD, "long")
+        changes = scan(live[1:], marked)
+        untouched = join_null_safe(rows, changes.select(self.key), self.key, "left_anti")
         if len(live) > 2:
-            latest = F.max_by(F.struct(*changes.columns), _LOAD)
-            changes = changes.groupBy(self.key).agg(latest.alias("row")).select("row.*")
-        return self._apply(rows, changes)
+            # A key has at most one row per load, so these windows are small.
+            newest_first = Window.partitionBy(self.key).orderBy(F.desc(_LOAD))
+            age = F.row_number().over(newest_first)
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return untouched.unionByName(changes.where(f"NOT {REMOVED}").select(self.schema.names))
 
     def append(self, rows: DataFrame, load: int | None = None, check: Check | None = None) -> None:
         self.merge(rows, load, check)
 
-    def merge(self, changes: DataFrame, load: int | None = None, check: Check | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, load: int | None = None, check: Check | None = None
+    ) -> None:
         """Insert or update one row per key, or delete it where the column ``REMOVED`` is true."""
         removed = REMOVED if REMOVED in changes.columns else f"false AS {REMOVED}"
         changes = self._typed(changes, removed)
-        if 0 < len(self._live_loads()) <= self._compact_every:
-            self._commit(changes, _CHANGES, load, check)
-        else:
-            self._commit(self._apply(self.read(), changes), _FULL, load, check)
+        if not self.exists():
+            self._commit(changes.where(f"NOT {REMOVED}"), _FULL, load, check)
+            return
+        self._commit(changes, _CHANGES, load, check)
+        if len(self._live_loads()) > self._compact_every:
+            self.compact()
 
     def exchange(self, old: DataFrame, new: DataFrame, load: int | None = None) -> None:
         """Swap the stored rows ``old`` for the rows ``new``, writing only what differs."""
@@ -177,10 +204,6 @@ class KeyedTable(StoredTable):
         )
         self.merge(changes.select("row.*", REMOVED), load)
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_null_safe(rows, changes.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(changes.where(f"NOT {REMOVED}").select(self.schema.names))
-
 
 def _typed_column(field: StructField) -> str:
     value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that follow a landing folder.
 
 Each job takes a stream from :mod:`~tablewright.streaming.landing` and a ``target`` folder, which
-holds its tables and its checkpoint. It runs every minute, or with ``drain`` until the files that
-have landed are used up. Started again on the same target, it resumes without losing or doubling
-anything. No job has a watermark: a row counts however late it comes.
+holds its tables and its checkpoint, and returns the started query. That runs every minute, or with
+``drain`` until the files that have landed are used up. Started again on the same target, it resumes
+without losing or doubling anything. No job has a watermark: a row counts however late it comes.
 """

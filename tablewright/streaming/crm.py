@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.functions.numbers import DECREASING, INCREASING
 from tablewright.plans.crm.load import CrmTables
 from tablewright.plans.crm.trend import AgeTrend, trend_direction
-from tablewright.session import cached
+from tablewright.session import checkpoint, concurrently
 from tablewright.sources.stored import REMOVED, KeyedTable
 from tablewright.streaming.landing import start_loads
 
@@ -40,9 +42,11 @@ def follow_age_trend(lines: DataFrame, target: str, drain: bool = False) -> Stre
         since = rows.agg(F.min("run_at")).first()[0]
         if since is None:
             return
-        with cached(trend.rows_since(tables.customers.read(), since)) as runs:
-            trend.table.merge(runs, number)
-            for name, output in outputs.items():
-                output.merge(runs.withColumn(REMOVED, trend_direction() != name), number)
+        runs = checkpoint(trend.rows_since(tables.customers.read(), since))
+        alerts = (
+            partial(output.merge, runs.withColumn(REMOVED, trend_direction() != name), number)
+            for name, output in outputs.items()
+        )
+        concurrently(spark, partial(trend.table.merge, runs, number), *alerts)
 
     return start_loads(lines, load, target, drain)

@@ -11,7 +11,7 @@ from tablewright.operators.joins import join_null_safe
 from tablewright.plans.shop.customers import EDITED_VALUES
 from tablewright.plans.shop.incremental import LossTable
 from tablewright.plans.shop.reports import invalid_card_holders
-from tablewright.session import cached, checkpoint
+from tablewright.session import checkpoint
 from tablewright.sources.stored import KeyedTable, StoredTable
 from tablewright.streaming.landing import start_loads
 
@@ -56,17 +56,16 @@ def follow_customer_history(
         """customerid bigint NOT NULL, country string, creditcard string,
         edited_at timestamp_ntz NOT NULL, edit_id bigint, op string NOT NULL""",
     )
-    opening = as_inserts(customers)
-    journal.append(opening, load=0)
-    history.replace(opening.selectExpr("*", "edited_at AS valid_from", "NULL AS valid_to"), load=0)
+    if not history.exists():
+        opening = as_inserts(customers)
+        journal.append(opening, load=0)
+        history.replace(opening.selectExpr("*", "edited_at AS valid_from", "NULL AS valid_to"), 0)
 
     def load(edits: DataFrame, number: int) -> None:
         journal.append(edits, number)
-        with cached(edits.select("customerid").distinct()) as touched:
-            entries, stored = (
-                join_null_safe(table.read(), touched, ["customerid"], "left_semi")
-                for table in (journal, history)
-            )
-            history.exchange(stored, version_periods(entries, "customerid", EDITED_VALUES), number)
+        touched = edits.select("customerid").distinct()
+        entries = join_null_safe(journal.read(), touched, ["customerid"], "left_semi")
+        versions = version_periods(entries, "customerid", EDITED_VALUES)
+        history.exchange(history.read(only=touched), versions, number)
 
     return start_loads(edits_of(log, "customerid", EDITED_VALUES), load, target, drain)

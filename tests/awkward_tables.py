@@ -36,7 +36,20 @@ INSTANTS = [
     datetime(2024, 7, 1),
     datetime(2024, 12, 1),
 ]
-TEXTS = ["", " ", "a|b", '""', 'a,"b"\r\nc', "x\ry", 'a\\"b', "NA", "#x", "\t pad\xa0", "😀é", "Unknown"]
+TEXTS = [
+    "",
+    " ",
+    "a|b",
+    '""',
+    'a,"b"\r\nc',
+    "x\ry",
+    'a\\"b',
+    "NA",
+    "#x",
+    "\t pad\xa0",
+    "😀é",
+    "Unknown",
+]
 CARDS = ["0", "0018", "19\n", " 19 ", "\t18", "٣٣", "9" * 400, "", "  ", "Unknown", "+18"]
 WEIGHTS = [
     "999999.995 g (a) ,/ 3 g ()",
@@ -106,7 +119,10 @@ ODD_VALUES: dict[str, dict[str, tuple[Sequence, float]]] = {
         "creditcard": (["18", "19", "19"], 0.5),
         "customerid": ([HOT_CUSTOMER], 0.45),
     },
-    "world_countries": {"country_name": (TEXTS, 0.1), "population": ([1, -2000, 2000, 10**17], 0.2)},
+    "world_countries": {
+        "country_name": (TEXTS, 0.1),
+        "population": ([1, -2000, 2000, 10**17], 0.2),
+    },
     "world_cities": {"city_name": (TEXTS, 0.1), "population": ([65535, 65536, -5, 10**14], 0.3)},
     "phone_specs": {"phone_id": ([1100], 1 / 3)},
     "phone_listings": {

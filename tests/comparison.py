@@ -53,7 +53,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         described = connection.execute(f"DESCRIBE {sql}").fetchall()
         expected = connection.execute(sql).fetchall()
-    columns = [(name, _DUCKDB_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
+    types = {name: kind.lower() for name, kind, *_ in described}
+    columns = [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind in types.items()]
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_rows(frame, expected)
 

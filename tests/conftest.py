@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.operators.ordered import MAX_WHOLE_GROUP
-from tablewright.session import CHECKPOINT_DIR, build_session
+from tablewright.session import CHECKPOINT_DIR, build_session, setting
 from tests.awkward_tables import write_awkward_tables
 
 Frame = Callable[[str, Iterable[Sequence]], DataFrame]
@@ -73,16 +74,10 @@ def frame(spark: SparkSession) -> Frame:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings until the end of the test."""
-    before: dict[str, str | None] = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+
+        def change(settings: dict[str, str]) -> None:
+            for name, value in settings.items():
+                changes.enter_context(setting(spark, name, value))
+
+        yield change

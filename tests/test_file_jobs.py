@@ -71,7 +71,8 @@ def test_a_retried_position_load_adds_no_poll_twice(spark, awkward_dir, tmp_path
     unusable = polls.join(entries, "poll_id", "left_anti").select("poll_id", "payload")
     assert_rows(log.unusable.read(), unusable.collect())
     records = spark.read.json(str(tmp_path / "nearest_country"))
-    assert_rows(records.select("poll_id", "country"), entries.select("poll_id", "country").collect())
+    logged = entries.select("poll_id", "country")
+    assert_rows(records.select(logged.columns), logged.collect())
 
 
 def test_customer_files_are_loaded_once_and_move_the_trend(spark, tmp_path):

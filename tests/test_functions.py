@@ -65,7 +65,8 @@ def test_percent_rounds_exactly_once(evaluate):
         return Decimal(int(abs(share) + Fraction(1, 2)) * (1 if share > 0 else -1)) / 10
 
     pairs = [(1, 3), (1, 2000), (-1, 2000), (1, -2000), (10**15 - 1, 2 * 10**18), (2**63 - 1, 1)]
-    found = evaluate("a bigint, b bigint", [*pairs, (1, 0), (None, 1)], numbers.percent_of("a", "b"))
+    undefined = [(1, 0), (None, 1)]
+    found = evaluate("a bigint, b bigint", [*pairs, *undefined], numbers.percent_of("a", "b"))
     assert found == [*(exact(*pair) for pair in pairs), None, None]
 
 
@@ -83,7 +84,11 @@ def test_weight_lists_split_between_pieces_but_not_inside_labels(evaluate):
     def parts(piece):
         return F.array(text.before_unit(piece, "g"), text.variant_label(piece, "g"))
 
-    lists = ["126 g (WLAN) / 131 g (4G/5G) (4.44 oz);", "140 g (glass), 160 g", "1 g (), (a) 2 g (b"]
+    lists = [
+        "126 g (WLAN) / 131 g (4G/5G) (4.44 oz);",
+        "140 g (glass), 160 g",
+        "1 g (), (a) 2 g (b",
+    ]
     assert evaluate("t string", lists, F.transform(text.list_pieces(F.col("t")), parts)) == [
         [["126", "WLAN"], ["131", "4G/5G"]],
         [["140", "glass"], ["160", None]],
@@ -93,7 +98,8 @@ def test_weight_lists_split_between_pieces_but_not_inside_labels(evaluate):
 
 def test_dimensions_are_all_null_unless_there_are_three(evaluate):
     sides = F.array(*text.split_dimensions(F.col("t")))
-    found = evaluate("t string", ["146.7 x 71.5 x 7.4 mm (5 x 2 x 1 in)", "1 x 2 mm x 3", None], sides)
+    texts = ["146.7 x 71.5 x 7.4 mm (5 x 2 x 1 in)", "1 x 2 mm x 3", None]
+    found = evaluate("t string", texts, sides)
     assert found == [["146.7", "71.5", "7.4"], [None] * 3, [None] * 3]
 
 
@@ -125,7 +131,8 @@ def test_age_changes_at_the_time_of_birth(evaluate):
     ]
     pairs = [(born, at) for born in births for at in moments]
     years = times.age_in_years(F.col("born"), F.col("at"))
-    assert evaluate("born timestamp_ntz, at timestamp_ntz", pairs, years) == [age(*p) for p in pairs]
+    found = evaluate("born timestamp_ntz, at timestamp_ntz", pairs, years)
+    assert found == [age(*pair) for pair in pairs]
 
 
 def test_only_real_times_in_the_exact_format_parse(evaluate):
@@ -136,7 +143,8 @@ def test_only_real_times_in_the_exact_format_parse(evaluate):
         "2001-01-01T00:00:00Z",
         "2001-01-01T00:00:00.000Z\n",
     ]
-    parsed = evaluate("t string", ["2024-03-10T02:30:00.120Z", *wrong], times.parse_instant(F.col("t")))
+    texts = ["2024-03-10T02:30:00.120Z", *wrong]
+    parsed = evaluate("t string", texts, times.parse_instant(F.col("t")))
     assert parsed == [datetime(2024, 3, 10, 2, 30, 0, 120_000), *[None] * len(wrong)]
 
 

@@ -1,4 +1,4 @@
-"""Snapshots and tables that are kept up load by load. The card numbers are made up for the tests."""
+"""Snapshots and tables kept up load by load. The card numbers are made up for the tests."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -13,7 +13,8 @@ from tests.interruption import interrupted_at
 
 JAN, FEB, MAR = (datetime(2024, month, 1) for month in (1, 2, 3))
 COLUMNS = "id string, amount int, note string"
-CUSTOMERS = "customerid bigint, firstname string, lastname string, country string, creditcard string"
+CUSTOMERS = """customerid bigint, firstname string, lastname string, country string,
+    creditcard string"""
 EDITS = """edit_id bigint, edited_at timestamp_ntz, op string, customerid bigint, country string,
     creditcard string"""
 ORDERS = "customerid bigint, orderdate date, netamount decimal(12,2)"
@@ -33,7 +34,8 @@ def versions(history):
 def test_only_checked_columns_open_versions(spark, frame, tmp_path, close_absent, absent_versions):
     history = SnapshotHistory(spark, str(tmp_path), COLUMNS, "id", ["amount"], close_absent)
     later = [("same", None, "b"), ("set", 5, "b")]
-    history.record(frame(COLUMNS, [("same", None, "a"), ("set", None, "a"), ("absent", 1, "a")]), JAN)
+    first = [("same", None, "a"), ("set", None, "a"), ("absent", 1, "a")]
+    history.record(frame(COLUMNS, first), JAN)
     history.record(frame(COLUMNS, later), FEB)
     history.record(frame(COLUMNS, [*later, ("absent", 1, "c")]), MAR)
     assert_rows(
@@ -58,7 +60,8 @@ def test_a_snapshot_can_be_stopped_and_repeated(spark, frame, tmp_path):
     assert_rows(versions(history), [("a", 1, "", JAN, None, None)])
     for at in (FEB, FEB, JAN):
         history.record(changed, at)
-    assert_rows(versions(history), [("a", 1, "", JAN, FEB, "changed"), ("a", 2, "", FEB, None, None)])
+    expected = [("a", 1, "", JAN, FEB, "changed"), ("a", 2, "", FEB, None, None)]
+    assert_rows(versions(history), expected)
     assert_rows(history.set_aside(), [("twice", 2, FEB), (None, 1, FEB)])
 
 
@@ -66,7 +69,11 @@ def test_an_older_edit_in_a_later_load_never_wins(spark, frame, tmp_path):
     table = CustomerTable(spark, str(tmp_path))
     table.start(frame(CUSTOMERS, [(n, "First", "Last", "A", "18") for n in (1, 2, 3)]))
     table.merge(frame(EDITS, [(n, FEB, "delete", n, None, None) for n in (1, 2)]), 1)
-    late = [(3, JAN, "update", 1, "B", "19"), (4, FEB, "update", 2, None, "19"), (5, JAN, "update", 4, "C", None)]
+    late = [
+        (3, JAN, "update", 1, "B", "19"),
+        (4, FEB, "update", 2, None, "19"),
+        (5, JAN, "update", 4, "C", None),
+    ]
     for _ in range(2):
         table.merge(frame(EDITS, late * 2), 2)
     assert_rows(

@@ -1,12 +1,12 @@
 """Models by their held-out error, and segments and components against NumPy."""
 
+import json
 import math
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.ml import PipelineModel
 
 from tablewright.operators.learning import cluster, fit_classifier
@@ -37,16 +37,18 @@ def with_held_out_values_changed(data_dir, column, folder):
 
 
 def test_classifier_beats_guessing_and_ignores_held_out_labels(spark, awkward_dir, tmp_path):
-    saved = str(tmp_path / "model")
-    result = by_row(learning.price_range_classifier(spark, awkward_dir, saved))
+    result = by_row(learning.price_range_classifier(spark, awkward_dir, str(tmp_path)))
     train, test = (result[result.row_role == role] for role in ("train", "test"))
     guessing = (test.price_range == train.price_range.mode()[0]).mean()
-    assert (test.price_range == test.predicted_range).mean() >= guessing + 0.25
+    accuracy = (test.price_range == test.predicted_range).mean()
+    assert accuracy >= guessing + 0.25
+    assert json.loads((tmp_path / "accuracy.json").read_text()) == {"test_accuracy": accuracy}
     assert set(result.predicted_range) <= set(train.price_range)
     assert ((result.row_role == "unlabeled") == result.price_range.isna()).all()
 
     unlabeled = read_source(spark, awkward_dir, "phone_specs").drop("price_range")
-    rescored = by_row(learning.predict_price_range(PipelineModel.load(saved), unlabeled))
+    saved = PipelineModel.load(str(tmp_path / "model"))
+    rescored = by_row(learning.predict_price_range(saved, unlabeled))
     assert rescored.predicted_range.equals(result.predicted_range)
     changed = with_held_out_values_changed(awkward_dir, "price_range", tmp_path)
     again = by_row(learning.price_range_classifier(spark, changed))
@@ -54,7 +56,7 @@ def test_classifier_beats_guessing_and_ignores_held_out_labels(spark, awkward_di
 
 
 def test_classifier_copes_with_one_label_and_empty_features(frame):
-    rows = frame("a double, b double, label bigint", [(1.0, None, -(2**62)), (math.nan, None, -(2**62))])
+    rows = frame("a double, b double, label bigint", [(a, None, -(2**62)) for a in (1, math.nan)])
     predicted = fit_classifier(rows, ["a", "b"], "label").transform(rows)
     assert_rows(predicted.select("predicted"), [(str(-(2**62)),)] * 2)
 

@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import Counter
 
 import pytest
 
@@ -35,8 +34,9 @@ def test_nearest_place_equals_a_full_search(frame, max_broadcast):
     locations = [*anywhere(200), *clustered(100), (0.0, 179.9), (0.0, 179.9)]
     corners = [(lat, lon) for lat in (-90.0, 0.0, 90.0) for lon in (-180.0, 0.0, 180.0)]
     places = [(number, *location) for number, location in enumerate(locations)]
-    points = [(n, *location) for n, location in enumerate([*anywhere(1500), *clustered(300), *corners])]
-    expected = [(*p, *min((km_between(p, place), place[0]) for place in places)[::-1]) for p in points]
+    points = [(n, *spot) for n, spot in enumerate([*anywhere(1500), *clustered(300), *corners])]
+    nearest = [min((km_between(point, place), place[0]) for place in places) for point in points]
+    expected = [(*point, place, km) for point, (km, place) in zip(points, nearest)]
     lookup = NearestPlace(frame(PLACES, places), "place", ["place"], max_broadcast=max_broadcast)
     assert_rows(lookup.attach_to(frame(POINTS, points)), expected)
 
@@ -56,9 +56,10 @@ def test_chains_and_stars_each_form_one_group(frame, max_links):
     holdings += [*((node, "hub") for node in star), *((node, "pair") for node in pair * 2)]
     holdings += [(alone, "own"), (alone, None), (chain[0], None)]
     groups = {}
-    for node, label in rows_of(connected_groups(frame("n bigint, v string", holdings), "n", "v", max_links)):
+    labels = connected_groups(frame("n bigint, v string", holdings), "n", "v", max_links)
+    for node, label in rows_of(labels):
         groups.setdefault(label, []).append(node)
-    assert Counter(map(tuple, groups.values())) == Counter(tuple(sorted(g)) for g in (chain, star, pair))
+    assert sorted(groups.values()) == sorted(map(sorted, (chain, star, pair)))
     assert all(label in members for label, members in groups.items())
 
 
@@ -81,7 +82,8 @@ def test_accounts_link_through_readable_cards_and_addresses(frame):
 def test_null_safe_join_pairs_null_keys(frame):
     left = frame("k int, a int", [(None, 1), (1, 2)])
     right = frame("k int, b int", [(None, 3), (2, 4)])
-    assert_rows(join_null_safe(left, right, ["k"], "full"), [(None, 1, 3), (1, 2, None), (2, None, 4)])
+    joined = join_null_safe(left, right, ["k"], "full")
+    assert_rows(joined, [(None, 1, 3), (1, 2, None), (2, None, 4)])
 
 
 def test_names_that_differ_only_in_case_get_the_suffix(frame):

@@ -46,7 +46,8 @@ def test_scans_match_a_plain_pass(frame, configure, by, max_whole_group):
         after = [row[2] for row in peers if row[1] > position]
         so_far = sum(filter(None, [value, *before]))
         nearest = map(first_present, ([value, *before], [value, *after], before, after))
-        expected.append((group, position, value, so_far, so_far + sum(filter(None, after)), *nearest))
+        total = so_far + sum(filter(None, after))
+        expected.append((group, position, value, so_far, total, *nearest))
     value, amount = F.col("v"), F.coalesce("v", F.lit(0))
     table = frame("g string, p bigint, v int", rows).repartition(5)
     scanned = ordered.OrderedRows.of(table, ["p"], by).add(
@@ -78,7 +79,8 @@ def test_fills_leave_only_the_gaps_at_the_ends(frame):
 def test_rows_are_numbered_by_text_and_by_times_microseconds_apart(frame):
     start = datetime(2024, 3, 10, 2, 30)
     rows = [(name, start + timedelta(microseconds=n)) for name in 'a"\\é' for n in range(60)]
-    numbered = ordered.number_rows(frame("name string, t timestamp_ntz", rows), ["name", "t"], "n", 5)
+    table = frame("name string, t timestamp_ntz", rows)
+    numbered = ordered.number_rows(table, ["name", "t"], "n", start=5)
     assert_rows(numbered, [(*row, number) for number, row in enumerate(sorted(rows), start=5)])
 
 
@@ -159,7 +161,8 @@ def test_running_mean_age_equals_measuring_everyone_each_time(frame, since):
     def near_leap_day(years):
         return datetime(chance.choice(years), 2, 28) + timedelta(hours=6 * chance.randint(0, 12))
 
-    people = [(near_leap_day([1980, 1999, 2000]), near_leap_day([2023, 2024, 2027])) for _ in range(200)]
+    born_in, joined_in = [1980, 1999, 2000], [2023, 2024, 2027]
+    people = [(near_leap_day(born_in), near_leap_day(joined_in)) for _ in range(200)]
 
     def mean_age(at):
         ages = [
@@ -171,4 +174,5 @@ def test_running_mean_age_equals_measuring_everyone_each_time(frame, since):
 
     runs = {joined for _, joined in people if since is None or joined >= since}
     table = frame("born timestamp_ntz, joined timestamp_ntz", people)
-    assert_rows(running_mean_age(table, "born", "joined", since), [(at, mean_age(at)) for at in runs])
+    means = running_mean_age(table, "born", "joined", since)
+    assert_rows(means, [(at, mean_age(at)) for at in runs])

@@ -31,13 +31,15 @@ def test_any_text_survives_csv(spark, frame, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_csv_is_read_by_position_with_any_line_end(spark, tmp_path, line_end):
     (tmp_path / "a.csv").write_bytes(line_end.join(["x,y", "1, NA", "oops, b"]).encode())
-    assert_rows(files.read_csv(spark, str(tmp_path), COLUMNS, padded=True), [(1, "NA"), (None, "b")])
+    table = files.read_csv(spark, str(tmp_path), COLUMNS, padded=True)
+    assert_rows(table, [(1, "NA"), (None, "b")])
 
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_records_are_numbered_through_files_and_splits(spark, configure, tmp_path, multiline):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
-    for name, numbers in {"b.csv": range(40, 400), "a.csv": range(40), "c.csv": range(400, 405)}.items():
+    contents = {"b.csv": range(40, 400), "a.csv": range(40), "c.csv": range(400, 405)}
+    for name, numbers in contents.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in ["k", *numbers]))
     schema = StructType.fromDDL("row_no bigint, k int")
     records = files.read_csv_records(spark, str(tmp_path), schema, multiline)
@@ -92,16 +94,29 @@ def test_merges_act_like_a_dictionary_across_compactions(spark, frame, tmp_path)
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], compact_every=2)
     chance, expected = random.Random(8), {}
     for load in range(6):
-        changes = [(k, f"load {load}", chance.random() < 0.3) for k in chance.sample([None, *range(6)], 4)]
+        keys = chance.sample([None, *range(6)], 4)
+        changes = [(key, f"load {load}", chance.random() < 0.3) for key in keys]
         table.merge(frame(f"{COLUMNS}, {REMOVED} boolean", changes), load)
         expected.update({key: None if removed else value for key, value, removed in changes})
         assert_rows(table.read(), [row for row in expected.items() if row[1]])
 
 
+def test_a_compacted_table_needs_one_folder_and_still_knows_its_loads(spark, frame, tmp_path):
+    table = StoredTable(spark, str(tmp_path), COLUMNS)
+    for load in (1, 2):
+        table.append(frame(COLUMNS, [(load, "a")]), load)
+    table.compact()
+    assert len(table.unused_folders()) == 2
+    for load in (2, 3):
+        table.append(frame(COLUMNS, [(load, "b")]), load)
+    assert_rows(table.read(), [(1, "a"), (2, "a"), (3, "b")])
+
+
 def test_exchange_touches_only_the_given_rows(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"])
     table.replace(frame(COLUMNS, [(1, "other"), (2, "same"), (3, "old"), (4, "gone")]))
-    table.exchange(table.read().where("k > 1"), frame(COLUMNS, [(2, "same"), (3, None), (5, "new")]))
+    new = frame(COLUMNS, [(2, "same"), (3, None), (5, "new")])
+    table.exchange(table.read().where("k > 1"), new)
     assert_rows(table.read(), [(1, "other"), (2, "same"), (3, None), (5, "new")])
 
 

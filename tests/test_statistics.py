@@ -33,12 +33,17 @@ def outside(values, q1, q3):
 
 def test_quantiles_interpolate_like_numpy(frame):
     chance = np.random.default_rng(1)
-    groups = {None: chance.normal(size=901), "ties": chance.integers(0, 3, 300), "one": [4], "two": [1, 2]}
-    rows = frame("g string, v double", [(g, float(v)) for g, values in groups.items() for v in values])
+    groups = {
+        None: chance.normal(size=901),
+        "ties": chance.integers(0, 3, 300),
+        "one": [4],
+        "two": [1, 2],
+    }
+    rows = frame("g string, v double", [(g, float(v)) for g in groups for v in groups[g]])
     fractions = {"least": 0, "p1": 0.01, "q1": 0.25, "median": 0.5, "p999": 0.999, "greatest": 1}
     assert_rows(
         quantiles(value_counts(rows, ["g"], "v"), ["g"], fractions),
-        [(g, len(v), *np.quantile(v, list(fractions.values())).tolist()) for g, v in groups.items()],
+        [(g, len(v), *np.quantile(v, list(fractions.values()))) for g, v in groups.items()],
     )
 
 
@@ -79,7 +84,7 @@ def test_only_complete_phone_records_are_peeled(spark, awkward_dir):
 
 
 def test_standardize_uses_the_population_deviation(frame):
-    rows = frame("v double, same double, none double", [(v, 0.1, None) for v in (1.0, 2.0, 3.0, 4.0)])
+    rows = frame("v double, same double, none double", [(v, 0.1, None) for v in (1, 2, 3, 4)])
     expected = [((v - 2.5) / math.sqrt(1.25), 0.0, None) for v in (1, 2, 3, 4)]
     assert_rows(standardize(rows, rows.columns), expected)
 
@@ -156,8 +161,11 @@ def test_estimated_fences_lie_between_the_narrowest_and_widest(spark, larger_sam
         return outside(measures, q1, q3).any(axis=1)
 
     assert marked[beyond(0.001)].all() and not marked[~beyond(-0.001)].any()
-    cleaned = StoredTable(spark, str(tmp_path), source_schema("phone_specs")).read()
+    cleaned = StoredTable(spark, str(tmp_path / "cleaned"), source_schema("phone_specs")).read()
     assert_rows(cleaned.select("row_no"), [(row_no,) for row_no in marked.index[~marked]])
+    fences = pd.read_json(tmp_path / "fences.json", precise_float=True)
+    crossed = (measures < fences.loc["low"]) | (measures > fences.loc["high"])
+    assert marked.equals(crossed.any(axis=1))
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):

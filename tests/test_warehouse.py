@@ -8,7 +8,7 @@ import pytest
 from tablewright.operators.audit import RuleViolation
 from tablewright.operators.dimensions import DateDimension, Dimension
 from tablewright.plans.warehouse import facts
-from tablewright.plans.warehouse.dimensions import InferredCustomers
+from tablewright.plans.warehouse.inferred import InferringLoader
 from tablewright.sources.stored import StoredTable
 from tablewright.sources.tables import read_sources
 from tests.comparison import assert_rows, rows_of
@@ -95,23 +95,28 @@ def test_a_rerun_keeps_all_keys_and_adds_no_rows(spark, awkward_dir, tmp_path, l
 
 
 def test_a_placeholder_is_completed_under_its_key(spark, frame, tmp_path):
-    inferred = InferredCustomers(spark, str(tmp_path))
-    early = [(customer, datetime(2024, 1, 1)) for customer in (1, 2)]
-    inferred.infer(frame("customerid bigint, entered_at timestamp_ntz", early))
-    keys = dict(inferred.dimension.members().select("customerid", "customer_key").collect())
+    loader, customers = InferringLoader(spark, str(tmp_path)), "customerid bigint, country string"
+    orders = [(n, buyer, datetime(2024, 1, 1), None) for n, buyer in enumerate([None, 1, 2, 3])]
+    columns = "orderid bigint, customerid bigint, entered_at timestamp_ntz, netamount int"
+    loader.load_customers(frame(customers, [(1, "known")]))
     for country in ("first", "second"):
-        inferred.complete(frame("customerid bigint, country string", [(1, country), (3, country)]))
+        loader.load_orders(frame(columns, orders))
+        loader.load_customers(frame(customers, [(2, country), (4, country)]))
+    keyed = loader.facts.read().join(loader.dimension.read(), "customer_key")
     assert_rows(
-        inferred.dimension.members().select("customer_key", "is_resolved", "country"),
-        [(keys[1], True, "first"), (keys[2], False, "Unknown")],
+        keyed.select("orderid", "customerid", "country"),
+        [(0, -1, "Unknown"), (1, 1, "known"), (2, 2, "first"), (3, 3, "Unknown")],
     )
+    inferred = loader.inferred_members().select("customerid", "is_resolved")
+    assert_rows(inferred, [(2, True), (3, False)])
 
 
 def test_one_month_of_the_monthly_fact_can_be_replaced(frame, tmp_path):
     def load(amount, months):
         rows = [(1, date(2024, month, 31), Decimal(amount)) for month in (1, 3)]
         orders = frame("customerid bigint, orderdate date, netamount decimal(12,2)", rows)
-        stored = facts.load_customer_months(orders, frame("customerid bigint", []), str(tmp_path), months)
+        nobody = frame("customerid bigint", [])
+        stored = facts.load_customer_months(orders, nobody, str(tmp_path), months)
         return [(row[0], row[1].month, row[3]) for row in rows_of(stored)]
 
     assert load(5, None) == [(-1, 1, 5), (-1, 2, 0), (-1, 3, 5)]
