@@ -12,7 +12,7 @@ from tablewright.functions.text import matches
 EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 
-_ISO_INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z"
+_ISO_INSTANT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z"
 
 
 def time_literal(moment: datetime) -> Column:

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import double_sql
 from tablewright.operators.quantiles import measure_counts, quantiles
-from tablewright.session import checkpoint
 
 # Features are held between these quantiles, so that a mistyped value can't pull a linear model.
 _USUAL_RANGE = {"low": 0.01, "median": 0.5, "high": 0.99}
-_ROWS_PER_PARTITION = 100_000
 
 
 def fit_classifier(train: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
@@ -45,36 +41,6 @@ def fit_regression(train: DataFrame, features: Sequence[str], target: str) -> Pi
     return Pipeline(stages=stages).fit(train.withColumn("_target", F.expr(tamed[target])))
 
 
-def cluster(
-    rows: DataFrame, measures: Sequence[str], position: str, count: int, seed: int = 0
-) -> DataFrame:
-    """Add each row's k-means ``segment`` and its ``distance`` from the segment's mean.
-
-    Segments are numbered from 1 in the order of their first ``position``.
-    """
-    row_count = rows.count()
-    if not row_count:
-        return rows.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
-    # The starting centres are drawn per partition, so the rows get a layout that depends on them
-    # alone and not on how the input happened to be divided.
-    partitions = math.ceil(row_count / _ROWS_PER_PARTITION)
-    laid_out = checkpoint(rows.repartition(partitions, position).sortWithinPartitions(position))
-    points = _as_vectors(laid_out, measures)
-    model = KMeans(k=count, seed=seed, initSteps=4, maxIter=100, tol=0.005).fit(points)
-    assigned = model.transform(points)
-    means = F.array(*map(F.avg, measures)).alias("mean")
-    found = assigned.groupBy("prediction").agg(F.min(position).alias("first"), means).collect()
-    segment = mean = F.lit(None)
-    for number, row in enumerate(sorted(found, key=lambda row: row.first), start=1):
-        is_member = F.col("prediction") == row.prediction
-        segment = F.when(is_member, number).otherwise(segment)
-        mean = F.when(is_member, _array_of(row.mean)).otherwise(mean)
-    squares = " + ".join(f"pow(`{name}` - _mean[{i}], 2)" for i, name in enumerate(measures))
-    return assigned.withColumn("_mean", mean).select(
-        *rows.columns, segment.alias("segment"), F.expr(f"sqrt({squares}) AS distance")
-    )
-
-
 def principal_scores(rows: DataFrame, measures: Sequence[str], count: int) -> DataFrame:
     """Add ``score_1`` and so on: projections of centred measures on their principal components.
 
@@ -82,8 +48,8 @@ def principal_scores(rows: DataFrame, measures: Sequence[str], count: int) -> Da
     """
     directions = np.zeros((count, len(measures)))
     if len(rows.take(2)) == 2:
-        model = PCA(k=count, inputCol="features").fit(_as_vectors(rows, measures))
-        directions = model.pc.toArray().T
+        vectors = VectorAssembler(inputCols=list(measures), outputCol="features").transform(rows)
+        directions = PCA(k=count, inputCol="features").fit(vectors).pc.toArray().T
     scores = {}
     for number, direction in enumerate(directions, start=1):
         weights = direction * np.sign(direction[np.abs(direction).argmax()])
@@ -110,11 +76,3 @@ def _preparation(features: Sequence[str]) -> list[Transformer]:
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
         VectorAssembler(inputCols=names, outputCol="features"),
     ]
-
-
-def _as_vectors(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(measures), outputCol="features").transform(rows)
-
-
-def _array_of(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(map(double_sql, values))})")

@@ -141,7 +141,7 @@ def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     pairs = list(combinations(sorted(measures), 2))
     values = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(pairs))
-    spread = F.stddev_pop("a") * F.stddev_pop("b")
+    spread = F.nanvl(F.stddev_pop("a") * F.stddev_pop("b"), F.lit(0.0))
     coefficient = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_pop("a", "b") / spread))
     found = (
         nan_to_null(rows.select(*measures))

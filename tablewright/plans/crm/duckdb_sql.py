@@ -23,7 +23,7 @@ _LINES = f"""
         WHEN coalesce(text, '') = '' THEN 'blank'
         WHEN NOT regexp_full_match(text, '{_SEVEN_FIELDS}') THEN 'field_count'
         WHEN list_contains(f, '') THEN 'empty_field'
-        WHEN NOT regexp_full_match(f[5], '{_TIME}')
+        WHEN NOT regexp_full_match(f[5], '{_TIME}') OR f[5] LIKE '0000%'
             OR NOT coalesce(try_cast(f[5] AS TIMESTAMP) <= run_at, false) THEN 'dob_date'
         WHEN NOT regexp_full_match(f[6], '[0-9]{{1,3}}') THEN 'dob_age' END AS reason
     FROM (

@@ -14,14 +14,13 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._root)
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._root, name))
 
     def find(self, pattern: str) -> list[str]:
-        """The sorted paths that match a glob pattern, relative to this folder."""
-        depth = pattern.count("/") + 1
+        """The sorted names of the files and folders that match a glob pattern."""
         found = self._files.globStatus(self._hadoop_path(self._root, pattern)) or []
-        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+        return sorted(item.getPath().getName() for item in found)
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
@@ -37,7 +36,7 @@ class Folder:
 
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
+        if self._files.exists(self._root):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)

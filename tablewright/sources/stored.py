@@ -8,7 +8,7 @@ load that stops midway leaves the table as it was.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +20,7 @@ from tablewright.sources.folders import Folder
 
 REMOVED = "_removed"
 
-_LOAD = "_load"
+_POSITION = "_position"
 _COMMITTED = "_COMMITTED"
 _FULL, _CHANGES = "full", "changes"
 
@@ -28,35 +28,47 @@ Check = Callable[[DataFrame], None]
 
 
 class _Load(NamedTuple):
-    number: int
+    """What a load's folder is named after. ``number`` is the caller's, if it gave one."""
+
+    position: int
     kind: str
-    path: str
+    number: int | None
+    attempt: str
+
+    @classmethod
+    def of_folder(cls, name: str) -> _Load:
+        _, position, kind, number, attempt = name.split("_")
+        return cls(int(position), kind, int(number) if number else None, attempt)
+
+    @property
+    def folder(self) -> str:
+        number = "" if self.number is None else self.number
+        return f"load_{self.position:08}_{self.kind}_{number}_{self.attempt}"
 
 
 class StoredTable:
     """A table that loads append to or replace. It is created by its first load.
 
-    Rows are cast to ``schema``, and a null in a ``NOT NULL`` column fails the load. Loads have
-    rising numbers. A caller that numbers them itself, as by micro-batch, can repeat any of them
-    without effect.
+    Rows are cast to ``schema``, and a null in a ``NOT NULL`` column fails the load. A caller that
+    gives its loads rising numbers, as by micro-batch, can repeat any of them without effect.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
-        self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._spark = spark
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._loads())
+        return self.load_count() > 0
 
-    def has_load(self, load: int) -> bool:
-        return any(stored.number == load for stored in self._loads())
+    def load_count(self) -> int:
+        return next((load.position for load in self._newest_first()), 0)
 
-    def next_load(self) -> int:
-        return max((stored.number for stored in self._loads()), default=0) + 1
+    def has_load(self, load: int) -> bool:
+        return bool(self._folder.find(f"load_*_*_{load}_*/{_COMMITTED}"))
 
     def read(self, before_load: int | None = None) -> DataFrame:
-        """The table's rows, now or as they stood before a load. A missing table is empty."""
+        """The table's rows, now or before a numbered load. A missing table is empty."""
         return self._scan(self._live_loads(before_load), self.schema)
 
     def append(self, rows: DataFrame, load: int | None = None, check: Check | None = None) -> None:
@@ -73,62 +85,59 @@ class StoredTable:
 
     def compact(self) -> None:
         """Store the rows once more as one full copy, so that reading needs no earlier load."""
-        live = self._live_loads()
-        if len(live) > 1:
-            self._write(self.read(), _FULL, live[-1].number, check=None)
+        if len(self._live_loads()) > 1:
+            self._write(self.read(), _FULL, self._last_number(), check=None)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished loads. They may be expired between whole runs."""
-        live = {load.path for load in self._live_loads()}
-        paths = (f"{self._folder.path}/{name}" for name in self._folder.find("load_*"))
-        return [path for path in paths if path not in live]
+        unused = set(self._folder.find("load_*")) - {load.folder for load in self._live_loads()}
+        return [f"{self._folder.path}/{name}" for name in sorted(unused)]
 
     def _typed(self, rows: DataFrame, *other_columns: str) -> DataFrame:
         return rows.selectExpr(*map(_typed_column, self.schema), *other_columns)
 
-    def _commit(self, rows: DataFrame, kind: str, load: int | None, check: Check | None) -> None:
-        numbers = [stored.number for stored in self._loads()]
-        if load in numbers:
-            return
-        if load is None:
-            load = max(numbers, default=0) + 1
-        if numbers and load < numbers[-1]:
-            raise ValueError(f"Load {load} is older than the last load of {self._folder.path}.")
-        self._write(rows, kind, load, check)
-
-    def _write(self, rows: DataFrame, kind: str, load: int, check: Check | None) -> None:
-        name = f"load_{load}_{kind}_{uuid.uuid4().hex[:12]}"
-        path = f"{self._folder.path}/{name}"
-        rows.withColumn(_LOAD, F.lit(load).cast("bigint")).write.parquet(path)
+    def _commit(self, rows: DataFrame, kind: str, number: int | None, check: Check | None) -> None:
+        last = None if number is None else self._last_number()
+        if last is None or number > last:
+            self._write(rows, kind, number, check)
+        elif not self.has_load(number):
+            raise ValueError(f"Load {number} is older than the last load of {self._folder.path}.")
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None, check: Check | None) -> None:
+        load = _Load(self.load_count() + 1, kind, number, attempt=uuid.uuid4().hex[:12])
+        rows = rows.selectExpr("*", f"{load.position}L AS {_POSITION}")
+        rows.write.parquet(f"{self._folder.path}/{load.folder}")
         if check:
-            check(self._scan([_Load(load, kind, path)], self.schema))
-        self._folder.touch(f"{name}/{_COMMITTED}")
-
-    def _loads(self) -> list[_Load]:
-        """The committed loads in order. Of two folders for one load, a full copy counts."""
-        loads = {}
-        for marker in self._folder.find(f"load_*/{_COMMITTED}"):
-            name = marker.split("/")[0]
-            _, number, kind, _ = name.split("_")
-            if number not in loads or kind == _FULL:
-                loads[number] = _Load(int(number), kind, f"{self._folder.path}/{name}")
-        return sorted(loads.values())
+            check(self._scan([load], self.schema))
+        self._folder.touch(f"{load.folder}/{_COMMITTED}")
+
+    def _newest_first(self) -> Iterator[_Load]:
+        """The committed loads. Each is looked into only when the caller gets that far back."""
+        for name in reversed(self._folder.find("load_*")):
+            if self._folder.holds(f"{name}/{_COMMITTED}"):
+                yield _Load.of_folder(name)
+
+    def _last_number(self) -> int | None:
+        return next((load.number for load in self._newest_first() if load.number is not None), None)
 
     def _live_loads(self, before_load: int | None = None) -> list[_Load]:
-        """The last full load, if any, and the changes since."""
+        """The last full load, if any, and the changes since, oldest first."""
         live: list[_Load] = []
-        for load in self._loads():
-            if before_load is None or load.number < before_load:
-                if load.kind == _FULL:
-                    live.clear()
-                live.append(load)
-        return live
+        for load in self._newest_first():
+            if None not in (before_load, load.number) and load.number >= before_load:
+                live.clear()
+                continue
+            live.append(load)
+            if load.kind == _FULL:
+                break
+        return live[::-1]
 
     def _scan(self, loads: Sequence[_Load], schema: StructType) -> DataFrame:
         if loads:
-            return self.spark.read.schema(schema).parquet(*(load.path for load in loads))
+            paths = (f"{self._folder.path}/{load.folder}" for load in loads)
+            return self._spark.read.schema(schema).parquet(*paths)
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 class KeyedTable(StoredTable):
@@ -165,12 +174,12 @@ class KeyedTable(StoredTable):
         rows = scan(live[:1], self.schema)
         if len(live) < 2:
             return rows
-        marked = StructType(list(self.schema)).add(REMOVED, "boolean").add(_LOAD, "long")
+        marked = StructType(list(self.schema)).add(REMOVED, "boolean").add(_POSITION, "long")
         changes = scan(live[1:], marked)
         untouched = join_null_safe(rows, changes.select(self.key), self.key, "left_anti")
         if len(live) > 2:
             # A key has at most one row per load, so these windows are small.
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc(_LOAD))
+            newest_first = Window.partitionBy(self.key).orderBy(F.desc(_POSITION))
             age = F.row_number().over(newest_first)
             changes = changes.withColumn("_age", age).where("_age = 1")
         return untouched.unionByName(changes.where(f"NOT {REMOVED}").select(self.schema.names))

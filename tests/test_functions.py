@@ -137,6 +137,7 @@ def test_age_changes_at_the_time_of_birth(evaluate):
 
 def test_only_real_times_in_the_exact_format_parse(evaluate):
     wrong = [
+        "0000-01-01T00:00:00.000Z",
         "2001-02-29T00:00:00.000Z",
         "2001-01-01T24:00:00.000Z",
         "2001-01-01T23:59:60.000Z",

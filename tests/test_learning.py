@@ -7,9 +7,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.ml import PipelineModel
 
-from tablewright.operators.learning import cluster, fit_classifier
+from tablewright.operators.clustering import cluster
+from tablewright.operators.learning import fit_classifier
 from tablewright.plans.phones import duckdb_sql as phone_sql
 from tablewright.plans.phones import learning
 from tablewright.sources.tables import read_source, source_path
@@ -74,8 +76,10 @@ def test_memory_model_beats_the_median_and_ignores_held_out_values(spark, sample
     assert again.predicted_ram.equals(result.predicted_ram)
 
 
-def test_segments_are_as_tight_as_converged_k_means(spark, larger_sample_dir):
-    scores = z_scores(larger_sample_dir)
+@pytest.mark.parametrize("tables", ["larger_sample_dir", "awkward_dir"])
+def test_segments_are_as_tight_as_converged_k_means(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    scores = z_scores(data_dir)
     points = scores.to_numpy()
 
     def distances(labels):
@@ -83,12 +87,13 @@ def test_segments_are_as_tight_as_converged_k_means(spark, larger_sample_dir):
         return np.linalg.norm(points[:, None] - means, axis=2)
 
     def converged_cost(seed):
-        labels, before = np.random.default_rng(seed).integers(0, 4, len(points)), None
+        start = np.random.default_rng(seed).choice(np.unique(points, axis=0), 4, replace=False)
+        labels, before = np.linalg.norm(points[:, None] - start, axis=2).argmin(axis=1), None
         while not np.array_equal(labels, before):
             labels, before = distances(labels).argmin(axis=1), labels
         return (distances(labels).min(axis=1) ** 2).sum()
 
-    result = by_row(learning.phone_segments(spark, larger_sample_dir))
+    result = by_row(learning.phone_segments(spark, data_dir))
     labels = result.segment.to_numpy() - 1
     assert list(result.index) == list(scores.index)
     assert list(result.segment.drop_duplicates()) == [1, 2, 3, 4]
@@ -98,11 +103,20 @@ def test_segments_are_as_tight_as_converged_k_means(spark, larger_sample_dir):
 
 
 def test_every_segment_is_used_however_few_rows_differ(frame):
-    values = [0.0] * 300 + [0.001, 5.0, 900.0]
+    values = [0.0] * 9000 + [0.001, 5.0, 900.0]
     rows = frame("p int, v double", enumerate(values))
     found = rows_of(cluster(rows, ["v"], "p", 4))
-    assert [row[2:] for row in found] == [(1, 0.0)] * 300 + [(2, 0.0), (3, 0.0), (4, 0.0)]
+    assert [row[2:] for row in found] == [(1, 0.0)] * 9000 + [(2, 0.0), (3, 0.0), (4, 0.0)]
     assert rows_of(cluster(rows.repartition(5), ["v"], "p", 4)) == found
+    two_values = cluster(rows.where("v < 1"), ["v"], "p", 4)
+    assert_rows(two_values.select("segment").distinct(), [(1,), (2,)])
+
+
+def test_a_few_distant_rows_get_segments_of_their_own(spark):
+    distant = "CASE WHEN id < 2 THEN 100 WHEN id < 4 THEN -100 ELSE id % 1000 / 1e5 END"
+    rows = spark.range(40_000).selectExpr("id", f"{distant} AS v")
+    sizes = cluster(rows, ["v"], "id", 3).groupBy("segment").count()
+    assert_rows(sizes, [(1, 2), (2, 2), (3, 39_996)])
 
 
 def test_components_equal_an_eigendecomposition(spark, awkward_dir):

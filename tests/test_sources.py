@@ -74,6 +74,15 @@ def test_a_numbered_load_counts_once(spark, frame, tmp_path):
         table.append(frame(COLUMNS, []), 2)
 
 
+def test_unnumbered_loads_take_no_number_from_a_stream(spark, frame, tmp_path):
+    table = StoredTable(spark, str(tmp_path), COLUMNS)
+    loads = [None, 1, None, 2]
+    for load in loads:
+        table.append(frame(COLUMNS, [(load, "a")]), load)
+    assert_rows(table.read(), [(load, "a") for load in loads])
+    assert_rows(table.read(before_load=1), [(None, "a")])
+
+
 def test_a_failed_load_leaves_the_table_as_it_was(spark, frame, tmp_path):
     def refuse(_):
         raise ValueError("refused")
