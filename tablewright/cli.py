@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -10,6 +12,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from tablewright import plans
 from tablewright.plans.crm.feed import read_customer_files
 from tablewright.plans.crm.load import CrmTables
 from tablewright.plans.crm.trend import AgeTrend
@@ -17,16 +20,27 @@ from tablewright.plans.phones.merge import prepare_phones
 from tablewright.plans.positions.feed import read_country_lookup, read_polls
 from tablewright.plans.positions.log import PositionLog
 from tablewright.plans.refresh import MODELS, refresh_models
-from tablewright.plans.shop.customers import read_customers
+from tablewright.plans.shop.customers import load_customers_into_database, read_customers
 from tablewright.plans.shop.history import snapshot_fraud_loss
-from tablewright.plans.shop.reports import read_shop
-from tablewright.plans.warehouse.facts import load_customer_months, load_store_star
+from tablewright.plans.warehouse import facts
 from tablewright.plans.world.history import snapshot_city_shares
 from tablewright.session import build_session
 from tablewright.sources.catalog import TABLE, VIEW
+from tablewright.sources.tables import read_sources
 from tablewright.streaming import crm, positions, shop
 from tablewright.streaming.landing import landed_customer_files, landed_rows
 
+# For each fact table: its load, and the sources that the load takes.
+FACT_LOADS = {
+    "orders": (facts.load_store_star, ["store_orders", "store_customers"]),
+    "orders-by-version": (
+        facts.load_versioned_order_star,
+        ["store_orders", "store_customers", "source_edits"],
+    ),
+    "order-lines": (facts.load_order_line_star, ["lineitem", "orders", "part", "customer"]),
+    "customer-months": (facts.load_customer_months, ["store_orders", "store_customers"]),
+}
+
 # For each stream: the source whose rows land, its job, and what the job reads besides.
 STREAMS = {
     "position-log": ("position_feed", positions.log_positions, read_country_lookup),
@@ -52,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     """The options, among them ``run``: the command's function of a session and these options."""
     parser = argparse.ArgumentParser(prog="tablewright")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -61,7 +75,13 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
             added.add_argument(argument)
         return added
 
-    report = command("report", _report, "name", "data_dir")
+    report = command("report", _report)
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(
+        f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in reports().items()
+    )
+    report.add_argument("name", choices=reports(), metavar="NAME")
+    report.add_argument("data_dir")
     report.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
 
     refresh = command("refresh-models", _refresh_models, "data_dir", "database", "location")
@@ -77,7 +97,10 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         )
 
     command("prepare-phones", _prepare_phones, "input_dir", "output_dir")
-    command("load-warehouse", _load_warehouse, "data_dir", "target")
+    warehouse = command("load-warehouse", _load_warehouse, "data_dir", "target")
+    warehouse.add_argument("--facts", nargs="+", choices=FACT_LOADS, default=list(FACT_LOADS))
+    database = command("load-database", _load_database, "data_dir", "jdbc_url")
+    database.add_argument("--text-type", default="TEXT", help="the database's type for long text")
     command("load-positions", _load_positions, "data_dir", "target")
     command("load-customer-files", _load_customer_files, "folder", "target")
 
@@ -101,9 +124,23 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return options
 
 
+def reports() -> dict[str, Callable]:
+    """By name, the documented functions in ``plans`` that turn the source tables into a table."""
+    found = {}
+    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in members:
+            signature = inspect.signature(function)
+            required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            gives_table = signature.return_annotation == "DataFrame"
+            if required == ["spark", "data_dir"] and gives_table and function.__doc__:
+                found[name] = function
+    return found
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a query of tablewright.plans, such as shop.reports.top_fraud_customers."""
-    result = pkgutil.resolve_name(f"tablewright.plans.{options.name}")(spark, options.data_dir)
+    """Show or save one of the reports that 'report --help' lists."""
+    result = reports()[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -134,10 +171,16 @@ def _prepare_phones(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the shop's star schema and its monthly customer fact."""
-    orders, customers = read_shop(spark, options.data_dir)
-    load_store_star(orders, customers, options.target)
-    load_customer_months(orders, customers, options.target)
+    """Load the warehouse's fact tables, each after its dimensions."""
+    for name in options.facts:
+        load, sources = FACT_LOADS[name]
+        load(*read_sources(spark, options.data_dir, *sources), options.target)
+
+
+def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the customers that a relational database lacks."""
+    customers = read_customers(spark, options.data_dir)
+    load_customers_into_database(customers, options.jdbc_url, text_type=options.text_type)
 
 
 def _load_positions(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Joins. None forces a broadcast: Spark picks one when it has measured a side to be small."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.session import checkpoint
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow summary, and mark it for broadcast if it turns out to have few rows.
+
+    Spark can't foresee that an aggregate of a large table is small, and would shuffle the other
+    side of a join before it found out. A large summary is joined by shuffle as usual.
+    """
+    summary = checkpoint(summary)
+    return F.broadcast(summary) if summary.count() <= max_rows else summary
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

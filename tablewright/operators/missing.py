@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_null_safe
+from tablewright.operators.joins import broadcast_if_small, join_null_safe
 from tablewright.operators.ordered import OrderedRows, last_present, next_present
 from tablewright.operators.quantiles import MEDIAN, measure_counts, quantiles
 
@@ -54,8 +54,9 @@ def fill_median(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
         names = {column: f"_median_{column}" for column in columns}
         medians = quantiles(counts, [*by, "measure"], MEDIAN)
         per_group = medians.groupBy(*by).pivot("measure", list(columns)).max("median")
+        per_group = broadcast_if_small(per_group.withColumnsRenamed(names))
         rows = (
-            join_null_safe(rows, per_group.withColumnsRenamed(names), by, "left")
+            join_null_safe(rows, per_group, by, "left")
             .withColumns({column: F.coalesce(column, name) for column, name in names.items()})
             .drop(*names.values())
         )

@@ -8,7 +8,6 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_null_safe
 from tablewright.operators.missing import nan_to_null
 from tablewright.operators.outliers import box_statistics
 from tablewright.operators.quantiles import QUARTILES, measure_counts, quantiles
@@ -110,8 +109,9 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     shifted = "(value - median)"
     total, squares = f"sum(frequency * {shifted})", f"sum(frequency * {shifted} * {shifted})"
     variance = f"try_divide({squares} - {total} * {total} / value_count, value_count - 1)"
+    one_row_per_measure = F.broadcast(quantiles(counts, ["measure"]))
     summary = (
-        join_null_safe(counts, quantiles(counts, ["measure"]), ["measure"])
+        counts.join(one_row_per_measure, "measure")
         .groupBy("measure", "value_count", "q1", "median", "q3")
         .agg(
             F.expr(f"median + {total} / value_count AS mean"),

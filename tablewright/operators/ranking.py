@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_null_safe
+from tablewright.operators.joins import broadcast_if_small, join_null_safe
 from tablewright.operators.quantiles import cumulative_counts, value_counts
 
 
@@ -53,4 +53,4 @@ def top_per_group(
         .select(*by, value, (F.sum("_ties").over(descending) - F.col("_ties") + 1).alias(name))
         .where(F.col(name) <= count)
     )
-    return join_null_safe(rows, ranks, [*by, value])
+    return join_null_safe(rows, broadcast_if_small(ranks), [*by, value])

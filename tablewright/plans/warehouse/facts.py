@@ -232,7 +232,10 @@ def customer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def load_customer_months(
     orders: DataFrame, customers: DataFrame, target: str, months: Sequence[date] | None = None
 ) -> DataFrame:
-    """Write the monthly fact with a folder per month, replacing all months or only ``months``."""
+    """Write the monthly fact with a folder per month, replacing all months or only ``months``.
+
+    A chosen month that no longer has any rows is cleared only by a load of all months.
+    """
     facts, path = customer_months(orders, customers), f"{target}/fact_customer_month"
     if months is not None:
         facts = facts.where(F.col("month_start").isin(list(months)))

@@ -31,21 +31,18 @@ CITY_POPULATION_SHARE = Model(
     query=f"""
         WITH placed AS (
             SELECT city_id, city_name, country_name, city.population,
-                country.population AS country_population
+                shiftright(city.population, 16) AS band, country.population AS country_population
             FROM {{world_cities}} AS city
             JOIN {{world_countries}} AS country ON countrycode = code
-        ), sizes AS (
-            SELECT country_name, population, shiftright(population, 16) AS band, count(*) AS cities
-            FROM placed
-            GROUP BY country_name, population
         ), within_band AS (
-            SELECT country_name, population, band, sum(cities) OVER (
-                PARTITION BY country_name, band ORDER BY population DESC) - cities AS larger
-            FROM sizes
+            SELECT country_name, band, population, sum(count(*)) OVER (
+                PARTITION BY country_name, band ORDER BY population DESC) - count(*) AS larger
+            FROM placed
+            GROUP BY country_name, band, population
         ), above_band AS (
-            SELECT country_name, band, sum(sum(cities)) OVER (
-                PARTITION BY country_name ORDER BY band DESC NULLS FIRST) - sum(cities) AS larger
-            FROM sizes
+            SELECT country_name, band, sum(count(*)) OVER (
+                PARTITION BY country_name ORDER BY band DESC NULLS FIRST) - count(*) AS larger
+            FROM placed
             GROUP BY country_name, band
         ), ranks AS (
             SELECT w.country_name, w.population, a.larger + w.larger + 1 AS city_rank_in_country

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.ordered import OrderedRows, running_sum
 from tablewright.operators.profile import KIND_TYPES, text_column_kinds
 from tablewright.session import checkpoint
@@ -32,11 +33,12 @@ _NULL_MARKER = "\x00null\x00"
 # Spark's default format would cut times to milliseconds.
 _FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_MAX_BROADCAST_SPLITS = 200_000
-
 
 def csv_read_options(header: bool, multiline: bool) -> dict[str, str | bool]:
-    """Reader options under which values come back exactly as :func:`write_csv` wrote them."""
+    """Reader options under which values come back as :func:`write_csv` wrote them.
+
+    Only NUL characters may be lost on the way.
+    """
     return {**_CSV_DIALECT, "header": header, "multiLine": multiline, "nullValue": _NULL_MARKER}
 
 
@@ -152,7 +154,5 @@ def _numbered_in_file_order(records: DataFrame, name: str) -> DataFrame:
         records.groupBy(split).agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
     )
     ends = OrderedRows.of(sizes, split).add(reached=running_sum(F.col("size"))).rows
-    shifts = ends.selectExpr(*split, "reached - 1 - last_id AS _shift")
-    if sizes.count() <= _MAX_BROADCAST_SPLITS:
-        shifts = F.broadcast(shifts)
+    shifts = broadcast_if_small(ends.selectExpr(*split, "reached - 1 - last_id AS _shift"))
     return records.join(shifts, split).withColumn(name, F.col("_id") + F.col("_shift"))

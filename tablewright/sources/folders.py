@@ -14,6 +14,9 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        return self._files.makeQualified(self._root).toString()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 

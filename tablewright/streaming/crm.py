@@ -5,13 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.numbers import DECREASING, INCREASING
 from tablewright.plans.crm.load import CrmTables
-from tablewright.plans.crm.trend import AgeTrend, trend_direction
-from tablewright.session import checkpoint, concurrently
+from tablewright.plans.crm.trend import AgeTrend, births, trend_direction
+from tablewright.session import concurrently
 from tablewright.sources.stored import REMOVED, KeyedTable
 from tablewright.streaming.landing import start_loads
 
@@ -30,23 +29,24 @@ def alerts_table(spark: SparkSession, target: str, direction: str) -> KeyedTable
 def follow_age_trend(lines: DataFrame, target: str, drain: bool = False) -> StreamingQuery:
     """Load arriving customers, add each run to the ``AgeTrend`` at ``target`` and alert on it.
 
-    A batch revises the trend from its own earliest run on. A run that is spread over two batches or
-    comes late therefore still ends as one row, with one alert in one output.
+    If a later batch revises a run, its alert is revised too, so each run has one alert in one
+    output.
     """
     spark = lines.sparkSession
     tables, trend = CrmTables(spark, target), AgeTrend(spark, target)
     outputs = {name: alerts_table(spark, target, name) for name in (INCREASING, DECREASING)}
 
-    def load(rows: DataFrame, number: int) -> None:
-        tables.load_numbered(rows, number)
-        since = rows.agg(F.min("run_at")).first()[0]
-        if since is None:
-            return
-        runs = checkpoint(trend.rows_since(tables.customers.read(), since))
+    def report(rows: DataFrame, number: int) -> None:
+        runs = trend.extend(births(rows), tables.customers.read(before_load=number), number)
         alerts = (
             partial(output.merge, runs.withColumn(REMOVED, trend_direction() != name), number)
             for name, output in outputs.items()
         )
-        concurrently(spark, partial(trend.table.merge, runs, number), *alerts)
+        concurrently(spark, *alerts)
+
+    def load(rows: DataFrame, number: int) -> None:
+        concurrently(
+            spark, lambda: tables.load_numbered(rows, number), lambda: report(rows, number)
+        )
 
     return start_loads(lines, load, target, drain)

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_null_safe
+from tablewright.operators.joins import broadcast_if_small, join_null_safe
 from tablewright.plans.crm.feed import valid_people
 from tablewright.plans.positions.feed import read_country_lookup, usable_positions
 from tablewright.plans.shop.models import fraud_loss_by_country_day
@@ -58,6 +58,14 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, configure)
     assert "skew=true" in plan_of(total, "simple")
 
 
+@pytest.mark.parametrize(("summary_rows", "is_broadcast"), [(10, True), (11, False)])
+def test_only_a_small_summary_is_broadcast(spark, configure, summary_rows, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    summary = broadcast_if_small(spark.range(summary_rows), max_rows=10)
+    plan = plan_of(join_null_safe(spark.range(100), summary, ["id"]))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
 def test_rows_that_are_spread_already_are_not_shuffled(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(rows, "id") is rows

@@ -94,7 +94,7 @@ def test_customer_files_are_loaded_once_and_move_the_trend(spark, tmp_path):
     assert_rows(tables.customers.read().select("id"), [(number,) for number in range(1, 22)])
     assert_rows(tables.rejects.read().select("line_no", "reason"), [(21, "field_count")])
     assert_rows(
-        AgeTrend(spark, target).table.read(),
+        AgeTrend(spark, target).read(),
         [
             (1, datetime(2025, 6, 1, 0, 1), Decimal("44.5"), 45, 0, "User age is increasing!"),
             (2, datetime(2025, 6, 1, 0, 2), Decimal("44.5"), 45, 45, "User age is decreasing!"),
@@ -104,7 +104,7 @@ def test_customer_files_are_loaded_once_and_move_the_trend(spark, tmp_path):
 
 def test_any_report_can_be_written_from_the_command_line(spark, sample_dir, tmp_path):
     output = str(tmp_path / "report")
-    run_command(spark, "report", "world.reports.country_summary", sample_dir, "--output", output)
+    run_command(spark, "report", "country_summary", sample_dir, "--output", output)
     assert_matches_sql(spark.read.parquet(output), world_sql.COUNTRY_SUMMARY, sample_dir)
 
 

@@ -2,13 +2,19 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.functions.times import time_literal
 from tablewright.operators.history import SnapshotHistory, versions_as_of
+from tablewright.plans.crm import duckdb_sql as crm_sql
+from tablewright.plans.crm.feed import read_lines
+from tablewright.plans.crm.trend import AgeTrend, births
 from tablewright.plans.shop.customers import CustomerTable
 from tablewright.plans.shop.incremental import FraudLossMaintenance
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.interruption import interrupted_at
 
 JAN, FEB, MAR = (datetime(2024, month, 1) for month in (1, 2, 3))
@@ -99,3 +105,24 @@ def test_edits_retract_and_move_losses_also_after_a_stop(spark, frame, tmp_path)
     for _ in range(2):
         job.load(orders, edits, 2)
     assert_rows(job.loss.read(), [(day, "A", 1, None), (day, "C", 2, 2 * ten)])
+
+
+def test_a_rebuilt_age_trend_can_be_extended(spark, awkward_dir, tmp_path):
+    people, created = births(read_lines(spark, awkward_dir)), F.col("created_at")
+    cuts = [datetime(2025, 2, 27, 9), datetime(2025, 2, 27, 23), datetime(2025, 3, 2), datetime.max]
+    trend = AgeTrend(spark, str(tmp_path))
+    trend.rebuild(people.where(created < time_literal(cuts[0])))
+    for load, (start, end) in enumerate(pairwise(map(time_literal, cuts))):
+        arrived = people.where((created >= start) & (created < end))
+        trend.extend(arrived, people.where(created < start), load)
+    assert_matches_sql(trend.read(), crm_sql.AGE_TREND, awkward_dir)
+
+
+def test_birthdays_later_the_same_day_count_without_reading_anyone_again(spark, frame, tmp_path):
+    columns = "dob_date timestamp_ntz, created_at timestamp_ntz"
+    trend = AgeTrend(spark, str(tmp_path))
+    trend.rebuild(frame(columns, [(datetime(2004, 1, 1, 12), JAN)]))
+    not_to_be_read = frame(columns, [])
+    trend.extend(frame(columns, [(datetime(1994, 1, 1), JAN.replace(hour=12))]), not_to_be_read, 1)
+    assert trend.extend(frame(columns, []), not_to_be_read, 2).isEmpty()
+    assert_rows(trend.read().select("id", "mean_age"), [(1, 19), (2, 25)])

@@ -2,14 +2,16 @@
 
 import math
 import random
+import re
 
 import pytest
 
 from tablewright.operators.components import connected_groups
 from tablewright.operators.joins import join_null_safe, join_with_suffix
 from tablewright.operators.nearest import NearestPlace
-from tablewright.plans.shop.reports import link_accounts
-from tests.comparison import assert_rows, rows_of
+from tablewright.plans.shop.duckdb_sql import CHECKED_CARDS
+from tablewright.plans.shop.reports import link_accounts, linked_customer_groups
+from tests.comparison import assert_rows, connect, rows_of
 
 PLACES = "place int, latitude double, longitude double"
 POINTS = "point int, latitude double, longitude double"
@@ -79,6 +81,27 @@ def test_accounts_link_through_readable_cards_and_addresses(frame):
     assert_rows(linked, [(5, 2, 3, 2), (2, 2, 3, 2), (9, 2, 3, 2), *alone])
 
 
+def test_linked_groups_equal_a_search_from_every_account(spark, awkward_dir):
+    accounts = f"""SELECT customerid, trim(creditcard, ' '), lower(trim(email, ' ')), is_valid
+        FROM store_customers JOIN ({CHECKED_CARDS}) USING (customerid)"""
+    held, invalid = {}, set()
+    for account, card, email, is_valid in connect(awkward_dir).execute(accounts).fetchall():
+        held[account] = {("email", email)} if email else set()
+        if re.fullmatch("[0-9]+", card or ""):
+            held[account].add(("card", card))
+        if is_valid is False:
+            invalid.add(account)
+
+    def summary(account):
+        group, size = {account}, 0
+        while len(group) > size:
+            size, shared = len(group), set().union(*map(held.get, group))
+            group |= {other for other in held if held[other] & shared}
+        return account, min(group), len(group), len(group & invalid)
+
+    assert_rows(linked_customer_groups(spark, awkward_dir), map(summary, held))
+
+
 def test_null_safe_join_pairs_null_keys(frame):
     left = frame("k int, a int", [(None, 1), (1, 2)])
     right = frame("k int, b int", [(None, 3), (2, 4)])

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.operators import ordered
-from tablewright.operators.ages import running_mean_age
+from tablewright.operators.ages import age_events, running_mean_age
 from tablewright.operators.missing import fill_backward, fill_forward
 from tablewright.operators.ranking import rank_in_group, top_per_group
 from tablewright.operators.sessions import merge_stretches
@@ -154,8 +154,8 @@ def test_a_short_change_of_label_splits_a_stretch_that_spans_days(frame):
     )
 
 
-@pytest.mark.parametrize("since", [None, datetime(2024, 2, 29, 6)])
-def test_running_mean_age_equals_measuring_everyone_each_time(frame, since):
+@pytest.mark.parametrize("cut", [datetime(2030, 1, 1), datetime(2024, 2, 29, 6)])
+def test_running_mean_age_equals_measuring_everyone_each_time(frame, cut):
     chance = random.Random(5)
 
     def near_leap_day(years):
@@ -172,7 +172,9 @@ def test_running_mean_age_equals_measuring_everyone_each_time(frame, since):
         ]
         return (Decimal(sum(ages)) / len(ages)).quantize(Decimal("0.1"), ROUND_HALF_UP)
 
-    runs = {joined for _, joined in people if since is None or joined >= since}
+    runs = {joined for _, joined in people}
     table = frame("born timestamp_ntz, joined timestamp_ntz", people)
-    means = running_mean_age(table, "born", "joined", since)
+    events = age_events(table, "born", "joined", until=cut)
+    events = events.union(age_events(table, "born", "joined", until=max(runs), after=cut))
+    means = running_mean_age(events).select("at", "mean_age")
     assert_rows(means, [(at, mean_age(at)) for at in runs])

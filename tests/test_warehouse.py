@@ -94,6 +94,30 @@ def test_a_rerun_keeps_all_keys_and_adds_no_rows(spark, awkward_dir, tmp_path, l
         assert keys[0] == -1 and keys[1] > 0 and len(set(keys)) == len(keys)
 
 
+def test_orders_share_a_version_until_its_values_change_or_it_is_deleted(frame, tmp_path):
+    def day(number):
+        return datetime(2024, 1, number)
+
+    edits = [
+        (1, day(2), "update", "Unknown"),
+        (2, day(3), "delete", None),
+        (3, day(3), "update", None),
+        (4, day(4), "delete", None),
+        (5, day(5), "insert", None),
+        (6, day(6), "update", "B"),
+    ]
+    log = frame("edit_id bigint, edited_at timestamp_ntz, op string, country string", edits)
+    orders = frame("orderid bigint, entered_at timestamp_ntz", [(n, day(n)) for n in range(1, 8)])
+    star = facts.load_versioned_order_star(
+        orders.selectExpr("*", "1L AS customerid", "date(NULL) AS orderdate", "0 AS netamount"),
+        frame("customerid bigint, country string, creditcard string", [(1, None, "0")]),
+        log.selectExpr("*", "1L AS customerid", "'0' AS creditcard"),
+        str(tmp_path),
+    )
+    keys = [key for _, key in rows_of(star.select("orderid", "customer_key"))]
+    assert [keys.index(key) for key in keys] == [0, 0, 0, 3, 4, 5, 5] and keys[3] == -1
+
+
 def test_a_placeholder_is_completed_under_its_key(spark, frame, tmp_path):
     loader, customers = InferringLoader(spark, str(tmp_path)), "customerid bigint, country string"
     orders = [(n, buyer, datetime(2024, 1, 1), None) for n, buyer in enumerate([None, 1, 2, 3])]
