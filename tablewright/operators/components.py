@@ -8,42 +8,43 @@ passes grows only with the logarithm of a group's size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_null_safe
 from tablewright.session import checkpoint
 
-MAX_LINKS_IN_ONE_TASK = 200_000
+_JOINS_PER_CHECKPOINT = 8
 
 
-def connected_groups(
-    holdings: DataFrame, node: str, value: str, max_links_in_one_task: int = MAX_LINKS_IN_ONE_TASK
-) -> DataFrame:
+def connected_groups(holdings: DataFrame, node: str, value: str) -> DataFrame:
     """Label the integer ``node`` ids that share a ``value``, directly or through other nodes.
 
     Returns ``node`` and ``label``, which is the id of some member of the node's group. Nodes that
-    share nothing are left out. Links are contracted until at most ``max_links_in_one_task`` of them
-    remain, and one task then finishes those.
+    share nothing are left out.
+    """
+    links = _links(holdings.select(F.col(node).alias("a"), value).dropna(), value)
+    return connected_components(links).toDF(node, "label")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label the ends of ``links``, whose columns ``a`` and ``b`` hold two different 64-bit ids.
+
+    Returns ``node`` and ``label``, which is the id of some member of the node's component.
     """
-    links = checkpoint(_links(holdings.select(F.col(node).alias("a"), value).dropna(), value))
+    links = checkpoint(links.select("a", "b"))
     merges: list[DataFrame] = []
-    while links.count() > max_links_in_one_task:
+    while not links.isEmpty():
         merges.append(checkpoint(_merge_targets(links, seed=len(merges))))
         links = checkpoint(_contract(links, merges[-1]))
-    labels = _label_in_one_task(links)
-    for merged in reversed(merges):
-        later = labels.toDF("label", "final_label")
-        labels = checkpoint(
-            merged.join(later, "label", "left").select(
-                "node", F.coalesce("final_label", "label").alias("label")
-            )
+    labels = merges.pop() if merges else links.toDF("node", "label")
+    for joins, merged in enumerate(reversed(merges), start=1):
+        labels = merged.join(labels.toDF("label", "final_label"), "label", "left").select(
+            "node", F.coalesce("final_label", "label").alias("label")
         )
-    return labels.toDF(node, "label")
+        if joins == len(merges) or joins % _JOINS_PER_CHECKPOINT == 0:
+            labels = checkpoint(labels)
+    return labels
 
 
 def _links(holdings: DataFrame, value: str) -> DataFrame:
@@ -70,26 +71,3 @@ def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _label_in_one_task(links: DataFrame) -> DataFrame:
-    # A nested function is sent by value, so the executors don't need this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        parent = list(range(len(nodes)))
-
-        def root(index: int) -> int:
-            while parent[index] != index:
-                parent[index] = parent[parent[index]]
-                index = parent[index]
-            return index
-
-        for a, b in ends.reshape(-1, 2).tolist():
-            parent[root(a)] = root(b)
-        roots = [root(index) for index in range(len(nodes))]
-        yield pa.record_batch({"node": nodes, "label": nodes[roots]})
-
-    return checkpoint(links.coalesce(1).mapInArrow(label, "node bigint, label bigint"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.session import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_HOT_GROUPS = 16_384
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -39,6 +40,30 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def hot_group_test(groups: DataFrame, size: str) -> Column:
+    """A condition for the groups whose ``size`` exceeds one row and an even share of all rows.
+
+    The share is one in ``MAX_HOT_GROUPS``, so fewer groups than that can meet the condition.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    return F.col(size) > max(total // MAX_HOT_GROUPS, 1)
+
+
+def join_to_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Give each row the columns of its group, of which ``groups`` holds one narrow row each.
+
+    ``size`` names the column that counts a group's rows. The few hot groups are broadcast, so their
+    rows stay where they are, and only the rows of small groups are shuffled. Null keys are equal.
+    Both sides are read more than once, so checkpoint them if they are costly.
+    """
+    is_hot = hot_group_test(groups, size)
+    hot = F.broadcast(groups.where(is_hot))
+    other_rows = join_null_safe(rows, hot, keys, "left_anti")
+    return join_null_safe(rows, hot, keys).unionByName(
+        join_null_safe(other_rows, groups.where(~is_hot), keys)
+    )
+
+
 def join_with_suffix(
     left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str, how: str = "left"
 ) -> DataFrame:

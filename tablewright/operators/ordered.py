@@ -22,7 +22,7 @@ from tablewright.operators.joins import join_null_safe
 # The session setting for the most rows that a group may have without being sliced.
 MAX_WHOLE_GROUP = "spark.tablewright.maxWholeGroupRows"
 
-_DEFAULT_MAX_WHOLE_GROUP = 32_768
+_DEFAULT_MAX_WHOLE_GROUP = "32768"
 _MAX_SLICE_ROWS = 4_000_000
 _MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
@@ -123,10 +123,19 @@ class OrderedRows:
     _is_sliced: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> OrderedRows:
+    def of(
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        by: Sequence[str] = (),
+        max_whole_group: int | None = None,
+    ) -> OrderedRows:
+        """Slice the groups of over ``max_whole_group`` rows, by default the session's setting."""
+        settings = rows.sparkSession.conf
+        max_whole = max_whole_group or int(settings.get(MAX_WHOLE_GROUP, _DEFAULT_MAX_WHOLE_GROUP))
         group = F.xxhash64(*by) if by else F.lit(0)
         place = F.struct(group.alias("_group"), *order)
-        cuts = _choose_cuts(rows, place, grouped=bool(by))
+        cuts = _choose_cuts(rows, place, max_whole, grouped=bool(by))
         if not cuts:
             return cls(rows, by, order, None)
         is_sliced = group.isin(list(cuts))
@@ -213,10 +222,11 @@ def _frame(rows: WindowSpec, order: Sequence[str], end: int, reverse: bool = Fal
     return ordered.rowsBetween(Window.unboundedPreceding, end)
 
 
-def _choose_cuts(rows: DataFrame, place: Column, grouped: bool) -> dict[int, list[str]]:
+def _choose_cuts(
+    rows: DataFrame, place: Column, max_whole: int, grouped: bool
+) -> dict[int, list[str]]:
     """For each group that is too large for one task, the ascending places to cut it at, as JSON."""
     settings = rows.sparkSession.conf
-    max_whole = int(settings.get(MAX_WHOLE_GROUP, str(_DEFAULT_MAX_WHOLE_GROUP)))
     least_rows = max(max_whole // 32, 1)
     if not grouped:
         # Without groups, slices are the only source of parallelism.
@@ -231,8 +241,10 @@ def _choose_cuts(rows: DataFrame, place: Column, grouped: bool) -> dict[int, lis
     sample = (
         rows.select(place.alias("place"))
         .sample(fraction, seed=0)
-        .orderBy("place")
+        # A limit by hash thins the sample evenly, where a limit by place would cut off its end.
+        .orderBy(F.xxhash64("place"))
         .limit(_MAX_SLICES * stride)
+        .orderBy("place")
         .select("place._group", F.to_json("place"))
         .collect()
     )

@@ -50,15 +50,14 @@ def test_points_without_a_place_in_range_stay(frame, places):
     assert_rows(lookup.attach_to(frame(POINTS, points)), [(*p, None, None) for p in points])
 
 
-@pytest.mark.parametrize("max_links", [0, 40, 10_000], ids=["contracted", "mixed", "one task"])
-def test_chains_and_stars_each_form_one_group(frame, max_links):
+def test_chains_and_stars_each_form_one_group(frame):
     nodes = random.Random(4).sample(range(-(2**61), 2**61), 200)
     chain, star, pair, alone = nodes[:120], nodes[120:197], nodes[197:199], nodes[199]
     holdings = [(node, f"link {i + side}") for i, node in enumerate(chain) for side in (0, 1)]
     holdings += [*((node, "hub") for node in star), *((node, "pair") for node in pair * 2)]
     holdings += [(alone, "own"), (alone, None), (chain[0], None)]
     groups = {}
-    labels = connected_groups(frame("n bigint, v string", holdings), "n", "v", max_links)
+    labels = connected_groups(frame("n bigint, v string", holdings), "n", "v")
     for node, label in rows_of(labels):
         groups.setdefault(label, []).append(node)
     assert sorted(groups.values()) == sorted(map(sorted, (chain, star, pair)))
