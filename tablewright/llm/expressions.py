@@ -26,6 +26,15 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(r"\S+"), 0)
 
 
+def lower_runs(text: Column | str, characters: str, max_length: int) -> Column:
+    """The text's runs of a class of characters, in lower case and joined by single spaces.
+
+    A longer run continues as another one, so nothing of it is lost.
+    """
+    run = F.lit(f"[{characters}]{{1,{max_length}}}")
+    return F.concat_ws(" ", F.regexp_extract_all(F.lower(or_empty(text)), run, 0))
+
+
 def symbol_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(SYMBOL))
 

@@ -6,18 +6,24 @@ some of them, and ``pages`` (page_id, url).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.documents import read_table
 from tablewright.llm.exact_dedup import find_exact_duplicates
+from tablewright.llm.language_id import fit_language_model
 from tablewright.llm.mixing import plan_mix, repeating_weights
+from tablewright.llm.pieces import Vocabulary
+from tablewright.llm.quality_classifier import score_quality
 from tablewright.llm.quality_rules import apply_quality_rules
 from tablewright.llm.sharding import ShardTree, assign_shards
 from tablewright.llm.simhash import find_near_duplicates
+from tablewright.llm.tokenization import encode_texts
+from tablewright.llm.toxicity import REJECT_FROM, fit_toxicity_model, score_toxicity
 from tablewright.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 
 SOURCE_WEIGHTS = (5, 2, 1)
+GOOD_QUALITY_FROM = 0.3
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -38,6 +44,23 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document as sampled SentencePiece ids, and whether they decode to its text."""
+    docs = read_table(spark, sf_dir, "documents")
+    encoded = encode_texts(docs, Vocabulary.load(), verify=True)
+    return encoded.withColumn("n_pieces", F.array_size("piece_ids"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of them is held out from learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = _in_fold(1, of=3)
+    model = fit_language_model(docs.where(~held_out), Vocabulary.load())
+    return model.identify(docs).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by a rule or by its likeness to ruled URLs."""
     return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES).select(
@@ -45,6 +68,13 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be labelled as good. A fifth is held out from learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    scores = score_quality(docs, training_labels(spark, sf_dir, "quality"))
+    return _with_prediction(scores, GOOD_QUALITY_FROM)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, and whether the rules keep it. Its source stands for its host."""
     return apply_quality_rules(read_table(spark, sf_dir, "documents"), host="source").select(
@@ -71,6 +101,13 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be labelled as toxic. A fifth is held out from learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_toxicity_model(docs, training_labels(spark, sf_dir, "toxic"))
+    return _with_prediction(score_toxicity(docs, model), REJECT_FROM)
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one of them that stays."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -92,3 +129,19 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
         "region",
         "rack",
     )
+
+
+def training_labels(spark: SparkSession, sf_dir: str, column: str) -> DataFrame:
+    """``doc_id``, and one column of the labels as ``label``, without the held-out documents."""
+    labels = read_table(spark, sf_dir, "labels").where(~_in_fold(0, of=5))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A split by the checksum of the id's digits. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+def _with_prediction(scores: DataFrame, positive_from: float) -> DataFrame:
+    predicted = (F.col("score") >= positive_from).cast("int").alias("predicted")
+    return scores.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", predicted)
