@@ -121,6 +121,7 @@ def link_fingerprints(
         keys = ["segment", f"{side}_value", f"{side}_block"]
         each_block = F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1))
         tiles = tiles.withColumn(keys[-1], each_block).join(blocks.toDF(*keys, side), keys)
+    tiles = tiles.where("left_value <> right_value OR left_block <= right_block")
 
     def is_near(a: Column, b: Column) -> Column:
         return F.bit_count(a.bitwiseXOR(b)).between(1, max_distance)
