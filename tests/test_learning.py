@@ -64,10 +64,13 @@ def test_classifier_copes_with_one_label_and_empty_features(frame):
 
 
 def test_memory_model_beats_the_median_and_ignores_held_out_values(spark, sample_dir, tmp_path):
-    result = by_row(learning.ram_imputation_model(spark, sample_dir))
+    result = by_row(learning.ram_imputation_model(spark, sample_dir, str(tmp_path)))
     train, test = (result[result.row_role == role] for role in ("train", "test"))
     by_median = (test.ram - train.ram.median()).abs().median()
-    assert (test.ram - test.predicted_ram).abs().median() <= 0.8 * by_median
+    by_model = (test.ram - test.predicted_ram).abs().median()
+    assert by_model <= 0.8 * by_median
+    reported = json.loads((tmp_path / "median_error.json").read_text())
+    assert reported == {"model": by_model, "median_fill": by_median}
     assert np.isfinite(result.predicted_ram).all() and result.ram.isna().any()
     assert result.filled_ram.equals(result.ram.fillna(result.predicted_ram))
 
@@ -77,7 +80,7 @@ def test_memory_model_beats_the_median_and_ignores_held_out_values(spark, sample
 
 
 @pytest.mark.parametrize("tables", ["larger_sample_dir", "awkward_dir"])
-def test_segments_are_as_tight_as_converged_k_means(spark, request, tables):
+def test_segments_are_as_tight_as_converged_k_means(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     scores = z_scores(data_dir)
     points = scores.to_numpy()
@@ -93,7 +96,7 @@ def test_segments_are_as_tight_as_converged_k_means(spark, request, tables):
             labels, before = distances(labels).argmin(axis=1), labels
         return (distances(labels).min(axis=1) ** 2).sum()
 
-    result = by_row(learning.phone_segments(spark, data_dir))
+    result = by_row(learning.phone_segments(spark, data_dir, target=str(tmp_path)))
     labels = result.segment.to_numpy() - 1
     assert list(result.index) == list(scores.index)
     assert list(result.segment.drop_duplicates()) == [1, 2, 3, 4]
@@ -101,6 +104,11 @@ def test_segments_are_as_tight_as_converged_k_means(spark, request, tables):
     assert (distances(labels).argmin(axis=1) == labels).mean() >= 0.97
     assert (result.distance**2).sum() <= 1.15 * min(map(converged_cost, range(10)))
 
+    phones = by_row(learning.typical_phones(spark, data_dir)).groupby(result.segment)
+    reported = pd.read_json(tmp_path / "segments.json").set_index("segment")
+    assert list(reported.pop("size")) == list(phones.size())
+    assert np.allclose(reported, phones.mean()[reported.columns], atol=0.006)
+
 
 def test_every_segment_is_used_however_few_rows_differ(frame):
     values = [0.0] * 9000 + [0.001, 5.0, 900.0]
