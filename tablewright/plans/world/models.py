@@ -34,15 +34,18 @@ CITY_POPULATION_SHARE = Model(
                 shiftright(city.population, 16) AS band, country.population AS country_population
             FROM {{world_cities}} AS city
             JOIN {{world_countries}} AS country ON countrycode = code
-        ), within_band AS (
-            SELECT country_name, band, population, sum(count(*)) OVER (
-                PARTITION BY country_name, band ORDER BY population DESC) - count(*) AS larger
+        ), counted AS (
+            SELECT country_name, band, population, count(*) AS cities
             FROM placed
             GROUP BY country_name, band, population
+        ), within_band AS (
+            SELECT country_name, band, population, sum(cities) OVER (
+                PARTITION BY country_name, band ORDER BY population DESC) - cities AS larger
+            FROM counted
         ), above_band AS (
-            SELECT country_name, band, sum(count(*)) OVER (
-                PARTITION BY country_name ORDER BY band DESC NULLS FIRST) - count(*) AS larger
-            FROM placed
+            SELECT country_name, band, sum(sum(cities)) OVER (
+                PARTITION BY country_name ORDER BY band DESC NULLS FIRST) - sum(cities) AS larger
+            FROM counted
             GROUP BY country_name, band
         ), ranks AS (
             SELECT w.country_name, w.population, a.larger + w.larger + 1 AS city_rank_in_country
