@@ -29,11 +29,16 @@ def json_object(text: Column, fields: str) -> Column:
     A field of another type than declared is null.
     """
     # from_json ignores what follows the first value. As an array's first item, the text has to
-    # end where the object ends for the closing item to be reached.
-    items = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", _STRICT_JSON
-    )
-    return F.get(F.filter(F.array(items), lambda parsed: F.size(parsed) == 2), 0)[0]
+    # end where the object ends for the closing item to be reached. That item holds the text's hash,
+    # so the text can't supply one of its own.
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    items = F.from_json(wrapped, f"array<struct<{fields}, _seal bigint>>", _STRICT_JSON)
+
+    def is_sealed(parsed: Column) -> Column:
+        return (F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == seal)
+
+    return F.get(F.filter(F.array(items), is_sealed), 0)[0]
 
 
 def csv_fields(line: Column) -> Column:

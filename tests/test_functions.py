@@ -163,6 +163,7 @@ def test_json_object_accepts_what_a_strict_parser_accepts(evaluate):
     damaged = [whole[:cut] for cut in cuts] + [whole[:cut] + whole[cut + 1 :] for cut in cuts]
     damaged += [whole[:cut] + noise + whole[cut:] for cut in cuts for noise in ',"]}{ x']
     damaged += [whole + whole, f"{whole},{whole}", f"[{whole}]", whole.replace('"', "'"), "null"]
+    damaged += [whole + tail for tail in (',{"a":1}] junk', ",null]", ',{"_seal":0}]', ',{"a":[1')]
     found = evaluate("t string", damaged, records.json_object(F.col("t"), "n bigint")["n"])
     assert dict(zip(damaged, found)) == {candidate: strict(candidate) for candidate in damaged}
 
