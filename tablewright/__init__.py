@@ -5,4 +5,4 @@ knows a particular data set. ``sources`` reads and writes. ``plans`` composes th
 and reports, and ``streaming`` into jobs that follow a landing folder.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -13,11 +13,13 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from tablewright import plans
+from tablewright.plans.crm.database import CrmDatabase
 from tablewright.plans.crm.feed import read_customer_files
 from tablewright.plans.crm.load import CrmTables
 from tablewright.plans.crm.trend import AgeTrend
 from tablewright.plans.phones.merge import prepare_phones
-from tablewright.plans.positions.feed import read_country_lookup, read_polls
+from tablewright.plans.phones.staging import stage_phone_files
+from tablewright.plans.positions.feed import read_country_file, read_country_lookup, read_polls
 from tablewright.plans.positions.log import PositionLog
 from tablewright.plans.refresh import MODELS, refresh_models
 from tablewright.plans.shop.customers import load_customers_into_database, read_customers
@@ -26,9 +28,11 @@ from tablewright.plans.warehouse import facts
 from tablewright.plans.world.history import snapshot_city_shares
 from tablewright.session import build_session
 from tablewright.sources.catalog import TABLE, VIEW
-from tablewright.sources.tables import read_sources
+from tablewright.sources.database import Database
+from tablewright.sources.stored import ROWS_PER_FILE
+from tablewright.sources.tables import SOURCES, Sources, read_sources
 from tablewright.streaming import crm, positions, shop
-from tablewright.streaming.landing import landed_customer_files, landed_rows
+from tablewright.streaming.landing import landed_customer_files, landed_payload_files, landed_rows
 
 # For each fact table: its load, and the sources that the load takes.
 FACT_LOADS = {
@@ -54,6 +58,7 @@ STREAMS = {
     "customer-history": ("source_edits", shop.follow_customer_history, read_customers),
 }
 CUSTOMER_FILES = "customer-files"
+CATALOG_PREFIX = "catalog:"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -72,7 +77,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for argument in arguments:
-            added.add_argument(argument)
+            added.add_argument(argument, type=_sources if argument == "data_dir" else str)
+        if "jdbc_url" in arguments:
+            added.add_argument("--text-type", default="TEXT", help="the database's type for text")
         return added
 
     report = command("report", _report)
@@ -81,7 +88,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in reports().items()
     )
     report.add_argument("name", choices=reports(), metavar="NAME")
-    report.add_argument("data_dir")
+    report.add_argument("data_dir", type=_sources)
     report.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
 
     refresh = command("refresh-models", _refresh_models, "data_dir", "database", "location")
@@ -97,22 +104,27 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         )
 
     command("prepare-phones", _prepare_phones, "input_dir", "output_dir")
+    command("stage-phones", _stage_phones, "specs", "listings", "target")
     warehouse = command("load-warehouse", _load_warehouse, "data_dir", "target")
     warehouse.add_argument("--facts", nargs="+", choices=FACT_LOADS, default=list(FACT_LOADS))
-    database = command("load-database", _load_database, "data_dir", "jdbc_url")
-    database.add_argument("--text-type", default="TEXT", help="the database's type for long text")
+    command("load-database", _load_database, "data_dir", "jdbc_url")
     command("load-positions", _load_positions, "data_dir", "target")
+    compact = command("compact-positions", _compact_positions, "target")
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     command("load-customer-files", _load_customer_files, "folder", "target")
+    command("load-crm-database", _load_crm_database, "folder", "jdbc_url", "target")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("landing")
     stream.add_argument("target")
-    stream.add_argument("--data-dir", help="where the job's lookup table is, if it needs one")
+    stream.add_argument("--data-dir", type=_sources, help="where the job's lookup table is, if any")
     formats = ["json", "csv", "parquet", CUSTOMER_FILES]
     stream.add_argument("--format", default="json", choices=formats)
-    stream.add_argument("--max-files", type=int, help="the most files in one micro-batch")
-    stream.add_argument("--drain", action="store_true", help="stop when all files are consumed")
+    places = ["landing", "countries", "jdbc_url", "target"]
+    for job in (stream, command("stream-payloads", _stream_payloads, *places)):
+        job.add_argument("--max-files", type=int, help="the most files in one micro-batch")
+        job.add_argument("--drain", action="store_true", help="stop when all files are consumed")
 
     options = parser.parse_args(argv)
     if options.command == "stream":
@@ -138,6 +150,17 @@ def reports() -> dict[str, Callable]:
     return found
 
 
+def _sources(argument: str) -> Sources:
+    """A folder, or with ``catalog:shop`` the tables of the catalog's database ``shop``."""
+    if not argument.startswith(CATALOG_PREFIX):
+        return argument
+    return {name: f"{argument.removeprefix(CATALOG_PREFIX)}.{name}" for name in SOURCES}
+
+
+def _database(options: argparse.Namespace) -> Database:
+    return Database(options.jdbc_url, options.text_type)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or save one of the reports that 'report --help' lists."""
     result = reports()[options.name](spark, options.data_dir)
@@ -170,6 +193,11 @@ def _prepare_phones(spark: SparkSession, options: argparse.Namespace) -> None:
     prepare_phones(spark, options.input_dir, options.output_dir)
 
 
+def _stage_phones(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load phone CSV files with columns in any order into the typed staging table."""
+    stage_phone_files(spark, options.specs, options.listings, options.target)
+
+
 def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the warehouse's fact tables, each after its dimensions."""
     for name in options.facts:
@@ -180,7 +208,7 @@ def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the customers that a relational database lacks."""
     customers = read_customers(spark, options.data_dir)
-    load_customers_into_database(customers, options.jdbc_url, text_type=options.text_type)
+    load_customers_into_database(customers, _database(options))
 
 
 def _load_positions(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -189,6 +217,11 @@ def _load_positions(spark: SparkSession, options: argparse.Namespace) -> None:
     PositionLog(spark, options.target).load(polls, read_country_lookup(spark, options.data_dir))
 
 
+def _compact_positions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the location log's changed days into few files. Don't run it beside a load."""
+    PositionLog(spark, options.target).entries.compact(options.rows_per_file)
+
+
 def _load_customer_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder's new customer CSV files and rebuild the age trend."""
     tables = CrmTables(spark, options.target)
@@ -196,6 +229,21 @@ def _load_customer_files(spark: SparkSession, options: argparse.Namespace) -> No
     AgeTrend(spark, options.target).rebuild(tables.customers.read())
 
 
+def _load_crm_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a folder's customer CSV files into a relational database, and extend its age trend."""
+    job = CrmDatabase(spark, _database(options), options.target)
+    job.load(read_customer_files(spark, options.folder))
+
+
+def _stream_payloads(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow bare position payloads into a database's log, by a CSV file of countries."""
+    payloads = landed_payload_files(spark, options.landing, options.max_files)
+    countries = read_country_file(spark, options.countries)
+    positions.log_payloads_to_database(
+        payloads, countries, _database(options), options.target, options.drain
+    ).awaitTermination()
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a landing folder every minute, or until it is drained."""
     source, job, read_lookup = STREAMS[options.job]

@@ -25,6 +25,12 @@ def naive_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def during(time: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether a time is from ``start`` to before ``end``. A null time is later than all others."""
+    has_begun = F.isnull(time) | (F.col(time) >= time_literal(start)) if start else F.lit(True)
+    return has_begun & (F.col(time) < time_literal(end)) if end else has_begun
+
+
 def load_time(clock: datetime | None = None) -> Column:
     """The time to stamp on loaded rows: ``clock``, or else now. A retried task gets the same."""
     return time_literal(clock or datetime.now(UTC))

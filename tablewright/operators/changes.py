@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ def edits_of(log: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return log.where(F.col(key).isNotNull()).select(key, *values, "edited_at", "edit_id", "op")
 
 
+def id_ranges(rows: DataFrame, id_column: str, count: int) -> list[DataFrame]:
+    """A log cut into ``count`` loads, by equally wide ranges of its sequence numbers."""
+    first, last = (end or 0 for end in rows.agg(F.min(id_column), F.max(id_column)).first())
+    starts = [first + (last - first + 1) * part // count for part in range(count + 1)]
+    return [rows.where(F.col(id_column).between(low, high - 1)) for low, high in pairwise(starts)]
+
+
 def as_inserts(rows: DataFrame, at: datetime | None = BEGINNING) -> DataFrame:
     """A table's starting rows as edits at ``at``; with ``None``, before any time whatever."""
     moment = time_literal(at) if at else F.lit(None).cast("timestamp_ntz")

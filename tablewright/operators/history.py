@@ -58,6 +58,11 @@ class SnapshotHistory:
         """The null and repeated keys of each snapshot, which counted as absent from it."""
         return self._set_aside.read()
 
+    def unrecorded(self, times: Sequence[datetime]) -> list[datetime]:
+        """Those of ``times`` that have no snapshot yet, in ascending order."""
+        missing = (at for at in times if not self._versions.has_load(_load_number(at)))
+        return sorted(missing, key=naive_utc)
+
     def record(self, rows: DataFrame, at: datetime) -> None:
         """Merge the table's ``rows`` as of ``at``. Recording a time again changes nothing."""
         self.record_each(lambda _: rows, [at])
@@ -66,8 +71,7 @@ class SnapshotHistory:
         self, rows_at: Callable[[datetime], DataFrame], times: Sequence[datetime]
     ) -> None:
         """:meth:`record` several times in order, computing their rows side by side."""
-        missing = [at for at in times if not self._versions.has_load(_load_number(at))]
-        missing.sort(key=naive_utc)
+        missing = self.unrecorded(times)
 
         def by_key(at: datetime) -> DataFrame:
             keys = rows_at(at).groupBy(F.col(self._key).alias("key"))

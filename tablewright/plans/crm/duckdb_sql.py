@@ -79,3 +79,11 @@ REPEATED_PEOPLE = f"""
         dob_date, count(*) AS line_count, count(DISTINCT file_id) AS file_count,
         min(run_at) AS first_run_at, max(run_at) AS last_run_at
     FROM ({PEOPLE}) GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+
+RUNS_WITH_CUSTOMERS = f"""
+    SELECT t.* EXCLUDE (mean_age), c.* EXCLUDE (created_at)
+    FROM ({AGE_TREND}) t JOIN (
+        SELECT created_at, count(*) AS new_customers, min(id) AS first_customer_id,
+            max(id) AS last_customer_id, sum(length(name_first || name_last))::BIGINT AS name_length
+        FROM ({LOADED_CUSTOMERS}) GROUP BY created_at
+    ) c USING (created_at)"""

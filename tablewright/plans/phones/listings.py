@@ -15,7 +15,7 @@ from tablewright.functions.text import (
     to_decimal,
     variant_label,
 )
-from tablewright.sources.files import read_csv_records
+from tablewright.sources.csv_records import read_csv_records
 from tablewright.sources.tables import read_source, source_schema
 
 # Texts no longer than these are placeholders, such as "-" or "5 lines".

@@ -11,7 +11,7 @@ from tablewright.operators.joins import join_null_safe
 from tablewright.operators.quantiles import MEDIAN, quantiles
 from tablewright.plans.phones.listings import normalize_listing_files, read_listings
 from tablewright.plans.phones.specs import clean_specs_files, read_specs
-from tablewright.session import checkpoint
+from tablewright.session import checkpoint, concurrently
 from tablewright.sources.files import read_csv, write_csv
 from tablewright.sources.tables import read_source
 
@@ -40,11 +40,13 @@ def prepare_phones(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     a file or a folder. Replaces the CSV folders ``cleaned_specs`` and ``analysis_table`` in
     ``output_dir``, and returns the analysis table.
     """
-    merged = merge_by_position(
-        clean_specs_files(spark, f"{input_dir}/phone_specs.csv", output_dir),
-        normalize_listing_files(spark, f"{input_dir}/phone_listings.csv"),
-        read_csv(spark, f"{input_dir}/price_ranges.csv", PRICE_COLUMNS),
+    specs, listings = concurrently(
+        spark,
+        lambda: clean_specs_files(spark, f"{input_dir}/phone_specs.csv", output_dir),
+        lambda: normalize_listing_files(spark, f"{input_dir}/phone_listings.csv"),
     )
+    prices = read_csv(spark, f"{input_dir}/price_ranges.csv", PRICE_COLUMNS)
+    merged = merge_by_position(specs, listings, prices)
     table = checkpoint(merged.select(*dict.fromkeys(["row_no", "config_no", *merged.columns])))
     write_csv(table, f"{output_dir}/{ANALYSIS_TABLE_FOLDER}")
     return table

@@ -14,7 +14,7 @@ from tablewright.operators.ranking import first_rows, sample_exactly
 from tablewright.plans.phones.listings import read_listings
 from tablewright.plans.phones.specs import MEASURES, read_specs
 from tablewright.session import spread
-from tablewright.sources.files import read_csv_text
+from tablewright.sources.csv_records import read_csv_text
 from tablewright.sources.tables import read_source
 
 PHONE_TABLES = ("phone_specs", "phone_listings")

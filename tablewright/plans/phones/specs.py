@@ -11,7 +11,8 @@ from tablewright.operators.duplicates import drop_repeats
 from tablewright.operators.missing import fill_backward, fill_median, nan_to_null
 from tablewright.operators.outliers import remove_outliers
 from tablewright.session import checkpoint
-from tablewright.sources.files import read_csv_records, write_csv
+from tablewright.sources.csv_records import read_csv_records
+from tablewright.sources.files import write_csv
 from tablewright.sources.tables import read_source, source_schema
 
 MEASURES = (
@@ -58,7 +59,7 @@ def cleaning_stages(specs: DataFrame) -> dict[str, DataFrame]:
     read = nan_to_null(specs)
     distinct = checkpoint(drop_repeats(read, "row_no"))
     with_camera = distinct.fillna({"fc": 0.0})
-    with_memory = checkpoint(fill_backward(with_camera, ["ram"], ["row_no"]))
+    with_memory = _with_next_memory(with_camera)
     with_weight = fill_median(with_memory, ["mobile_wt"])
     complete = with_weight.dropna()
     return {
@@ -109,3 +110,12 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(dropped, F.lit(0)).alias("dropped_rows"),
         "missing_values",
     )
+
+
+def _with_next_memory(specs: DataFrame) -> DataFrame:
+    """Back-fill the memory. Only the few records that lack it are sorted with all their columns."""
+    lacks = F.isnull("ram")
+    narrow = specs.select("row_no", "ram", F.when(lacks, F.struct("*")).alias("record"))
+    filled = fill_backward(narrow, ["ram"], ["row_no"]).where("record IS NOT NULL")
+    records = filled.select(F.inline(F.array(F.col("record").withField("ram", F.col("ram")))))
+    return specs.where(~lacks).unionByName(checkpoint(records))

@@ -112,3 +112,8 @@ LANDING_DELAYS = f"""
 
 DISTANCES_FROM_STATION = f"""
     SELECT poll_id, {_km("0", "0", "latitude", "longitude")} AS distance_km FROM ({_POSITIONS})"""
+
+# The archive without the files that hold its rows.
+ARCHIVED_POSITIONS = f"""
+    SELECT poll_id, satellite_id, latitude, longitude, t AS event_timestamp, t::DATE AS event_date
+    FROM ({_POSITIONS})"""

@@ -9,7 +9,8 @@ from tablewright.functions.records import evaluated_once, json_object
 from tablewright.functions.text import matches, strip
 from tablewright.operators.nearest import NearestPlace
 from tablewright.session import spread
-from tablewright.sources.tables import read_source
+from tablewright.sources.csv_records import read_csv_records
+from tablewright.sources.tables import read_source, source_schema
 
 # Coordinates come as numbers or as text, and reading either as text loses no digits.
 PAYLOAD_FIELDS = "timestamp bigint, iss_position struct<latitude string, longitude string>"
@@ -22,6 +23,23 @@ MAX_GAP_SECONDS = 300
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,3})?"
 
 
+def file_payloads(files: DataFrame) -> DataFrame:
+    """Turn whole files of bare answers, as the ``binaryFile`` source reads them, into payloads.
+
+    A file holds one JSON object, on any number of lines, or else one payload per line. Its folder's
+    name ends in the ``satellite_id``. One task holds each file, which suits a feed of small ones.
+    """
+    text = F.regexp_replace(F.col("content").cast("string"), r"\n\z", "")
+    is_one_object = json_object(text, PAYLOAD_FIELDS).isNotNull()
+    payloads = F.when(is_one_object, F.array(text)).otherwise(F.split(text, "\n"))
+    satellite = F.regexp_extract("path", "[/=](-?[0-9]+)/[^/]*$", 1).try_cast("bigint")
+    return files.select(
+        F.col("path").alias("file"),
+        satellite.alias("satellite_id"),
+        F.posexplode(payloads).alias("payload_no", "payload"),
+    )
+
+
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Add what each poll's ``payload`` says, all null if the payload is unusable.
 
@@ -42,8 +60,8 @@ def parse_polls(polls: DataFrame) -> DataFrame:
             second.alias("event_second"),
             latitude.cast("double").alias("latitude"),
             longitude.cast("double").alias("longitude"),
-            latitude.cast(COORDINATE).alias("iss_latitude"),
-            longitude.cast(COORDINATE).alias("iss_longitude"),
+            _to_coordinate(latitude).alias("iss_latitude"),
+            _to_coordinate(longitude).alias("iss_longitude"),
         )
     )
 
@@ -74,5 +92,16 @@ def read_country_lookup(spark: SparkSession, data_dir: str) -> NearestPlace:
     return country_lookup(read_source(spark, data_dir, "country_points"))
 
 
+def read_country_file(spark: SparkSession, path: str) -> NearestPlace:
+    """The lookup from a CSV file, read by position. Of equally near countries the first wins."""
+    schema = source_schema("country_points")
+    return country_lookup(read_csv_records(spark, path, schema, multiline=True, by_position=True))
+
+
+def _to_coordinate(text: Column) -> Column:
+    """The digits as written. Spark refuses a large exponent even for zero, as in ``0e99``."""
+    return F.coalesce(text.try_cast(COORDINATE), text.cast("double").cast(COORDINATE))
+
+
 def _is_within(text: Column, limit: int) -> Column:
     return matches(text, _NUMBER) & (F.abs(text.try_cast("double")) <= limit)

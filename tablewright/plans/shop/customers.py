@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.changes import DELETE, as_inserts, edits_of, precedence, winning_edits
+from tablewright.operators.changes import (
+    DELETE,
+    as_inserts,
+    edits_of,
+    id_ranges,
+    precedence,
+    winning_edits,
+)
 from tablewright.session import scratch_folder
-from tablewright.sources.database import DatabaseTable
-from tablewright.sources.stored import KeyedTable
+from tablewright.sources.database import Database
+from tablewright.sources.stored import KEY_BUCKETS, KeyedTable, key_bucket
 from tablewright.sources.tables import read_source, read_sources
 
 EDITED_VALUES = ("country", "creditcard")
@@ -30,10 +33,11 @@ class CustomerTable:
     an older edit in a later load changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = KEY_BUCKETS):
         schema = """customerid bigint NOT NULL, firstname string, lastname string, country string,
             creditcard string, edited_at timestamp_ntz, edit_id bigint, op string NOT NULL"""
-        self._table = KeyedTable(spark, path, schema, ["customerid"])
+        bucket = key_bucket("customerid", buckets)
+        self._table = KeyedTable(spark, path, schema, ["customerid"], bucket)
 
     def start(self, customers: DataFrame) -> None:
         """Fill a new table with the customers as they stand before any edit. This is load 0."""
@@ -46,7 +50,7 @@ class CustomerTable:
         Each comes with the ``old_country``, ``old_creditcard`` and ``old_op`` that it replaces.
         """
         edits = edits_of(log, "customerid", EDITED_VALUES)
-        stored = self._table.read(before_load=load, only=edits.select("customerid").distinct())
+        stored = self._table.look_up(edits.select("customerid").distinct(), before_load=load)
         old = stored.select(
             "customerid",
             "firstname",
@@ -64,10 +68,13 @@ class CustomerTable:
     def merge(self, log: DataFrame, load: int) -> None:
         self.store(self.changes(log, load), load)
 
-    def read(self, before_load: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The customers who exist, with the time of their last edit as ``updated_at``."""
-        living = self._table.read(before_load).where(F.col("op") != DELETE)
-        return living.select("customerid", *TEXT_COLUMNS, F.col("edited_at").alias("updated_at"))
+        return _living(self._table.read())
+
+    def look_up(self, ids: DataFrame, before_load: int) -> DataFrame:
+        """:meth:`read` for some values of ``customerid``, as they stood before a load."""
+        return _living(self._table.look_up(ids, before_load))
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
@@ -75,39 +82,32 @@ def customer_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> DataF
     customers, log = read_sources(spark, data_dir, "store_customers", "source_edits")
     table = CustomerTable(spark, scratch_folder(spark, "customers"))
     table.start(customers)
-    first, last = log.agg(F.min("edit_id"), F.max("edit_id")).first()
-    if first is not None:
-        starts = [first + (last - first + 1) * part // loads for part in range(loads + 1)]
-        for load, (start, end) in enumerate(pairwise(starts), start=1):
-            table.merge(log.where(F.col("edit_id").between(start, end - 1)), load)
+    for load, edits in enumerate(id_ranges(log, "edit_id", loads), start=1):
+        table.merge(edits, load)
     return table.read()
 
 
 def load_customers_into_database(
-    customers: DataFrame,
-    url: str,
-    table: str = "store_customers",
-    text_type: str = "TEXT",
-    properties: Mapping[str, str] | None = None,
+    customers: DataFrame, database: Database, table: str = "store_customers"
 ) -> DataFrame:
-    """Append the customers that a database table lacks, and return the table as read back.
-
-    ``text_type`` is the database's name for text of any length.
-    """
-    columns = {"customerid": "BIGINT NOT NULL", **dict.fromkeys(TEXT_COLUMNS, text_type)}
-    target = DatabaseTable(url, table, columns, key="customerid", properties=properties or {})
+    """Append the customers that a database table lacks, and return the table as read back."""
+    texts = ", ".join(f"{name} string" for name in TEXT_COLUMNS)
+    target = database.table(table, f"customerid bigint NOT NULL, {texts}", key="customerid")
     target.append_new(customers)
     return target.read(customers.sparkSession)
 
 
-def database_customer_load(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Load the customers into the database at the JDBC ``url`` and read them back.
+def database_customer_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load the customers into a relational database and read them back.
 
-    Without one, a new in-memory Derby database is used. Only its own process sees it, so that
-    serves for a trial on a single machine and not on a cluster.
+    Without a ``database``, a new embedded one is used, which serves only on a single machine.
     """
     customers = read_customers(spark, data_dir)
-    if url:
-        return load_customers_into_database(customers, url)
-    embedded = f"jdbc:derby:memory:shop_{uuid.uuid4().hex};create=true"
-    return load_customers_into_database(customers, embedded, text_type="CLOB")
+    return load_customers_into_database(customers, database or Database.embedded())
+
+
+def _living(rows: DataFrame) -> DataFrame:
+    updated_at = F.col("edited_at").alias("updated_at")
+    return rows.where(F.col("op") != DELETE).select("customerid", *TEXT_COLUMNS, updated_at)

@@ -231,9 +231,9 @@ LOWEST_ORDERS = """
 LATEST_ORDER = f"{ORDERS} ORDER BY entered_at DESC, orderid DESC LIMIT 1"
 
 PREVIOUS_ORDER_AMOUNTS = """
-    SELECT orderid, customerid, entered_at, netamount, coalesce(lag(netamount IGNORE NULLS) OVER (
-        PARTITION BY customerid ORDER BY entered_at, orderid), 0) AS previous_amount
-    FROM store_orders"""
+    SELECT orderid, customerid, entered_at, netamount,
+        coalesce(IF(customerid IS NULL, NULL, lag(netamount) OVER w), 0) AS previous_amount
+    FROM store_orders WINDOW w AS (PARTITION BY customerid ORDER BY entered_at, orderid)"""
 
 DAILY_SALES_DIRECTION = """
     SELECT *, IF(sales > previous_sales, 'increasing', 'decreasing') AS direction FROM (

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.times import time_literal
-from tablewright.operators.changes import apply_edits
+from tablewright.operators.changes import apply_edits, precedence
 from tablewright.operators.history import SnapshotHistory, versions_as_of
+from tablewright.plans.shop.corrections import card_states
 from tablewright.plans.shop.customers import EDITED_VALUES
 from tablewright.plans.shop.models import FRAUD_LOSS
-from tablewright.session import scratch_folder
+from tablewright.session import checkpoint, scratch_folder
 from tablewright.sources.tables import read_sources
 
 QUARTER_ENDS = (
@@ -39,7 +40,6 @@ def snapshot_fraud_loss(
     orders, customers, log = read_sources(
         spark, data_dir, "store_orders", "store_customers", "source_edits"
     )
-    customers = customers.select("customerid", *EDITED_VALUES)
     history = SnapshotHistory(
         spark,
         target,
@@ -48,13 +48,14 @@ def snapshot_fraud_loss(
         checked=["netamount"],
         close_absent=close_absent,
     )
+    times = history.unrecorded(times)
+    if not times:
+        return history
+    losses = checkpoint(_losses_at_each(orders, card_states(customers, log), times))
 
     def loss_at(at: datetime) -> DataFrame:
-        return FRAUD_LOSS.build(
-            spark,
-            store_orders=orders.where(F.col("entered_at") <= time_literal(at)),
-            store_customers=apply_edits(customers, log, "customerid", at),
-        )
+        own = losses.where(F.col("snapshot") == times.index(at))
+        return spark.sql(FRAUD_LOSS.query, fraud_orders=own.withColumn("is_valid", F.lit(False)))
 
     history.record_each(loss_at, times)
     return history
@@ -84,8 +85,7 @@ def fraud_loss_as_of(
     times: Sequence[datetime] = QUARTER_ENDS,
 ) -> DataFrame:
     """What the loss report said at each of ``moments``, answered from its stored history."""
-    needed = [at for at in times if at <= max(moments)]
-    history = snapshot_fraud_loss(spark, data_dir, scratch_folder(spark, "loss-history"), needed)
+    history = snapshot_fraud_loss(spark, data_dir, scratch_folder(spark, "loss-history"), times)
     return versions_as_of(history.read(), moments).select("as_of", "id", "netamount", "valid_from")
 
 
@@ -112,3 +112,30 @@ def cards_as_of(
     """The card that the history shows for each customer at each of ``moments``."""
     versions = versions_as_of(card_history(spark, data_dir), moments)
     return versions.select("as_of", "customerid", "creditcard")
+
+
+def _losses_at_each(orders: DataFrame, cards: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """The loss per day, country and ``snapshot``, which counts the ascending ``times`` from 0.
+
+    Orders are summed and cards are checked once, however many times there are.
+    """
+    moments = [time_literal(at) for at in times]
+    first_seen = F.coalesce(*(F.when(F.col("entered_at") <= at, n) for n, at in enumerate(moments)))
+    sums = (
+        orders.where(F.col("entered_at") <= moments[-1])
+        .groupBy("customerid", "orderdate", first_seen.alias("first_seen"))
+        .agg(F.sum("netamount").alias("netamount"))
+    )
+    card, is_stored = F.struct("country", "is_valid"), F.isnull("edited_at")
+    latest = (
+        F.max_by(card, F.when(is_stored | (F.col("edited_at") <= at), precedence()))
+        for at in moments
+    )
+    holders = cards.groupBy("customerid").agg(F.array(*latest).alias("cards"))
+    return (
+        sums.join(holders.where(F.array_contains("cards.is_valid", False)), "customerid")
+        .select("*", F.posexplode("cards").alias("snapshot", "card"))
+        .where("snapshot >= first_seen AND NOT card.is_valid")
+        .groupBy("snapshot", "orderdate", "card.country")
+        .agg(F.sum("netamount").alias("netamount"))
+    )

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.cards import luhn_valid
-from tablewright.functions.times import time_literal
+from tablewright.functions.times import during
 from tablewright.operators.changes import DELETE
 from tablewright.operators.joins import join_null_safe
 from tablewright.plans.shop.customers import CustomerTable
 from tablewright.plans.shop.reports import invalid_card_holders
 from tablewright.session import checkpoint, concurrently, scratch_folder
-from tablewright.sources.stored import REMOVED, KeyedTable, StoredTable
+from tablewright.sources.stored import KEY_BUCKETS, REMOVED, KeyedTable, StoredTable, key_bucket
 from tablewright.sources.tables import read_sources
 
 LOAD_CUTOFFS = (datetime(2024, 7, 1), datetime(2024, 12, 1))
@@ -25,6 +25,15 @@ _DAY_KEY = ["orderdate", "country"]
 _TOTALS = ["order_count", "amount_count", "netamount"]
 
 
+def customer_days(orders: DataFrame) -> DataFrame:
+    """Each customer's totals per day. A busy customer has few of these rows to bring to a join."""
+    return orders.groupBy("customerid", "orderdate").agg(
+        F.count("*").alias("order_count"),
+        F.count("netamount").alias("amount_count"),
+        F.sum("netamount").alias("netamount"),
+    )
+
+
 class LossTable:
     """The stored loss per day and country, to which orders are added or from which they are taken.
 
@@ -36,12 +45,10 @@ class LossTable:
             amount_count bigint NOT NULL, netamount decimal(22,2)"""
         self._table = KeyedTable(spark, path, schema, _DAY_KEY)
 
-    def adjust(self, orders: DataFrame, load: int) -> None:
-        """Count orders with their ``country`` and a ``sign``: 1 to add them, -1 to retract them."""
-        changes = orders.groupBy(_DAY_KEY).agg(
-            F.expr("sum(sign) AS order_count_change"),
-            F.expr("sum(nvl2(netamount, sign, 0)) AS amount_count_change"),
-            F.expr("sum(IF(sign < 0, -netamount, netamount)) AS netamount_change"),
+    def adjust(self, totals: DataFrame, load: int) -> None:
+        """Count :func:`customer_days` by ``country`` and ``sign``: 1 adds, and -1 retracts."""
+        changes = totals.groupBy(_DAY_KEY).agg(
+            *(F.expr(f"sum(IF(sign < 0, -{t}, {t})) AS {t}_change") for t in _TOTALS)
         )
         days = join_null_safe(changes, self._table.read(), _DAY_KEY, "left").selectExpr(
             *_DAY_KEY, *(f"ifnull({t}, 0) + ifnull({t}_change, 0) AS {t}" for t in _TOTALS)
@@ -57,32 +64,39 @@ class LossTable:
 
 
 class FraudLossMaintenance:
-    """The loss table under ``target``, with the customers and orders that its upkeep needs.
+    """The loss table under ``target``, with the customers and totals that its upkeep needs.
 
     A load counts its own orders by the cards as they now stand. Earlier orders are touched only if
-    an edit changes their customer's country or whether the card is invalid.
+    an edit changes their customer's country or whether the card is invalid. Both are stored in
+    ``buckets`` by customer, of which a load reads only those that it touches.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
-        self.customers = CustomerTable(spark, f"{target}/customers")
+    def __init__(self, spark: SparkSession, target: str, buckets: int = KEY_BUCKETS):
+        self.customers = CustomerTable(spark, f"{target}/customers", buckets)
         self.loss = LossTable(spark, f"{target}/loss")
-        self._orders = StoredTable(
-            spark, f"{target}/orders", "customerid bigint, orderdate date, netamount decimal(12,2)"
-        )
+        columns = """customerid bigint, orderdate date, order_count bigint, amount_count bigint,
+            netamount decimal(22,2)"""
+        bucket = key_bucket("customerid", buckets)
+        self._days = StoredTable(spark, f"{target}/orders", columns, bucket)
 
     def load(self, orders: DataFrame, log: DataFrame, load: int) -> None:
         """Take in new orders and edits. A load that stopped midway can be run again."""
-        changes = checkpoint(self.customers.changes(log, load))
+        spark = orders.sparkSession
+        changes, days = concurrently(
+            spark,
+            lambda: checkpoint(self.customers.changes(log, load)),
+            lambda: checkpoint(customer_days(orders)),
+        )
         concurrently(
-            orders.sparkSession,
+            spark,
             lambda: self.customers.store(changes, load),
-            lambda: self._orders.append(orders, load),
+            lambda: self._days.append(days, load),
         )
-        holders = invalid_card_holders(self.customers.read(before_load=load + 1))
-        new = join_null_safe(orders, holders.withColumn("sign", F.lit(1)), ["customerid"])
-        counted = self._orders.read(before_load=load)
-        earlier = join_null_safe(counted, _moves(changes), ["customerid"])
-        self.loss.adjust(earlier.unionByName(new.select(earlier.columns)), load)
+        buyers = self.customers.look_up(days.select("customerid").distinct(), before_load=load + 1)
+        new = days.join(invalid_card_holders(buyers), "customerid").withColumn("sign", F.lit(1))
+        moves = checkpoint(_moves(changes))
+        counted = self._days.read(before_load=load, partitions=self._days.partitions_of(moves))
+        self.loss.adjust(counted.join(moves, "customerid").unionByName(new), load)
 
 
 def fraud_loss_upsert(
@@ -95,7 +109,8 @@ def fraud_loss_upsert(
     job = FraudLossMaintenance(spark, scratch_folder(spark, "fraud-loss"))
     job.customers.start(customers)
     for load, period in enumerate(pairwise([None, *sorted(cutoffs), None]), start=1):
-        job.load(_during(orders, "entered_at", *period), _during(log, "edited_at", *period), load)
+        new_orders = orders.where(during("entered_at", *period))
+        job.load(new_orders, log.where(during("edited_at", *period)), load)
     return job.loss.read()
 
 
@@ -112,9 +127,3 @@ def _moves(changes: DataFrame) -> DataFrame:
         .agg(F.sum("sign").alias("sign"))
         .where("sign <> 0")
     )
-
-
-def _during(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
-    if start:
-        rows = rows.where(F.col(time) >= time_literal(start))
-    return rows.where(F.col(time) < time_literal(end)) if end else rows

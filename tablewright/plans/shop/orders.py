@@ -15,7 +15,7 @@ from tablewright.operators import profile
 from tablewright.operators.ordered import OrderedRows, number_rows, previous
 from tablewright.operators.ranking import first_rows
 from tablewright.plans.shop.customers import read_customers
-from tablewright.plans.shop.models import FRAUD_ORDERS
+from tablewright.plans.shop.models import FLAGGED_ORDERS_SQL
 from tablewright.plans.shop.reports import read_shop
 from tablewright.session import checkpoint, scratch_folder
 from tablewright.sources.stored import StoredTable
@@ -97,11 +97,14 @@ def latest_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's amount beside the last amount entered for the same customer id, or 0."""
+    """Each order's amount beside that of the same customer's previous order.
+
+    That is 0 if there is no such order or it has no amount. Orders without a customer have none.
+    """
     orders = read_orders(spark, data_dir).select("orderid", "customerid", "entered_at", "netamount")
     in_sequence = OrderedRows.of(orders, ["entered_at", "orderid"], by=["customerid"])
-    compared = in_sequence.add(previous_amount=previous(F.col("netamount"))).rows
-    return compared.fillna({"previous_amount": 0})
+    amount = F.expr("nvl2(customerid, ifnull(netamount, 0), NULL)")
+    return in_sequence.add(previous_amount=previous(amount)).rows.fillna({"previous_amount": 0})
 
 
 def daily_sales_direction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +131,4 @@ def archive_orders(spark: SparkSession, data_dir: str, target: str | None = None
 
 def _flagged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, customers = read_shop(spark, data_dir)
-    return FRAUD_ORDERS.build(spark, store_orders=orders, store_customers=customers)
+    return spark.sql(FLAGGED_ORDERS_SQL, store_orders=orders, store_customers=customers)

@@ -68,7 +68,7 @@ def top_fraud_customers(spark: SparkSession, data_dir: str, count: int = 10) ->
 def fraud_loss_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's daily loss beside its previous loss and its loss over seven calendar days."""
     daily = (
-        _dated_fraud_orders(spark, data_dir)
+        _daily_fraud_totals(spark, data_dir)
         .groupBy("country", "orderdate")
         .agg(money_sum("netamount").alias("loss"))
     )
@@ -126,10 +126,10 @@ def approx_fraud_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     The all-time figure is the union of the monthly sketches, so the orders are read once.
     """
     monthly = (
-        _dated_fraud_orders(spark, data_dir)
+        _daily_fraud_totals(spark, data_dir)
         .groupBy("country", F.trunc("orderdate", "month").alias("month"))
         .agg(
-            F.count("*").alias("orders"),
+            F.sum("orders").alias("orders"),
             F.hll_sketch_agg("customerid", SKETCH_BITS).alias("customers"),
         )
     )
@@ -217,9 +217,15 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_accounts(read_source(spark, data_dir, "store_customers"))
 
 
-def _dated_fraud_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def _daily_fraud_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and amount per day and holder of an invalid card, summed up before the join."""
     orders, customers = read_shop(spark, data_dir)
-    return orders.dropna(subset=["orderdate"]).join(invalid_card_holders(customers), "customerid")
+    return (
+        orders.dropna(subset=["orderdate"])
+        .groupBy("customerid", "orderdate")
+        .agg(F.count("*").alias("orders"), F.sum("netamount").alias("netamount"))
+        .join(invalid_card_holders(customers), "customerid")
+    )
 
 
 def _amounts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

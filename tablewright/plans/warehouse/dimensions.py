@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.times import time_literal
-from tablewright.operators.changes import as_inserts, edits_of, version_periods
+from tablewright.operators.changes import BEGINNING, as_inserts, edits_of, version_periods
 from tablewright.operators.dimensions import UNKNOWN, DateDimension, Dimension
 from tablewright.plans.shop.customers import EDITED_VALUES
 from tablewright.session import scratch_folder
@@ -49,11 +49,14 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_customers(customers, scratch_folder(spark, "warehouse")).members()
 
 
-def load_customer_versions(customers: DataFrame, log: DataFrame, target: str) -> Dimension:
+def load_customer_versions(
+    customers: DataFrame, log: DataFrame, target: str, start: datetime = BEGINNING
+) -> Dimension:
     """Bring the dimension with one member per customer and period of validity up to date.
 
-    A version keeps its key for as long as it starts at the same time. One that a late edit merges
-    into its predecessor is removed, so reload the facts afterwards.
+    The stored ``customers`` take effect at ``start``. A version keeps its key for as long as it
+    starts at the same time. One that a late edit merges into its predecessor is removed, so reload
+    the facts afterwards.
     """
     dimension = Dimension(
         customers.sparkSession,
@@ -63,7 +66,7 @@ def load_customer_versions(customers: DataFrame, log: DataFrame, target: str) ->
             valid_to timestamp_ntz, is_current boolean""",
         natural_key=["customerid", "valid_from"],
     )
-    entries = as_inserts(customers.select("customerid", *EDITED_VALUES)).unionByName(
+    entries = as_inserts(customers.select("customerid", *EDITED_VALUES), start).unionByName(
         edits_of(log, "customerid", EDITED_VALUES)
     )
     versions = version_periods(entries.fillna(UNKNOWN), "customerid", EDITED_VALUES).withColumns(

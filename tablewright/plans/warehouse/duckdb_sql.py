@@ -5,10 +5,8 @@ Surrogate keys are arbitrary numbers, so these queries leave them out.
 
 from tablewright.plans.duckdb_sql import entries
 
-_ENTRIES = entries("store_customers", "customerid", "country, creditcard", "1900-01-01")
 
-
-def _periods(values: str) -> str:
+def _periods(values: str, start: str = "1900-01-01") -> str:
     """Customer versions over the country and card that ``values`` selects."""
     return f"""
         SELECT customerid, country, creditcard, edited_at AS valid_from,
@@ -16,7 +14,7 @@ def _periods(values: str) -> str:
         FROM (
             SELECT * FROM (
                 SELECT customerid, {values}, edited_at, op
-                FROM ({_ENTRIES})
+                FROM ({entries("store_customers", "customerid", "country, creditcard", start)})
                 QUALIFY row_number() OVER (
                     PARTITION BY customerid, edited_at ORDER BY edit_id DESC NULLS LAST) = 1)
             WINDOW w AS (PARTITION BY customerid ORDER BY edited_at)
@@ -30,8 +28,8 @@ def _known(*columns: str) -> str:
     return ", ".join(f"coalesce({name}, 'Unknown') AS {name}" for name in columns)
 
 
-def _date_key(day: str) -> str:
-    return f"coalesce(strftime({day}, '%Y%m%d')::INT, -1) AS date_key"
+def _date_key(day: str, name: str = "date_key") -> str:
+    return f"coalesce(strftime({day}, '%Y%m%d')::INT, -1) AS {name}"
 
 
 def _rule(kind: str, column: str, violations: str) -> str:
@@ -122,9 +120,11 @@ ORDER_LINE_FACTS = f"""
     LEFT JOIN part ON l_partkey = p_partkey
     LEFT JOIN customer ON o_custkey = c_custkey"""
 
+_PERIODS_ON_FILE = _periods(_known("country", "creditcard"), start="-infinity")
+
 _ORDERS_WITH_VERSIONS = f"""
     SELECT orderid, orderdate, netamount, v.*
-    FROM store_orders o LEFT JOIN ({_KNOWN_PERIODS}) v ON o.customerid = v.customerid
+    FROM store_orders o LEFT JOIN ({_PERIODS_ON_FILE}) v ON o.customerid = v.customerid
         AND valid_from <= entered_at AND entered_at < coalesce(valid_to, 'infinity')"""
 
 POINT_IN_TIME_FACTS = f"""
@@ -133,7 +133,7 @@ POINT_IN_TIME_FACTS = f"""
     FROM ({_ORDERS_WITH_VERSIONS})"""
 
 SALES_BY_CUSTOMER_VERSION = f"""
-    SELECT coalesce(customerid, -1) AS customerid, coalesce(valid_from, '1900-01-01') AS valid_from,
+    SELECT coalesce(customerid, -1) AS customerid, greatest(valid_from, '1900-01-01') AS valid_from,
         count(*) AS order_count, sum(netamount)::DECIMAL(22,2) AS netamount
     FROM ({_ORDERS_WITH_VERSIONS}) GROUP BY 1, 2"""
 
@@ -152,3 +152,14 @@ CUSTOMER_MONTHS = """
         FROM (SELECT customerid, min(month) AS first FROM active GROUP BY customerid),
             (SELECT max(month) AS last FROM active)
     ) LEFT JOIN active USING (customerid, month)"""
+
+ORDER_FULFILMENT = f"""
+    SELECT o_orderkey AS orderid, {_date_key("o_orderdate", "order_date_key")},
+        {_date_key("min(l_shipdate)", "first_ship_date_key")},
+        {_date_key("max(l_shipdate)", "last_ship_date_key")},
+        count(l_orderkey) AS line_count,
+        sum(l_extendedprice) FILTER (l_extendedprice::VARCHAR NOT LIKE '%nan') AS amount,
+        (min(l_shipdate)::DATE - o_orderdate::DATE)::INT AS days_to_first_ship,
+        (max(l_shipdate)::DATE - o_orderdate::DATE)::INT AS days_to_last_ship
+    FROM orders LEFT JOIN lineitem ON l_orderkey = o_orderkey
+    GROUP BY o_orderkey, o_orderdate"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,6 @@ from tablewright.plans.warehouse.dimensions import (
     load_customers,
 )
 from tablewright.session import concurrently, scratch_folder
-from tablewright.sources.files import replace_partitions
 from tablewright.sources.stored import StoredTable
 from tablewright.sources.tables import read_sources
 
@@ -142,11 +141,15 @@ def load_versioned_order_star(
     orders: DataFrame, customers: DataFrame, log: DataFrame, target: str
 ) -> Star:
     """Load order facts that point to the customer's version at the time the order was entered."""
-    versions = load_customer_versions(customers, log, target)
-    # A customer's stored row holds from before any time, however early an order claims to be.
+    # A customer's stored row comes before every order and edit, however early they claim to be.
+    versions, calendar = concurrently(
+        orders.sparkSession,
+        lambda: load_customer_versions(customers, log, target, start=datetime.min),
+        lambda: load_calendar(orders.select("orderdate"), target),
+    )
     starts = versions.members().select(
         "customerid",
-        F.nullif("valid_from", time_literal(BEGINNING)).alias("valid_from"),
+        "valid_from",
         F.col("customer_key").alias("version"),
         "customer_key",
         F.when(~F.col("is_current"), F.col("valid_to")).alias("valid_to"),
@@ -155,7 +158,7 @@ def load_versioned_order_star(
         "orderid",
         "customerid",
         "entered_at",
-        DateDimension.key_of(F.col("orderdate")).alias("date_key"),
+        calendar.key_of(F.col("orderdate")).alias("date_key"),
         "netamount",
     )
     latest = join_as_of(
@@ -172,7 +175,7 @@ def load_versioned_order_star(
     columns = """orderid bigint NOT NULL, date_key int NOT NULL, customer_key bigint NOT NULL,
         netamount decimal(12,2)"""
     table = StoredTable(orders.sparkSession, f"{target}/fact_order_by_version", columns)
-    star = Star(table, [versions])
+    star = Star(table, [versions, calendar])
     star.replace_facts(latest.withColumn("customer_key", key), orders.count())
     return star
 
@@ -187,11 +190,15 @@ def fact_orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and net amount that the loaded facts put on each member, unknown or not."""
+    """The orders and net amount that the loaded facts put on each member, unknown or not.
+
+    Versions that were valid before 1900, as every stored row is, are shown from then.
+    """
     sources = read_sources(spark, data_dir, "store_orders", "store_customers", "source_edits")
     star = load_versioned_order_star(*sources, scratch_folder(spark, "warehouse"))
     return (
         star.select("customerid", "valid_from", "netamount")
+        .withColumn("valid_from", F.greatest("valid_from", time_literal(BEGINNING)))
         .groupBy("customerid", "valid_from")
         .agg(F.count("*").alias("order_count"), F.sum("netamount").alias("netamount"))
     )
@@ -206,9 +213,11 @@ def customer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
     last_month = F.lit(dated.agg(F.max("month").cast("string")).first()[0]).cast("date")
     known = customers.select("customerid", F.col("customerid").alias("member"))
     active = (
-        dated.join(known, "customerid", "left")
+        dated.groupBy("customerid", "month")
+        .agg(F.count("*").alias("orders"), F.sum("netamount").alias("amount"))
+        .join(known, "customerid", "left")
         .groupBy(F.coalesce("member", F.lit(UNKNOWN_KEY)).alias("customerid"), "month")
-        .agg(F.count("*").alias("orders"), money_sum("netamount").alias("amount"))
+        .agg(F.sum("orders").alias("orders"), money_sum("amount").alias("amount"))
     )
     # A customer has one row per month here. Each is repeated through the quiet months after it.
     by_month = Window.partitionBy("customerid").orderBy("month")
@@ -229,18 +238,21 @@ def customer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def customer_months_table(spark: SparkSession, target: str) -> StoredTable:
+    columns = f"""customerid bigint NOT NULL, month_start date NOT NULL,
+        order_count bigint NOT NULL, netamount {MONEY_TOTAL} NOT NULL,
+        netamount_to_date {MONEY_TOTAL} NOT NULL"""
+    return StoredTable(spark, f"{target}/fact_customer_month", columns, "month_start")
+
+
 def load_customer_months(
     orders: DataFrame, customers: DataFrame, target: str, months: Sequence[date] | None = None
 ) -> DataFrame:
-    """Write the monthly fact with a folder per month, replacing all months or only ``months``.
-
-    A chosen month that no longer has any rows is cleared only by a load of all months.
-    """
-    facts, path = customer_months(orders, customers), f"{target}/fact_customer_month"
-    if months is not None:
-        facts = facts.where(F.col("month_start").isin(list(months)))
-    replace_partitions(facts, path, "month_start", keep_others=months is not None)
-    return orders.sparkSession.read.schema(facts.schema).parquet(path).select(facts.columns)
+    """Write the monthly fact, partitioned by month, replacing all months or only ``months``."""
+    table = customer_months_table(orders.sparkSession, target)
+    chosen = None if months is None else [str(month.replace(day=1)) for month in months]
+    table.replace(customer_months(orders, customers), partitions=chosen)
+    return table.read()
 
 
 def fact_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.times import time_literal
 from tablewright.operators.changes import BEGINNING, DELETE, edits_of
-from tablewright.operators.dimensions import UNKNOWN, Dimension
+from tablewright.operators.dimensions import UNKNOWN, UNKNOWN_KEY, Dimension
 from tablewright.operators.joins import join_null_safe
 from tablewright.session import checkpoint, scratch_folder
 from tablewright.sources.stored import StoredTable
@@ -33,7 +33,8 @@ class InferringLoader:
         self.facts = StoredTable(
             spark,
             f"{target}/fact_order_inferred",
-            "orderid bigint NOT NULL, customer_key bigint NOT NULL, netamount decimal(12,2)",
+            """orderid bigint NOT NULL, customer_key bigint NOT NULL, netamount decimal(12,2),
+            entered_at timestamp_ntz, is_early boolean NOT NULL""",
         )
 
     def load_customers(self, customers: DataFrame) -> None:
@@ -58,12 +59,25 @@ class InferringLoader:
             .withColumns({"is_resolved": F.lit(False), "country": F.lit(UNKNOWN)})
         )
         self.dimension.add(placeholders)
-        self.facts.append(self.dimension.attach_key(self.facts.without_stored(orders, ["orderid"])))
+        members = self.dimension.members().selectExpr(
+            "customerid", "customer_key", "NOT is_resolved AS is_early"
+        )
+        keyed = self.facts.without_stored(orders, ["orderid"]).join(members, "customerid", "left")
+        self.facts.append(keyed.fillna({"customer_key": UNKNOWN_KEY, "is_early": False}))
+        self._recount_early_orders()
 
     def inferred_members(self) -> DataFrame:
         """The members that began as placeholders."""
         return self.dimension.members().where("early_order_count > 0")
 
+    def _recount_early_orders(self) -> None:
+        """Update the placeholders from the stored facts, which no retry can count twice."""
+        early = self.facts.read().where("is_early").groupBy("customer_key")
+        counted = early.agg(F.min("entered_at").alias("first"), F.count("*").alias("orders"))
+        stale = self.inferred_members().join(counted, "customer_key")
+        current = {"inferred_at": F.col("first"), "early_order_count": F.col("orders")}
+        self.dimension.update(stale.where("orders <> early_order_count").withColumns(current))
+
 
 def customer_arrivals(log: DataFrame) -> DataFrame:
     """When each customer first turns up in the change log, and with which country."""
@@ -78,7 +92,8 @@ def customer_arrivals(log: DataFrame) -> DataFrame:
 def inferred_customer_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who ordered before they were known, and whether they have turned up since.
 
-    The stored customers are loaded first, then the orders that came early, then the new customers.
+    The stored customers are loaded first, then the orders that came early, then the new customers,
+    and then all other orders.
     """
     orders, customers, log = read_sources(
         spark, data_dir, "store_orders", "store_customers", "source_edits"
@@ -90,4 +105,5 @@ def inferred_customer_members(spark: SparkSession, data_dir: str) -> DataFrame:
     loader.load_customers(customers)
     loader.load_orders(checkpoint(matched.where("arrived_at IS NULL OR entered_at < arrived_at")))
     loader.load_customers(arrivals)
+    loader.load_orders(orders)
     return loader.inferred_members()

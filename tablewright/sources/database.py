@@ -3,14 +3,42 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
 
+# Standard SQL's names for the types that Spark calls otherwise.
+_STANDARD_TYPES = {"timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
+
+
+@dataclass(frozen=True)
+class Database:
+    """A JDBC ``url``, the database's name for text of any length, and connection properties."""
+
+    url: str
+    text_type: str = "TEXT"
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def embedded(cls) -> Database:
+        """A new in-memory Derby database. Only its own process sees it, so not a cluster."""
+        return cls(f"jdbc:derby:memory:trial_{uuid.uuid4().hex};create=true", text_type="CLOB")
+
+    def table(self, name: str, columns: str, key: str) -> DatabaseTable:
+        """A table whose columns are declared in Spark's types."""
+        types, definitions = {**_STANDARD_TYPES, "string": self.text_type}, {}
+        for column in StructType.fromDDL(columns):
+            kind = column.dataType.simpleString()
+            definitions[column.name] = types.get(kind, kind) + " NOT NULL" * (not column.nullable)
+        return DatabaseTable(self.url, name, definitions, key, self.properties)
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -27,38 +55,40 @@ class DatabaseTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def create_if_missing(self, spark: SparkSession) -> None:
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one SQL statement in the table's database."""
         java = spark._jvm.java
         settings = java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
-        definitions = ", ".join(f'"{name}" {kind}' for name, kind in self.columns.items())
         connection = java.sql.DriverManager.getConnection(self.url, settings)
         try:
-            statement = connection.createStatement()
-            try:
-                # Not every database has CREATE TABLE IF NOT EXISTS.
-                statement.execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-            except Py4JJavaError:
-                statement.execute(
-                    f'CREATE TABLE {self.name} ({definitions}, PRIMARY KEY ("{self.key}"))'
-                )
+            connection.createStatement().execute(statement)
         finally:
             connection.close()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Read the table in parallel, one range of keys per connection."""
+    def create_if_missing(self, spark: SparkSession) -> None:
+        columns = ", ".join(f'"{name}" {kind}' for name, kind in self.columns.items())
+        try:
+            # Not every database has CREATE TABLE IF NOT EXISTS.
+            self.execute(spark, f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+        except Py4JJavaError:
+            self.execute(spark, f'CREATE TABLE {self.name} ({columns}, PRIMARY KEY ("{self.key}"))')
+
+    def read(self, spark: SparkSession, from_key: int | None = None) -> DataFrame:
+        """Read all rows, or those from a key on, in parallel: one range of keys per connection.
+
+        The outer ranges are open, so each action on the result sees the table as it is then.
+        """
+        wanted = "" if from_key is None else f'WHERE "{self.key}" >= {from_key:d}'
         extremes = f'SELECT min("{self.key}") AS low, max("{self.key}") AS high FROM {self.name}'
-        low, high = self._reader(spark).load(query=extremes).first()
-        if low == high:
-            return self._reader(spark).load(dbtable=self.name)
-        return self._reader(spark).load(
-            dbtable=self.name,
-            partitionColumn=self.key,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self.connections,
-        )
+        low, high = self._reader(spark).load(query=f"{extremes} {wanted}").first()
+        reader = self._reader(spark)
+        if low != high:
+            bounds = {"partitionColumn": self.key, "lowerBound": low, "upperBound": high}
+            reader = reader.options(numPartitions=self.connections, **bounds)
+        rows = reader.load(dbtable=self.name)
+        return rows if from_key is None else rows.where(F.col(self.key) >= from_key)
 
     def append_new(self, rows: DataFrame, attempts: int = 3) -> None:
         """Create the table if need be, and insert the rows whose key it doesn't hold yet.
@@ -68,8 +98,11 @@ class DatabaseTable:
         """
         spark = rows.sparkSession
         self.create_if_missing(spark)
+        least_key = rows.agg(F.min(self.key)).first()[0]
+        if least_key is None:
+            return
         for attempt in range(1, attempts + 1):
-            new = rows.join(self.read(spark).select(self.key), self.key, "left_anti")
+            new = rows.join(self.read(spark, least_key).select(self.key), self.key, "left_anti")
             # The shuffle also makes every read of the table end before the first insert begins.
             new = new.select(*self.columns).repartition(self.connections, self.key)
             try:
@@ -81,4 +114,5 @@ class DatabaseTable:
                 logger.warning("Attempt %d to load %s failed; trying again.", attempt, self.name)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
+        options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True}
+        return spark.read.format("jdbc").options(**options, **self.properties)

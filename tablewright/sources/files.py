@@ -7,13 +7,8 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.joins import broadcast_if_small
-from tablewright.operators.ordered import OrderedRows, running_sum
-from tablewright.operators.profile import KIND_TYPES, text_column_kinds
-from tablewright.session import checkpoint
 from tablewright.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -53,43 +48,13 @@ def read_csv(
     """Read fields by position under the names and types of ``schema``.
 
     A field that doesn't fit its type is null. Lines may end in LF, CR LF or a bare CR. Set
-    ``multiline`` if values hold line breaks; a file is then read by one task, so keep such data in
-    many files. Set ``padded`` if a space follows each comma.
+    ``multiline`` if values hold line breaks; a file is then read by one task, which
+    ``read_csv_records`` avoids. Set ``padded`` if a space follows each comma.
     """
     reader = spark.read.options(**csv_read_options(header, multiline))
     return reader.csv(path, schema, ignoreLeadingWhiteSpace=padded)
 
 
-def read_csv_records(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
-) -> DataFrame:
-    """Read CSV files with a header, keeping each record's position in the schema's first column.
-
-    Files whose header starts with that column state the positions themselves. Otherwise records
-    are numbered from 0, through the files in order of their names.
-    """
-    position, *fields = schema
-    if read_csv_text(spark, path, multiline).columns[:1] == [position.name]:
-        return read_csv(spark, path, schema, multiline=multiline)
-    records = read_csv(spark, path, StructType(fields), multiline=multiline)
-    return _numbered_in_file_order(records, position.name).select(schema.names)
-
-
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files of unknown layout: names from the header, values as text, null if empty."""
-    return spark.read.options(**csv_read_options(True, multiline)).csv(path, nullValue="")
-
-
-def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files of unknown layout as integers, fractions and text, judged by all records.
-
-    Spark's own inference also takes text such as ``1d``, ``true`` or ``10:30`` for other types.
-    """
-    text = read_csv_text(spark, path, multiline)
-    kinds = dict(text_column_kinds(text).select("column_name", "inferred_kind").collect())
-    return text.select([text[f"`{name}`"].cast(KIND_TYPES[kinds[name]]) for name in text.columns])
-
-
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Write a folder of CSV files, in place of an earlier output. Null is an empty field."""
     require_replaceable(rows.sparkSession, path)
@@ -116,16 +81,6 @@ def write_report(spark: SparkSession, folder: str, name: str, figures: object) -
     Folder(spark, folder).write_text(f"{name}.json", json.dumps(figures, indent=2))
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, keep_others: bool) -> None:
-    """Write Parquet with a subfolder per value of ``column``, in place of an earlier output.
-
-    With ``keep_others``, only the subfolders of the values in ``rows`` are replaced.
-    """
-    require_replaceable(rows.sparkSession, path)
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
-
-
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to write over anything but an earlier output, as a mistyped path would."""
     foreign = [
@@ -135,24 +90,3 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     ]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}.")
-
-
-def _numbered_in_file_order(records: DataFrame, name: str) -> DataFrame:
-    """Number the records of a file scan from 0, without sorting them.
-
-    Generated ids are consecutive within each split of a file, so it is enough to shift them by what
-    the splits before it hold. They are checkpointed, as a second scan might be split differently.
-    """
-    split = ["_file", "_start"]
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_start": F.col("_metadata.file_block_start"),
-        "_id": F.monotonically_increasing_id(),
-    }
-    records = checkpoint(records.withColumns(place))
-    sizes = checkpoint(
-        records.groupBy(split).agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-    )
-    ends = OrderedRows.of(sizes, split).add(reached=running_sum(F.col("size"))).rows
-    shifts = broadcast_if_small(ends.selectExpr(*split, "reached - 1 - last_id AS _shift"))
-    return records.join(shifts, split).withColumn(name, F.col("_id") + F.col("_shift"))

@@ -29,6 +29,14 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create(self._hadoop_path(self._root, name), False).close()
 
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        stream = self._files.open(self._hadoop_path(self._root, name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small file."""
         stream = self._files.create(self._hadoop_path(self._root, name))

@@ -1,17 +1,19 @@
 """Typed Parquet tables that change by whole loads, so that a job can be stopped and retried.
 
-Plain Parquet has neither transactions nor MERGE. Here each load writes a new folder and then marks
-it as committed. Readers ignore unmarked folders, and nothing is ever overwritten or removed, so a
-load that stops midway leaves the table as it was.
+Plain Parquet has neither transactions nor MERGE. Here each load writes a new folder, notes in it
+which folders now make up each partition, and then marks it as committed. Readers start from the
+newest marked folder. Nothing is ever overwritten or removed, so a load that stops midway leaves the
+table as it was.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -19,21 +21,31 @@ from tablewright.operators.joins import join_null_safe
 from tablewright.sources.folders import Folder
 
 REMOVED = "_removed"
+ROWS_PER_FILE = 500_000
+KEY_BUCKETS = 16
+# The partitioning for rows that have no day of their own.
+LOAD_DAY = "current_date()"
 
-_POSITION = "_position"
-_COMMITTED = "_COMMITTED"
-_FULL, _CHANGES = "full", "changes"
+_POSITION, _PARTITION, _WHOLE = "_position", "part", "all"
+_CONTENTS, _COMMITTED = "_contents.json", "_COMMITTED"
+_ROWS, _COMPACTED = "rows", "compacted"
+_LOADS_PER_FOLDER = 256
 
 Check = Callable[[DataFrame], None]
 
 
+def key_bucket(column: str, buckets: int = KEY_BUCKETS) -> str:
+    """The partitioning for a table that is looked into by ``column``."""
+    return f"pmod(xxhash64(bigint(`{column}`)), {buckets})"
+
+
 class _Load(NamedTuple):
-    """What a load's folder is named after. ``number`` is the caller's, if it gave one."""
+    """What a load's folder is named after. ``number`` is the last that a caller has given."""
 
-    position: int
-    kind: str
-    number: int | None
-    attempt: str
+    position: int = 0
+    kind: str = _ROWS
+    number: int | None = None
+    attempt: str = ""
 
     @classmethod
     def of_folder(cls, name: str) -> _Load:
@@ -43,7 +55,16 @@ class _Load(NamedTuple):
     @property
     def folder(self) -> str:
         number = "" if self.number is None else self.number
-        return f"load_{self.position:08}_{self.kind}_{number}_{self.attempt}"
+        name = f"load_{self.position:08}_{self.kind}_{number}_{self.attempt}"
+        return f"{self.position // _LOADS_PER_FOLDER:06}/{name}"
+
+
+class _Contents(NamedTuple):
+    """The table after a load: each partition's load folders, oldest first, and the job's notes."""
+
+    partition_by: str | None
+    folders: dict[str, list[str]]
+    notes: dict[str, int]
 
 
 class StoredTable:
@@ -51,90 +72,209 @@ class StoredTable:
 
     Rows are cast to ``schema``, and a null in a ``NOT NULL`` column fails the load. A caller that
     gives its loads rising numbers, as by micro-batch, can repeat any of them without effect.
+
+    ``partition_by`` is a SQL expression for a date or a number. Partitions can be read alone, and
+    one that lies in more than ``compact_every`` folders is compacted alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: str | None = None,
+        compact_every: int = 24,
+    ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._partition_by = partition_by
+        self._compact_every = compact_every
 
     def exists(self) -> bool:
         return self.load_count() > 0
 
     def load_count(self) -> int:
-        return next((load.position for load in self._newest_first()), 0)
+        return self._last_load().position
 
     def has_load(self, load: int) -> bool:
-        return bool(self._folder.find(f"load_*_*_{load}_*/{_COMMITTED}"))
+        return self._last_load(before_load=load + 1).number == load
 
-    def read(self, before_load: int | None = None) -> DataFrame:
-        """The table's rows, now or before a numbered load. A missing table is empty."""
-        return self._scan(self._live_loads(before_load), self.schema)
+    def notes(self) -> dict[str, int]:
+        """The latest of the figures that loads have been appended with."""
+        return self._contents().notes
 
-    def append(self, rows: DataFrame, load: int | None = None, check: Check | None = None) -> None:
+    def partitions(self, before_load: int | None = None) -> list[str]:
+        return sorted(self._contents(before_load).folders)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows belong in."""
+        if not self._partition_by:
+            return [_WHOLE]
+        return [name for (name,) in rows.select(self._partition()).distinct().collect()]
+
+    def read(
+        self, before_load: int | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """All rows or some partitions', now or before a numbered load. A missing table is empty."""
+        return self._rows(self._paths(before_load, partitions))
+
+    def append(
+        self,
+        rows: DataFrame,
+        load: int | None = None,
+        check: Check | None = None,
+        notes: Mapping[str, int] | None = None,
+    ) -> None:
         """Add rows. ``check`` sees them as written, and keeps them out by raising an error."""
-        self._commit(self._typed(rows), _CHANGES, load, check)
+        self._commit(self._typed(rows), load, check, notes=notes)
 
     def without_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` the table doesn't hold yet."""
         return rows.join(self.read(), list(key), "left_anti")
 
-    def replace(self, rows: DataFrame, load: int | None = None, check: Check | None = None) -> None:
-        """Swap all rows for new ones; ``check`` is as for :meth:`append`."""
-        self._commit(self._typed(rows), _FULL, load, check)
+    def replace(
+        self,
+        rows: DataFrame,
+        load: int | None = None,
+        check: Check | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Swap all rows, or only those of some partitions; ``check`` is as for :meth:`append`."""
+        rows = self._typed(rows)
+        if partitions is None:
+            self._commit(rows, load, check, replaces=self.partitions())
+        else:
+            self._commit(rows.where(self._partition().isin([*partitions])), load, check, partitions)
 
-    def compact(self) -> None:
-        """Store the rows once more as one full copy, so that reading needs no earlier load."""
-        if len(self._live_loads()) > 1:
-            self._write(self.read(), _FULL, self._last_number(), check=None)
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite each partition that has changed since its last compaction into few files.
+
+        A file gets up to ``rows_per_file`` rows, and a partition up to twice the files it needs.
+        """
+        folders = self._contents().folders
+        changed = [
+            name
+            for name, (first, *later) in folders.items()
+            if later or _Load.of_folder(first).kind != _COMPACTED
+        ]
+        self._compact(changed, rows_per_file)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and unfinished loads. They may be expired between whole runs."""
-        unused = set(self._folder.find("load_*")) - {load.folder for load in self._live_loads()}
-        return [f"{self._folder.path}/{name}" for name in sorted(unused)]
+        """The partition folders that are no longer read. They may be expired between whole runs."""
+        used = {(name, f) for name, folders in self._contents().folders.items() for f in folders}
+        return [
+            f"{self._folder.path}/{load.folder}/{_PARTITION}={name}"
+            for load in map(_Load.of_folder, self._folder.find("*/load_*"))
+            for name in self._partitions_in(load)
+            if (name, load.folder) not in used
+        ]
 
     def _typed(self, rows: DataFrame, *other_columns: str) -> DataFrame:
         return rows.selectExpr(*map(_typed_column, self.schema), *other_columns)
 
-    def _commit(self, rows: DataFrame, kind: str, number: int | None, check: Check | None) -> None:
-        last = None if number is None else self._last_number()
-        if last is None or number > last:
-            self._write(rows, kind, number, check)
-        elif not self.has_load(number):
+    def _partition(self) -> Column:
+        value = F.expr(self._partition_by) if self._partition_by else F.lit(_WHOLE)
+        return F.coalesce(value.cast("string"), F.lit("none")).alias(_PARTITION)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        number: int | None,
+        check: Check | None,
+        replaces: Collection[str] = (),
+        notes: Mapping[str, int] | None = None,
+    ) -> None:
+        last = self._last_load().number
+        if None not in (number, last) and number <= last:
+            if self.has_load(number):
+                return
             raise ValueError(f"Load {number} is older than the last load of {self._folder.path}.")
+        if self._partition_by:
+            rows = rows.select("*", self._partition()).hint("rebalance", _PARTITION)
+        folders = self._write(rows, _ROWS, number, check, replaces, notes)
+        self._compact([name for name in folders if len(folders[name]) > self._compact_every])
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None, check: Check | None) -> None:
-        load = _Load(self.load_count() + 1, kind, number, attempt=uuid.uuid4().hex[:12])
+    def _compact(self, partitions: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> None:
+        if not partitions:
+            return
+        rows = self.read(partitions=partitions).select("*", self._partition())
+        # This has one row for each of the listed partitions.
+        files = rows.groupBy(_PARTITION).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+        file = F.pmod(F.xxhash64(*self.schema.names), "_files")
+        dealt = rows.join(F.broadcast(files), _PARTITION).repartition(_PARTITION, file)
+        self._write(dealt.drop("_files"), _COMPACTED, None, None, partitions, None, rows_per_file)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        number: int | None,
+        check: Check | None,
+        replaces: Collection[str],
+        notes: Mapping[str, int] | None,
+        rows_per_file: int = 0,
+    ) -> dict[str, list[str]]:
+        """Commit a load in place of the partitions that it ``replaces``; return all folders."""
+        last, before = self._last_load(), self._contents()
+        number = last.number if number is None else number
+        load = _Load(last.position + 1, kind, number, attempt=uuid.uuid4().hex[:12])
+        path = f"{self._folder.path}/{load.folder}"
         rows = rows.selectExpr("*", f"{load.position}L AS {_POSITION}")
-        rows.write.parquet(f"{self._folder.path}/{load.folder}")
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        if self._partition_by:
+            writer.parquet(path, partitionBy=_PARTITION)
+        else:
+            writer.parquet(f"{path}/{_PARTITION}={_WHOLE}")
+        written = self._partitions_in(load)
         if check:
-            check(self._scan([load], self.schema))
+            check(self._scan([f"{path}/{_PARTITION}={name}" for name in written], self.schema))
+        folders = {name: own for name, own in before.folders.items() if name not in replaces}
+        folders |= {name: [*folders.get(name, ()), load.folder] for name in written}
+        after = _Contents(self._partition_by, folders, {**before.notes, **(notes or {})})
+        self._folder.write_text(f"{load.folder}/{_CONTENTS}", json.dumps(after._asdict()))
         self._folder.touch(f"{load.folder}/{_COMMITTED}")
+        return folders
 
-    def _newest_first(self) -> Iterator[_Load]:
-        """The committed loads. Each is looked into only when the caller gets that far back."""
-        for name in reversed(self._folder.find("load_*")):
-            if self._folder.holds(f"{name}/{_COMMITTED}"):
-                yield _Load.of_folder(name)
+    def _partitions_in(self, load: _Load) -> list[str]:
+        found = self._folder.find(f"{load.folder}/{_PARTITION}=*")
+        return [name.removeprefix(f"{_PARTITION}=") for name in found]
 
-    def _last_number(self) -> int | None:
-        return next((load.number for load in self._newest_first() if load.number is not None), None)
+    def _newest_first(self) -> Iterator[_Load]:
+        """The committed loads. Folders are listed only when the caller gets that far back."""
+        for outer in reversed(self._folder.find("[0-9]*")):
+            for load in map(_Load.of_folder, reversed(self._folder.find(f"{outer}/load_*"))):
+                if self._folder.holds(f"{load.folder}/{_COMMITTED}"):
+                    yield load
 
-    def _live_loads(self, before_load: int | None = None) -> list[_Load]:
-        """The last full load, if any, and the changes since, oldest first."""
-        live: list[_Load] = []
+    def _last_load(self, before_load: int | None = None) -> _Load:
         for load in self._newest_first():
-            if None not in (before_load, load.number) and load.number >= before_load:
-                live.clear()
-                continue
-            live.append(load)
-            if load.kind == _FULL:
-                break
-        return live[::-1]
-
-    def _scan(self, loads: Sequence[_Load], schema: StructType) -> DataFrame:
-        if loads:
-            paths = (f"{self._folder.path}/{load.folder}" for load in loads)
+            if None in (before_load, load.number) or load.number < before_load:
+                return load
+        return _Load()
+
+    def _contents(self, before_load: int | None = None) -> _Contents:
+        load = self._last_load(before_load)
+        if not load.position:
+            return _Contents(self._partition_by, {}, {})
+        contents = _Contents(**json.loads(self._folder.read_text(f"{load.folder}/{_CONTENTS}")))
+        if contents.partition_by != self._partition_by:
+            raise ValueError(f"{self._folder.path} is partitioned by {contents.partition_by}.")
+        return contents
+
+    def _paths(
+        self, before_load: int | None, partitions: Collection[str] | None
+    ) -> list[list[str]]:
+        """For each of these partitions that exists, its paths from oldest to newest."""
+        folders, root = self._contents(before_load).folders, self._folder.path
+        wanted = folders if partitions is None else sorted(folders.keys() & set(partitions))
+        return [[f"{root}/{load}/{_PARTITION}={name}" for load in folders[name]] for name in wanted]
+
+    def _rows(self, partitions: list[list[str]]) -> DataFrame:
+        return self._scan([path for paths in partitions for path in paths], self.schema)
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if paths:
             return self._spark.read.schema(schema).parquet(*paths)
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
         return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
@@ -143,8 +283,8 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A stored table with one row per key, into which loads merge changes.
 
-    A merge writes only the changed rows, and reading lays them over the last full copy. Every
-    ``compact_every`` merges write a new full copy, which keeps reading cheap. Keys may hold nulls.
+    A merge writes only the changed rows, and reading lays them over each partition's oldest folder.
+    The key, which may hold nulls, must decide the partition.
     """
 
     def __init__(
@@ -153,36 +293,19 @@ class KeyedTable(StoredTable):
         path: str,
         schema: str | StructType,
         key: Sequence[str],
+        partition_by: str | None = None,
         compact_every: int = 24,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by, compact_every)
         self.key = list(key)
-        self._compact_every = compact_every
 
-    def read(self, before_load: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """As for any stored table; with ``only``, just the rows that match it in its key columns.
+    def look_up(self, keys: DataFrame, before_load: int | None = None) -> DataFrame:
+        """The rows that match ``keys`` in its columns, which are part of the key.
 
-        Those are picked out before the changes are laid over them, which spares a large table from
-        being shuffled to look up a few keys.
+        Only their partitions are read, and they are picked out before changes are laid over them.
         """
-
-        def scan(loads: Sequence[_Load], schema: StructType) -> DataFrame:
-            rows = self._scan(loads, schema)
-            return rows if only is None else join_null_safe(rows, only, only.columns, "left_semi")
-
-        live = self._live_loads(before_load)
-        rows = scan(live[:1], self.schema)
-        if len(live) < 2:
-            return rows
-        marked = StructType(list(self.schema)).add(REMOVED, "boolean").add(_POSITION, "long")
-        changes = scan(live[1:], marked)
-        untouched = join_null_safe(rows, changes.select(self.key), self.key, "left_anti")
-        if len(live) > 2:
-            # A key has at most one row per load, so these windows are small.
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc(_POSITION))
-            age = F.row_number().over(newest_first)
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return untouched.unionByName(changes.where(f"NOT {REMOVED}").select(self.schema.names))
+        partitions = self.partitions_of(keys) if self.exists() else ()
+        return self._rows(self._paths(before_load, partitions), keys)
 
     def append(self, rows: DataFrame, load: int | None = None, check: Check | None = None) -> None:
         self.merge(rows, load, check)
@@ -192,13 +315,7 @@ class KeyedTable(StoredTable):
     ) -> None:
         """Insert or update one row per key, or delete it where the column ``REMOVED`` is true."""
         removed = REMOVED if REMOVED in changes.columns else f"false AS {REMOVED}"
-        changes = self._typed(changes, removed)
-        if not self.exists():
-            self._commit(changes.where(f"NOT {REMOVED}"), _FULL, load, check)
-            return
-        self._commit(changes, _CHANGES, load, check)
-        if len(self._live_loads()) > self._compact_every:
-            self.compact()
+        self._commit(self._typed(changes, removed), load, check)
 
     def exchange(self, old: DataFrame, new: DataFrame, load: int | None = None) -> None:
         """Swap the stored rows ``old`` for the rows ``new``, writing only what differs."""
@@ -213,6 +330,24 @@ class KeyedTable(StoredTable):
         )
         self.merge(changes.select("row.*", REMOVED), load)
 
+    def _rows(self, partitions: list[list[str]], keys: DataFrame | None = None) -> DataFrame:
+        def scan(paths: Sequence[str]) -> DataFrame:
+            marked = StructType(list(self.schema)).add(REMOVED, "boolean").add(_POSITION, "long")
+            rows = self._scan(paths, marked)
+            return rows if keys is None else join_null_safe(rows, keys, keys.columns, "left_semi")
+
+        rows = scan([oldest for oldest, *_ in partitions])
+        most_folders = max(map(len, partitions), default=0)
+        if most_folders > 1:
+            changes = scan([path for _, *later in partitions for path in later])
+            untouched = join_null_safe(rows, changes.select(self.key), self.key, "left_anti")
+            if most_folders > 2:
+                # A key has at most one row per load, so these windows are small.
+                age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_POSITION)))
+                changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = untouched.unionByName(changes)
+        return rows.where(f"{REMOVED} IS NOT TRUE").select(self.schema.names)
+
 
 def _typed_column(field: StructField) -> str:
     value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"

@@ -1,11 +1,20 @@
-"""The declared source tables, and reading them by name from a folder of Parquet data."""
+"""The declared source tables, and reading them from a folder, the catalog or a database."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewright.sources.database import DatabaseTable
+
+# A job's ``data_dir`` is a folder of ``<name>.parquet`` data, or else a mapping from each source's
+# name to the name of a catalog table or to a database table.
+Sources = str | Mapping[str, str | DatabaseTable]
+
 SOURCES = {
     "store_orders": """orderid bigint, orderdate date, customerid bigint, netamount decimal(12,2),
         tax decimal(12,2), totalamount decimal(12,2), entered_at timestamp_ntz""",
@@ -38,7 +47,7 @@ SOURCES = {
     "part": "p_partkey bigint, p_brand string, p_type string",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
     "lineitem": """l_orderkey bigint, l_partkey bigint, l_linenumber int, l_quantity double,
-        l_extendedprice double""",
+        l_extendedprice double, l_shipdate timestamp_ntz""",
 }
 
 
@@ -54,19 +63,26 @@ def source_schema(name: str) -> StructType:
     return StructType.fromDDL(SOURCES[name])
 
 
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, data_dir: Sources, name: str) -> DataFrame:
     """Read a source table with exactly its declared columns and types."""
-    path = source_path(data_dir, name)
+    is_named = isinstance(data_dir, Mapping)
+    place = data_dir.get(name) if is_named else source_path(data_dir, name)
+    if place is None:
+        raise MissingSourceError(f"No table is named for the source {name}.")
+    label = place.name if isinstance(place, DatabaseTable) else place
     try:
-        rows = spark.read.parquet(path)
-    except AnalysisException as error:
-        raise MissingSourceError(f"Source {name} was not found at {path}.") from error
-    declared = source_schema(name)
-    missing = [column for column in declared.names if column not in rows.columns]
+        if isinstance(place, DatabaseTable):
+            rows = place.read(spark)
+        else:
+            rows = spark.table(place) if is_named else spark.read.parquet(place)
+    except (AnalysisException, Py4JJavaError) as error:
+        raise MissingSourceError(f"Source {name} was not found at {label}.") from error
+    declared, found = source_schema(name), {column.lower() for column in rows.columns}
+    missing = [column for column in declared.names if column not in found]
     if missing:
-        raise MissingSourceError(f"Source {name} at {path} lacks {', '.join(missing)}.")
+        raise MissingSourceError(f"Source {name} at {label} lacks {', '.join(missing)}.")
     return rows.to(declared)
 
 
-def read_sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_sources(spark: SparkSession, data_dir: Sources, *names: str) -> list[DataFrame]:
     return [read_source(spark, data_dir, name) for name in names]

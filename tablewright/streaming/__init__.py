@@ -4,4 +4,5 @@ Each job takes a stream from :mod:`~tablewright.streaming.landing` and a ``targe
 holds its tables and its checkpoint, and returns the started query. That runs every minute, or with
 ``drain`` until the files that have landed are used up. Started again on the same target, it resumes
 without losing or doubling anything. No job has a watermark: a row counts however late it comes.
+A landed record that can't be read is set aside with its file and raw text, and stops nothing.
 """

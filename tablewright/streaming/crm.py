@@ -4,26 +4,23 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.functions.numbers import DECREASING, INCREASING
-from tablewright.plans.crm.load import CrmTables
-from tablewright.plans.crm.trend import AgeTrend, births, trend_direction
+from tablewright.plans.crm.load import CrmTables, parse_once
+from tablewright.plans.crm.trend import AgeTrend, births, send_trend_alerts
 from tablewright.session import concurrently
-from tablewright.sources.stored import REMOVED, KeyedTable
 from tablewright.streaming.landing import start_loads
 
 
 def ingest_customers(lines: DataFrame, target: str, drain: bool = False) -> StreamingQuery:
     """Load each arriving line into the ``CrmTables`` at ``target`` exactly once."""
-    return start_loads(lines, CrmTables(lines.sparkSession, target).load_numbered, target, drain)
+    tables = CrmTables(lines.sparkSession, target)
 
+    def load(rows: DataFrame, number: int) -> None:
+        tables.store(parse_once(rows), number)
 
-def alerts_table(spark: SparkSession, target: str, direction: str) -> KeyedTable:
-    """The output for the ``increasing`` or the ``decreasing`` alerts."""
-    columns = "created_at timestamp_ntz NOT NULL, alert string NOT NULL"
-    return KeyedTable(spark, f"{target}/alerts/{direction}", columns, ["created_at"])
+    return start_loads(lines, load, target, drain, "crm-ingest", ["customers"])
 
 
 def follow_age_trend(lines: DataFrame, target: str, drain: bool = False) -> StreamingQuery:
@@ -34,19 +31,14 @@ def follow_age_trend(lines: DataFrame, target: str, drain: bool = False) -> Stre
     """
     spark = lines.sparkSession
     tables, trend = CrmTables(spark, target), AgeTrend(spark, target)
-    outputs = {name: alerts_table(spark, target, name) for name in (INCREASING, DECREASING)}
 
-    def report(rows: DataFrame, number: int) -> None:
-        runs = trend.extend(births(rows), tables.customers.read(before_load=number), number)
-        alerts = (
-            partial(output.merge, runs.withColumn(REMOVED, trend_direction() != name), number)
-            for name, output in outputs.items()
-        )
-        concurrently(spark, *alerts)
+    def report(parsed: DataFrame, number: int) -> None:
+        earlier = partial(tables.customers.read, before_load=number)
+        runs = trend.extend(births(parsed.where("reason IS NULL")), earlier, number)
+        send_trend_alerts(runs, target, number)
 
     def load(rows: DataFrame, number: int) -> None:
-        concurrently(
-            spark, lambda: tables.load_numbered(rows, number), lambda: report(rows, number)
-        )
+        parsed = parse_once(rows)
+        concurrently(spark, partial(tables.store, parsed, number), partial(report, parsed, number))
 
-    return start_loads(lines, load, target, drain)
+    return start_loads(lines, load, target, drain, "age-trend", ["customers"])

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.operators.changes import as_inserts, edits_of, version_periods
 from tablewright.operators.joins import join_null_safe
 from tablewright.plans.shop.customers import EDITED_VALUES
-from tablewright.plans.shop.incremental import LossTable
+from tablewright.plans.shop.incremental import LossTable, customer_days
 from tablewright.plans.shop.reports import invalid_card_holders
 from tablewright.session import checkpoint
-from tablewright.sources.stored import KeyedTable, StoredTable
+from tablewright.sources.stored import KEY_BUCKETS, KeyedTable, StoredTable, key_bucket
 from tablewright.streaming.landing import start_loads
 
 
@@ -24,48 +24,60 @@ def follow_fraud_loss(
     holders = checkpoint(invalid_card_holders(customers))
 
     def load(rows: DataFrame, number: int) -> None:
-        table.adjust(rows.join(holders, "customerid").withColumn("sign", F.lit(1)), number)
+        losses = customer_days(rows).join(holders, "customerid")
+        table.adjust(losses.withColumn("sign", F.lit(1)), number)
 
-    return start_loads(orders.select("customerid", "orderdate", "netamount"), load, target, drain)
+    return start_loads(orders, load, target, drain, "fraud-loss")
 
 
 def loss_table(spark: SparkSession, target: str) -> LossTable:
     return LossTable(spark, f"{target}/loss")
 
 
-def customer_history_table(spark: SparkSession, target: str) -> KeyedTable:
+def customer_history_table(
+    spark: SparkSession, target: str, buckets: int = KEY_BUCKETS
+) -> KeyedTable:
     columns = """customerid bigint NOT NULL, country string, creditcard string,
         valid_from timestamp_ntz NOT NULL, valid_to timestamp_ntz"""
-    return KeyedTable(spark, f"{target}/history", columns, ["customerid", "valid_from"])
+    key, bucket = ["customerid", "valid_from"], key_bucket("customerid", buckets)
+    return KeyedTable(spark, f"{target}/history", columns, key, bucket)
 
 
 def follow_customer_history(
-    log: DataFrame, customers: DataFrame, target: str, drain: bool = False
+    log: DataFrame,
+    customers: DataFrame,
+    target: str,
+    drain: bool = False,
+    buckets: int = KEY_BUCKETS,
 ) -> StreamingQuery:
     """Keep :func:`customer_history_table` from arriving edits, starting from ``customers``.
 
     A late edit can split or merge stored versions, and can give effect to an edit that had changed
     nothing. All edits are therefore kept, and a batch derives anew the versions of the customers it
-    touches, storing only those that differ.
+    touches, storing only those that differ. It reads only their ``buckets``, so choose many more of
+    those than a batch has customers.
     """
     spark = log.sparkSession
-    history = customer_history_table(spark, target)
+    history = customer_history_table(spark, target, buckets)
     journal = StoredTable(
         spark,
         f"{target}/edits",
         """customerid bigint NOT NULL, country string, creditcard string,
         edited_at timestamp_ntz NOT NULL, edit_id bigint, op string NOT NULL""",
+        key_bucket("customerid", buckets),
     )
     if not history.exists():
         opening = as_inserts(customers)
         journal.append(opening, load=0)
         history.replace(opening.selectExpr("*", "edited_at AS valid_from", "NULL AS valid_to"), 0)
 
-    def load(edits: DataFrame, number: int) -> None:
+    def load(rows: DataFrame, number: int) -> None:
+        edits = edits_of(rows, "customerid", EDITED_VALUES)
         journal.append(edits, number)
-        touched = edits.select("customerid").distinct()
-        entries = join_null_safe(journal.read(), touched, ["customerid"], "left_semi")
+        touched = checkpoint(edits.select("customerid").distinct())
+        entries = journal.read(partitions=journal.partitions_of(touched))
+        entries = join_null_safe(entries, touched, ["customerid"], "left_semi")
         versions = version_periods(entries, "customerid", EDITED_VALUES)
-        history.exchange(history.read(only=touched), versions, number)
+        history.exchange(history.look_up(touched), versions, number)
 
-    return start_loads(edits_of(log, "customerid", EDITED_VALUES), load, target, drain)
+    return start_loads(log, load, target, drain, "customer-history")

@@ -8,12 +8,36 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import broadcast_if_small, join_null_safe
+from tablewright.operators.joins import broadcast_if_small, join_null_safe, join_to_groups
 from tablewright.plans.crm.feed import valid_people
 from tablewright.plans.positions.feed import read_country_lookup, usable_positions
-from tablewright.plans.shop.models import fraud_loss_by_country_day
+from tablewright.plans.shop.incremental import LossTable, fraud_loss_upsert
+from tablewright.plans.shop.models import fraud_loss_by_country_day, fraud_orders
+from tablewright.plans.shop.orders import orders_on_invalid_cards
+from tablewright.plans.shop.reports import fraud_loss_trend, read_shop
+from tablewright.plans.warehouse.facts import customer_months
 from tablewright.session import CHECKPOINT_DIR, scratch_folder, shared_folder, spread
-from tablewright.sources.tables import read_source
+from tablewright.sources.tables import read_source, source_path
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
+
+@pytest.fixture(scope="module")
+def busy_customer_dir(spark, sample_dir, tmp_path_factory):
+    """A shop in which one holder of an invalid card has placed 50,000 more orders on one day."""
+    folder = str(tmp_path_factory.mktemp("busy"))
+    order = orders_on_invalid_cards(spark, sample_dir).dropna().first().orderid
+    for name in ("store_orders", "store_customers", "source_edits"):
+        rows = read_source(spark, sample_dir, name)
+        if name == "store_orders":
+            new_ids = F.expr("explode(sequence(-50000L, -1L))")
+            rows = rows.union(rows[rows.orderid == order].withColumn("orderid", new_ids))
+        rows.repartition(8).write.parquet(source_path(folder, name))
+    return folder
 
 
 def plan_of(rows, mode="formatted"):
@@ -44,13 +68,7 @@ def test_customer_lines_are_split_once(spark, sample_dir):
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        }
-    )
+    configure(NO_BROADCASTS | SMALL_PARTITIONS)
     rows = spark.range(200_000, numPartitions=8).selectExpr("id", "IF(id % 5 = 0, id, -1) AS k")
     joined = join_null_safe(rows, rows.groupBy("k").agg(F.min("id").alias("first")), ["k"])
     total = joined.agg(F.sum(F.col("id") - F.col("first")))
@@ -58,9 +76,41 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, configure)
     assert "skew=true" in plan_of(total, "simple")
 
 
+def test_a_busy_customers_orders_are_split_or_summed_before_the_join(
+    spark, configure, busy_customer_dir
+):
+    def is_split(rows):
+        rows.collect()
+        return "skew=true" in plan_of(rows, "simple")
+
+    configure(NO_BROADCASTS | SMALL_PARTITIONS)
+    assert is_split(fraud_orders(spark, busy_customer_dir))
+    assert not is_split(customer_months(*read_shop(spark, busy_customer_dir)))
+    assert not is_split(fraud_loss_trend(spark, busy_customer_dir))
+
+
+def test_the_loss_upkeep_joins_totals_and_not_orders(spark, busy_customer_dir, monkeypatch):
+    joined = []
+    monkeypatch.setattr(LossTable, "adjust", lambda _, rows, load: joined.append(rows.count()))
+    fraud_loss_upsert(spark, busy_customer_dir, cutoffs=[])
+    assert 0 < sum(joined) < 2500
+
+
+def test_filtering_by_card_sorts_nothing(spark, sample_dir):
+    assert "rangepartitioning" not in plan_of(orders_on_invalid_cards(spark, sample_dir))
+
+
+def test_the_rows_of_hot_groups_are_not_shuffled_to_meet_them(spark, configure):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(60_000, numPartitions=6).selectExpr("IF(id % 3 = 0, NULL, id div 2) AS k")
+    joined = join_to_groups(rows, rows.groupBy("k").count(), ["k"], "count")
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 6000
+
+
 @pytest.mark.parametrize(("summary_rows", "is_broadcast"), [(10, True), (11, False)])
 def test_only_a_small_summary_is_broadcast(spark, configure, summary_rows, is_broadcast):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(NO_BROADCASTS)
     summary = broadcast_if_small(spark.range(summary_rows), max_rows=10)
     plan = plan_of(join_null_safe(spark.range(100), summary, ["id"]))
     assert ("BroadcastHashJoin" in plan) == is_broadcast

@@ -1,27 +1,34 @@
 """The batch jobs on files, run as a user would. All people and phones are made up for the tests."""
 
+import math
 import os
 from datetime import UTC, datetime
 from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.cli import parse_arguments
 from tablewright.operators.missing import nan_to_null
-from tablewright.plans.crm.load import CrmTables
-from tablewright.plans.crm.trend import AgeTrend
+from tablewright.plans.crm import duckdb_sql as crm_sql
+from tablewright.plans.crm.database import CrmDatabase
+from tablewright.plans.crm.load import CrmTables, quarantine_rejects
+from tablewright.plans.crm.trend import AgeTrend, alerts_table
 from tablewright.plans.phones import duckdb_sql as phone_sql
 from tablewright.plans.phones.merge import prepare_phones
 from tablewright.plans.phones.profiling import PHONE_TABLES, profile_csv_files
+from tablewright.plans.phones.staging import stage_phone_files
 from tablewright.plans.positions import duckdb_sql as position_sql
-from tablewright.plans.positions.feed import read_country_lookup, read_polls
+from tablewright.plans.positions.archive import archive_polls, position_archive
+from tablewright.plans.positions.feed import read_country_lookup, read_polls, usable_positions
 from tablewright.plans.positions.log import PositionLog
 from tablewright.plans.world import duckdb_sql as world_sql
+from tablewright.sources.database import Database, DatabaseTable
 from tablewright.sources.files import read_csv, write_csv
 from tablewright.sources.tables import read_source, source_path
 from tests.awkward_tables import person
-from tests.comparison import assert_matches_sql, assert_rows, connect
+from tests.comparison import assert_matches_sql, assert_rows, connect, rows_of
 from tests.interruption import interrupted_at
 
 
@@ -50,6 +57,16 @@ def test_phones_are_prepared_from_plain_csv_files(spark, sample_dir, tmp_path):
     assert_rows(cleaned, [row[1:] for row in expected.fetchall()])
 
 
+def test_a_rerun_replaces_the_staged_phones(spark, awkward_dir, tmp_path):
+    specs, listings = (nan_to_null(read_source(spark, awkward_dir, name)) for name in PHONE_TABLES)
+    paths = [str(tmp_path / name) for name in ("specs", "listings", "target")]
+    for rows, path in zip((specs, listings), paths):
+        write_csv(rows.select(rows.columns[::-1]), path)
+    run_command(spark, "stage-phones", *paths)
+    expected = specs.join(listings.replace("", None), "row_no", "full")
+    assert_rows(stage_phone_files(spark, *paths), rows_of(expected))
+
+
 def test_csv_files_of_unknown_layout_are_profiled(spark, awkward_dir, tmp_path):
     paths = {name: str(tmp_path / name) for name in PHONE_TABLES}
     for name, path in paths.items():
@@ -102,6 +119,71 @@ def test_customer_files_are_loaded_once_and_move_the_trend(spark, tmp_path):
     )
 
 
+def test_compaction_rewrites_only_changed_days_into_few_files(spark, sample_dir, tmp_path):
+    def files():
+        named = archive.read().groupBy("event_date", F.input_file_name().alias("file")).count()
+        return named.toPandas()
+
+    archive = position_archive(spark, str(tmp_path / "archive"))
+    polls = read_source(spark, sample_dir, "position_feed")
+    is_late = F.col("poll_id") == usable_positions(polls).first().poll_id
+    loads = [*polls.where(~is_late).randomSplit([1.0] * 3, seed=1), polls.where(is_late)]
+    for load, rows in enumerate(loads[:3]):
+        archive_polls(archive, rows, load)
+    before = rows_of(archive.read())
+    with interrupted_at("archive"):
+        archive.compact(rows_per_file=20)
+    assert_rows(archive.read(), before)
+    archive.compact(rows_per_file=20)
+    earlier = set(files().file)
+    for load in (1, 3):
+        archive_polls(archive, loads[load], load)
+    archive.compact(rows_per_file=20)
+
+    assert_matches_sql(archive.read(), position_sql.ARCHIVED_POSITIONS, sample_dir)
+    now = files()
+    assert now[~now.file.isin(earlier)].event_date.nunique() == 1 and now["count"].max() <= 20
+    for _, day in now.groupby("event_date"):
+        assert len(day) <= 2 * math.ceil(day["count"].sum() / 20)
+
+
+def test_a_database_load_that_stops_between_its_tables_can_be_retried(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def stop_at_the_trend(table, rows, append=DatabaseTable.append_new):
+        if table == job.trend:
+            raise OSError("interrupted for the test")
+        append(table, rows.where("id % 2 = 0"))
+
+    job = CrmDatabase(spark, Database.embedded(), str(tmp_path))
+    lines, is_early = read_source(spark, awkward_dir, "crm_feed"), F.expr("run_at < '2025-03-01'")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(DatabaseTable, "append_new", stop_at_the_trend)
+        job.load(lines.where(is_early))
+    with pytest.raises(ValueError, match="has to be finished first"):
+        job.load(lines.where(~is_early))
+    for part in (is_early, ~is_early, is_early):
+        job.load(lines.where(part))
+
+    assert_matches_sql(job.customers.read(spark), crm_sql.LOADED_CUSTOMERS, awkward_dir)
+    assert_matches_sql(job.summary(), crm_sql.RUNS_WITH_CUSTOMERS, awkward_dir)
+    assert_matches_sql(job.rejects.read(), crm_sql.REJECTED_LINES, awkward_dir)
+    for direction in ("increasing", "decreasing"):
+        expected = job.summary().where(F.col("alert").contains(direction))
+        sent = alerts_table(spark, str(tmp_path), direction).read()
+        assert_rows(sent, rows_of(expected.select(sent.columns)))
+    with pytest.raises(ValueError, match="other customers"):
+        job.load(lines.where(is_early).withColumn("file_id", F.bitwise_not("file_id")))
+
+
+def test_rejected_lines_get_a_folder_per_reason(spark, awkward_dir, tmp_path):
+    rejects = quarantine_rejects(read_source(spark, awkward_dir, "crm_feed"), str(tmp_path))
+    counts = rows_of(rejects.groupBy("reason").count())
+    assert len(counts) > 1
+    for reason, count in counts:
+        assert spark.read.text(str(tmp_path / "quarantine" / f"reason={reason}")).count() == count
+
+
 def test_any_report_can_be_written_from_the_command_line(spark, sample_dir, tmp_path):
     output = str(tmp_path / "report")
     run_command(spark, "report", "country_summary", sample_dir, "--output", output)

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.times import time_literal
 from tablewright.operators.history import SnapshotHistory, versions_as_of
 from tablewright.plans.crm import duckdb_sql as crm_sql
-from tablewright.plans.crm.feed import read_lines
+from tablewright.plans.crm.feed import read_people
 from tablewright.plans.crm.trend import AgeTrend, births
 from tablewright.plans.shop.customers import CustomerTable
 from tablewright.plans.shop.incremental import FraudLossMaintenance
+from tablewright.session import checkpoint
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.interruption import interrupted_at
 
@@ -108,13 +110,13 @@ def test_edits_retract_and_move_losses_also_after_a_stop(spark, frame, tmp_path)
 
 
 def test_a_rebuilt_age_trend_can_be_extended(spark, awkward_dir, tmp_path):
-    people, created = births(read_lines(spark, awkward_dir)), F.col("created_at")
+    people, created = checkpoint(births(read_people(spark, awkward_dir))), F.col("created_at")
     cuts = [datetime(2025, 2, 27, 9), datetime(2025, 2, 27, 23), datetime(2025, 3, 2), datetime.max]
     trend = AgeTrend(spark, str(tmp_path))
     trend.rebuild(people.where(created < time_literal(cuts[0])))
     for load, (start, end) in enumerate(pairwise(map(time_literal, cuts))):
         arrived = people.where((created >= start) & (created < end))
-        trend.extend(arrived, people.where(created < start), load)
+        trend.extend(arrived, partial(people.where, created < start), load)
     assert_matches_sql(trend.read(), crm_sql.AGE_TREND, awkward_dir)
 
 

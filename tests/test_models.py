@@ -6,14 +6,16 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from tablewright.cli import parse_arguments
 from tablewright.plans.refresh import refresh_models
 from tablewright.plans.shop import duckdb_sql as shop_sql
-from tablewright.plans.shop.models import fraud_loss_by_country_day
+from tablewright.plans.shop.models import LossRestatement, fraud_loss_by_country_day, fraud_orders
 from tablewright.plans.shop.orders import orders_by_date
 from tablewright.plans.world import duckdb_sql as world_sql
 from tablewright.plans.world.models import language_speakers
-from tablewright.sources.tables import MissingSourceError, source_path
-from tests.comparison import assert_rows, connect
+from tablewright.sources.database import Database
+from tablewright.sources.tables import SOURCES, MissingSourceError, read_source, source_path
+from tests.comparison import assert_matches_sql, assert_rows, connect
 
 
 @pytest.fixture
@@ -64,6 +66,37 @@ def test_a_view_follows_its_sources_and_a_table_waits_for_the_next_run(spark, da
     assert is_empty("language_speakers")
 
 
+def test_the_live_loss_follows_a_catalog_table_and_a_database(spark, frame, tmp_path):
+    def order(number, buyer):
+        return frame(SOURCES["store_orders"], [(number, None, buyer, number, None, None, None)])
+
+    name, database = f"orders_{uuid.uuid4().hex}", Database.embedded()
+    order(10, 1).write.saveAsTable(name, path=str(tmp_path / "orders"))
+    accounts = database.table("accounts", SOURCES["store_customers"], "customerid")
+    cards = [(1, "", "", "", "A", "", "17"), (2, "", "", "", "B", "", "17")]
+    accounts.append_new(frame(SOURCES["store_customers"], cards))
+    loss = LossRestatement(spark, {"store_orders": name, "store_customers": accounts})
+    order(20, 2).write.insertInto(name)
+    accounts.execute(spark, """UPDATE accounts SET "creditcard" = '18' WHERE "customerid" = 1""")
+    assert_rows(loss.read(), [(None, "A", 1, 10, 0, None), (None, "B", 0, None, 1, 20)])
+
+    absent = database.table("absent", "id int", "id")
+    for place, problem in [(None, "No table"), (absent, "not found"), (name, "lacks firstname")]:
+        with pytest.raises(MissingSourceError, match=problem):
+            LossRestatement(spark, {"store_orders": name, "store_customers": place})
+
+
+def test_a_report_runs_on_the_tables_of_a_catalog_database(spark, awkward_dir, target, tmp_path):
+    database, output = target["database"], str(tmp_path / "report")
+    spark.sql(f"CREATE DATABASE {database}")
+    for source in ("world_cities", "world_countries"):
+        read_source(spark, awkward_dir, source).write.saveAsTable(f"{database}.{source}")
+    command = ["report", "largest_city_per_country", f"catalog:{database}", "--output", output]
+    options = parse_arguments(command)
+    options.run(spark, options)
+    assert_matches_sql(spark.read.parquet(output), world_sql.LARGEST_CITY_PER_COUNTRY, awkward_dir)
+
+
 def test_a_model_switches_between_view_and_table(spark, awkward_dir, target):
     name = "fraud_orders"
     for kind, table_type in [("view", "VIEW"), ("table", "EXTERNAL"), ("view", "VIEW")]:
@@ -82,7 +115,7 @@ def test_nothing_is_published_if_a_source_or_column_is_missing(spark, data_dir,
     assert not spark.catalog.databaseExists(target["database"])
 
 
-@pytest.mark.parametrize("query", [fraud_loss_by_country_day, orders_by_date])
+@pytest.mark.parametrize("query", [fraud_orders, fraud_loss_by_country_day, orders_by_date])
 def test_dates_ascend_with_nulls_last(spark, awkward_dir, query):
     days = [row.orderdate for row in query(spark, awkward_dir).collect()]
     assert None in days and days == [*sorted(filter(None, days)), *[None] * days.count(None)]

@@ -1,5 +1,6 @@
 """Files, stored tables and databases."""
 
+import csv
 import random
 import uuid
 
@@ -8,9 +9,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.sources import files
+from tablewright.sources import csv_records, files
 from tablewright.sources.database import DatabaseTable
-from tablewright.sources.stored import REMOVED, KeyedTable, StoredTable
+from tablewright.sources.stored import REMOVED, KeyedTable, StoredTable, key_bucket
 from tests.comparison import assert_rows
 
 COLUMNS = "k int, v string"
@@ -42,14 +43,59 @@ def test_records_are_numbered_through_files_and_splits(spark, configure, tmp_pat
     for name, numbers in contents.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in ["k", *numbers]))
     schema = StructType.fromDDL("row_no bigint, k int")
-    records = files.read_csv_records(spark, str(tmp_path), schema, multiline)
+    records = csv_records.read_csv_records(spark, str(tmp_path), schema, multiline)
     assert_rows(records, [(number, number) for number in range(405)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_one_file_with_quoted_line_breaks_is_parsed_by_many_tasks(
+    spark, configure, tmp_path, line_end
+):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    chance = random.Random(7)
+
+    def text():
+        return "".join(chance.choices('a ,,""\\\n\n\r#é😀', k=chance.randint(1, 8)))
+
+    rows = [(text(), text()) for _ in range(1500)]
+    rows[700] = ('spans,"several\n\n' * 300, "splits")
+    with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("a", "b"), *rows])
+        file.write(f'{line_end}5.5" wide,stray{line_end}last,"no line end"')
+    rows += [('5.5" wide', "stray"), ("last", "no line end")]
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 30
+    schema = StructType.fromDDL("row_no bigint, a string, b string")
+    records = csv_records.read_csv_records(spark, str(tmp_path), schema, multiline=True)
+    assert_rows(records, [(number, *row) for number, row in enumerate(rows)])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_each_files_columns_are_matched_by_its_header(spark, tmp_path, multiline):
+    def read():
+        schema = StructType.fromDDL("row_no bigint, fc int, ram_size int")
+        return csv_records.read_csv_records(spark, str(tmp_path), schema, multiline)
+
+    contents = ["fc,ram_size\n1,2\n", "RAM Size,other,FC\n4,x,3\noops\n", "", "fc,ram_size\n"]
+    for name, content in zip("abcd", contents):
+        (tmp_path / f"{name}.csv").write_text(content)
+    assert_rows(read(), [(0, 1, 2), (1, 3, 4), (2, None, None)])
+    (tmp_path / "e.csv").write_text("fc,memory\n5,6\n")
+    with pytest.raises(csv_records.MissingColumnError, match="e.csv lacks ram_size"):
+        read()
+
+
+def test_a_file_cut_off_inside_quotes_leaves_the_next_one_alone(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('k,v\n1,"cut\noff')
+    (tmp_path / "b.csv").write_text("k,v\n2,whole\n")
+    schema = StructType.fromDDL(f"row_no bigint, {COLUMNS}")
+    records = csv_records.read_csv_records(spark, str(tmp_path), schema, multiline=True)
+    assert_rows(records, [(0, 1, "cut\noff"), (1, 2, "whole")])
+
+
 def test_types_are_inferred_from_every_record(spark, tmp_path):
     lines = ["whole,late.point,huge,suffix,none", *["1,1,1,1,"] * 500, f"-7,1.5,{2**63},1d,"]
     (tmp_path / "a.csv").write_text("\n".join(lines))
-    table = files.read_csv_inferred(spark, str(tmp_path))
+    table = csv_records.read_csv_inferred(spark, str(tmp_path))
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "double", "string", "string"]
     assert_rows(table.where("whole < 0"), [(-7, 1.5, float(2**63), "1d", None)])
 
@@ -96,11 +142,12 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, frame, tmp_path):
     assert_rows(table.read(), [(1, "a")])
     table.replace(frame(COLUMNS, [(2, "b")]))
     assert_rows(table.read(), [(2, "b")])
-    assert len(table.unused_folders()) == len(list(tmp_path.iterdir())) - 1
+    assert len(table.unused_folders()) == len(list(tmp_path.glob("*/load_*/part=*"))) - 1 >= 2
 
 
-def test_merges_act_like_a_dictionary_across_compactions(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], compact_every=2)
+@pytest.mark.parametrize("partition_by", [None, "k % 3"])
+def test_merges_act_like_a_dictionary_across_compactions(spark, frame, tmp_path, partition_by):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], partition_by, compact_every=2)
     chance, expected = random.Random(8), {}
     for load in range(6):
         keys = chance.sample([None, *range(6)], 4)
@@ -121,6 +168,27 @@ def test_a_compacted_table_needs_one_folder_and_still_knows_its_loads(spark, fra
     assert_rows(table.read(), [(1, "a"), (2, "a"), (3, "b")])
 
 
+def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], key_bucket("k", 8))
+    for value in ("old", "new"):
+        table.merge(frame(COLUMNS, [(key, value) for key in range(100)]))
+    found = table.look_up(frame("k bigint", [(7,)]))
+    assert_rows(found, [(7, "new")])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 16)
+    with pytest.raises(ValueError, match="partitioned by"):
+        KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], key_bucket("k", 9)).read()
+
+
+def test_loads_are_found_across_their_outer_folders(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("tablewright.sources.stored._LOADS_PER_FOLDER", 2)
+    table = StoredTable(spark, str(tmp_path), COLUMNS)
+    for load in (1, 2, 3, 5, 6, 2):
+        table.append(frame(COLUMNS, [(load, "a")]), load, notes={f"at_{load % 2}": load})
+    assert len(list(tmp_path.iterdir())) == 3 and not table.has_load(4)
+    assert table.notes() == {"at_0": 6, "at_1": 5}
+    assert_rows(table.read(before_load=3), [(1, "a"), (2, "a")])
+
+
 def test_exchange_touches_only_the_given_rows(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"])
     table.replace(frame(COLUMNS, [(1, "other"), (2, "same"), (3, "old"), (4, "gone")]))

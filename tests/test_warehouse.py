@@ -8,10 +8,12 @@ import pytest
 from tablewright.operators.audit import RuleViolation
 from tablewright.operators.dimensions import DateDimension, Dimension
 from tablewright.plans.warehouse import facts
+from tablewright.plans.warehouse.fulfilment import OrderFulfilment
 from tablewright.plans.warehouse.inferred import InferringLoader
 from tablewright.sources.stored import StoredTable
 from tablewright.sources.tables import read_sources
 from tests.comparison import assert_rows, rows_of
+from tests.interruption import interrupted_at
 
 MEMBERS = "code bigint, name string"
 
@@ -118,6 +120,58 @@ def test_orders_share_a_version_until_its_values_change_or_it_is_deleted(frame,
     assert [keys.index(key) for key in keys] == [0, 0, 0, 3, 4, 5, 5] and keys[3] == -1
 
 
+def test_an_edit_of_any_age_overrides_the_stored_row_and_dates_have_members(frame, tmp_path):
+    order = (1, 1, datetime(2024, 5, 2), date(2024, 5, 1), None)
+    edit = (1, datetime(1899, 1, 1), "update", 1, "edited", "0")
+    customer = "customerid bigint, country string, creditcard string"
+    times = "entered_at timestamp_ntz, orderdate date"
+    star = facts.load_versioned_order_star(
+        frame(f"orderid bigint, customerid bigint, {times}, netamount int", [order]),
+        frame(customer, [(1, "stored", "0")]),
+        frame(f"edit_id bigint, edited_at timestamp_ntz, op string, {customer}", [edit]),
+        str(tmp_path),
+    )
+    assert_rows(star.select("country", "calendar_date"), [("edited", date(2024, 5, 1))])
+
+
+def test_a_placeholder_counts_its_early_orders_over_loads_and_retries(spark, frame, tmp_path):
+    def load(*days):
+        columns = "orderid bigint, customerid bigint, entered_at timestamp_ntz, netamount int"
+        loader.load_orders(frame(columns, [(day, 1, datetime(2024, 1, day), 0) for day in days]))
+
+    loader = InferringLoader(spark, str(tmp_path))
+    load(5)
+    with interrupted_at("fact_order_inferred", after_commit=True):
+        load(3, 6)
+    load(3, 6)
+    load(7)
+    loader.load_customers(frame("customerid bigint, country string", [(1, "known")]))
+    load(1)
+    members = loader.inferred_members().drop("customer_key")
+    assert_rows(members, [(1, datetime(2024, 1, 3), 4, True, "known")])
+    assert loader.facts.read().count() == 5
+
+
+def test_lines_wait_for_their_order_and_later_ones_update_it(spark, frame, tmp_path):
+    def load(number, orders, lines):
+        table.load(
+            frame("o_orderkey bigint, o_orderdate timestamp_ntz", orders),
+            frame("l_orderkey bigint, l_shipdate timestamp_ntz, l_extendedprice double", lines),
+            number,
+        )
+
+    table = OrderFulfilment(spark, str(tmp_path))
+    load(1, [], [(1, datetime(2024, 1, 8), 2.0), (9, datetime(2024, 1, 9), 1.0)])
+    assert_rows(table.read(), [])
+    for _ in range(2):
+        load(2, [(1, datetime(2024, 1, 10)), (2, None)], [(1, None, float("nan"))])
+    load(3, [], [(1, datetime(2024, 2, 1, 23), 0.5)])
+    assert_rows(
+        table.read(),
+        [(1, 20240110, 20240108, 20240201, 3, 2.5, -2, 22), (2, -1, -1, -1, 0, None, None, None)],
+    )
+
+
 def test_a_placeholder_is_completed_under_its_key(spark, frame, tmp_path):
     loader, customers = InferringLoader(spark, str(tmp_path)), "customerid bigint, country string"
     orders = [(n, buyer, datetime(2024, 1, 1), None) for n, buyer in enumerate([None, 1, 2, 3])]
@@ -136,8 +190,8 @@ def test_a_placeholder_is_completed_under_its_key(spark, frame, tmp_path):
 
 
 def test_one_month_of_the_monthly_fact_can_be_replaced(frame, tmp_path):
-    def load(amount, months):
-        rows = [(1, date(2024, month, 31), Decimal(amount)) for month in (1, 3)]
+    def load(amount, months, with_orders=(1, 3)):
+        rows = [(1, date(2024, month, 31), Decimal(amount)) for month in with_orders]
         orders = frame("customerid bigint, orderdate date, netamount decimal(12,2)", rows)
         nobody = frame("customerid bigint", [])
         stored = facts.load_customer_months(orders, nobody, str(tmp_path), months)
@@ -145,3 +199,4 @@ def test_one_month_of_the_monthly_fact_can_be_replaced(frame, tmp_path):
 
     assert load(5, None) == [(-1, 1, 5), (-1, 2, 0), (-1, 3, 5)]
     assert load(7, [date(2024, 3, 1)]) == [(-1, 1, 5), (-1, 2, 0), (-1, 3, 7)]
+    assert load(9, [date(2024, 3, 1)], with_orders=[1]) == [(-1, 1, 5), (-1, 2, 0)]
