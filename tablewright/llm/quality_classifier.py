@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import sum_over_partitions
 from tablewright.llm.calibration import IsotonicCurve, one_label_each
-from tablewright.llm.expressions import or_empty, symbol_count, words_of
+from tablewright.llm.expressions import SYMBOL, or_empty, words_of
 from tablewright.session import checkpoint
 
 FEATURES = 256
@@ -77,8 +77,8 @@ class QualityModel:
 def score_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """Fit a model to the documents that have ``labels`` (doc_id, label), and score all documents.
 
-    Returns, for every row, ``doc_id`` and ``score``: the probability of the label 1. It depends only
-    on the text, which is read once and in full. The options are those of :func:`fit_quality_model`.
+    Returns, for every row, ``doc_id`` and ``score``: the probability of the label 1. It depends
+    only on the text, which is read once and in full. For the options see :func:`fit_quality_model`.
 
     A null text counts as empty, and is scored like any other. Null and contradictory labels are
     ignored. Without any label, every score is 0.5.
@@ -91,7 +91,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``statistics``, an array of measures of the text's size, variety and make-up."""
+    """``doc_id``, and the array ``statistics`` of the text's size, variety and make-up."""
     parts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).withColumns(
         {"words": words_of("text"), "lines": F.split("text", "\n"), "chars": F.length("text")}
     )
@@ -133,7 +133,8 @@ def fit_quality_model(
         leverage = np.einsum("ij,ij->i", design @ inverse, design)
         score = ((design @ weights - leverage * label) / (1 - leverage)).clip(0, 1)
         bins = (score * (_CALIBRATION_BINS - 1)).round().astype(int)
-        return np.column_stack([np.bincount(bins, x, _CALIBRATION_BINS) for x in (None, score, label)])
+        summed = (None, score, label)
+        return np.column_stack([np.bincount(bins, each, _CALIBRATION_BINS) for each in summed])
 
     bins = sum_over_partitions(examples, left_out_scores, (_CALIBRATION_BINS, 3))
     return QualityModel(features, weights, IsotonicCurve.fit(bins))
@@ -156,7 +157,7 @@ def _statistics() -> list[Column]:
         F.log1p(per(words, lines)),
         per(F.size(F.array_distinct("words")), words),
         per(F.size(F.array_distinct("lines")), lines),
-        F.sqrt(per(symbol_count("text"), chars)),
+        F.sqrt(per(F.regexp_count("text", F.lit(f"{SYMBOL}+")), words)),
         share_of(r"\p{Lu}"),
         share_of(r"\p{N}"),
         share_of("[.,;:!?]"),
