@@ -51,7 +51,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def sum_over_partitions(
     rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of one array per batch. Tasks add up their own, and a shuffle by cell adds the rest."""
+    """The sum of one array per batch: first within each task, then through a shuffle by cell."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(summand, batches), np.zeros(shape)).ravel()

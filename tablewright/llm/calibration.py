@@ -33,7 +33,7 @@ class IsotonicCurve:
 
     @classmethod
     def fit(cls, bins: np.ndarray) -> IsotonicCurve:
-        """Pool adjacent violators. The bins ascend, and hold a count and sums of scores and labels."""
+        """Pool adjacent violators. Ascending bins hold a count and sums of scores and labels."""
         pools: list[np.ndarray] = []
         for pool in bins[bins[:, 0] > 0]:
             while pools and pools[-1][2] / pools[-1][0] > pool[2] / pool[0]:
@@ -55,7 +55,7 @@ class LogisticCurve:
 
     @classmethod
     def fit(cls, scores: np.ndarray, labels: np.ndarray) -> LogisticCurve:
-        """Platt scaling. Its softened targets keep the weights finite where the classes separate."""
+        """Platt scaling. Softened targets keep the weights finite where the classes separate."""
         ones, zeros = labels.sum(), (~labels).sum()
         targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (zeros + 2))
         design = np.column_stack([np.ones(len(scores)), scores])

@@ -67,7 +67,7 @@ def find_exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The one row of each group that :func:`find_exact_duplicates` keeps, with its text unchanged."""
+    """The one row of each group that :func:`find_exact_duplicates` keeps, unchanged."""
     return take_documents(docs, find_exact_duplicates(docs), F.col("kept").cast("int"))
 
 

@@ -13,7 +13,7 @@ SYMBOL = "[#*$%&|<>]"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` reads it for each element."""
+    """``body(value)`` with ``value`` computed once, even if ``body`` reads it for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -45,7 +45,7 @@ def ascii_lower(text: Column | str) -> Column:
 
 
 def shingles_of(words: Column, length: int) -> Column:
-    """Every run of ``length`` words, joined by spaces. Fewer words form one shingle, and none none."""
+    """Every run of ``length`` words, joined by spaces. Fewer words, if any, form one shingle."""
 
     def runs(bound: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(bound) - length, F.lit(0)))

@@ -36,7 +36,7 @@ _WORDS_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities with a row per piece and a column per language, and the languages' priors."""
+    """Log priors, and log probabilities with a row per piece and a column per language."""
 
     vocabulary: Vocabulary
     languages: Sequence[str]

@@ -101,7 +101,7 @@ def text_measures(text: Column, words: Column, repeat_window: int) -> dict[str,
 
 
 def judge_hosts(judged: DataFrame, max_failure_rate: float) -> DataFrame:
-    """Each ``host`` with ``host_documents``, its shrunk ``host_failure_rate`` and ``host_rejected``.
+    """Per ``host``: ``host_documents``, the shrunk ``host_failure_rate`` and ``host_rejected``.
 
     A host is rejected if that rate is above the limit, and also above the rate of all hosts.
     """
@@ -164,7 +164,7 @@ def _starts_of_repeats(runs: Column) -> Column:
 
 
 def _covered(starts: Column, length: int) -> Column:
-    """How many positions lie in any of the spans of ``length`` that begin at ascending ``starts``."""
+    """How many positions lie in the spans of ``length`` that begin at ascending ``starts``."""
 
     def total(bound: Column) -> Column:
         # After the last start there is only a null, which least() skips.

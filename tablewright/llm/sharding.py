@@ -50,7 +50,9 @@ class ShardTree:
             raise ValueError("Weights must be positive and finite.")
 
     @classmethod
-    def balanced(cls, shards: int, shards_per_rack: int = 4, racks_per_region: int = 3) -> ShardTree:
+    def balanced(
+        cls, shards: int, shards_per_rack: int = 4, racks_per_region: int = 3
+    ) -> ShardTree:
         """Shards from 0 with equal shares, which fill one rack and one region after another."""
         racks = [shard // shards_per_rack for shard in range(shards)]
         leaves = [(rack // racks_per_region, rack, shard) for shard, rack in enumerate(racks)]
@@ -72,7 +74,7 @@ class ShardTree:
         return ShardTree({**self.weights, node: weight})
 
     def place(self, key: Column | str) -> Column:
-        """The ``region``, ``rack`` and ``shard`` of a key, as a struct. Null is a key like others."""
+        """The ``region``, ``rack`` and ``shard`` of a key, which may be null, as a struct."""
         parents: list[Node] = [()]
         chosen = F.lit(0)
         for depth in range(1, len(LEVELS) + 1):

@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
-document is compressed with both, and is a hit if the toxic dictionary makes it shorter by at least a
-threshold. The density of hits gives the score. Threshold and score are calibrated on labelled
+document is compressed with both, and is a hit if the toxic dictionary makes it shorter by at least
+a threshold. The density of hits gives the score. Threshold and score are calibrated on labelled
 documents, each compressed with dictionaries that were trained without it.
 
 A toxic document is nearly all ordinary words, and dictionaries trained on whole documents differ
@@ -12,7 +12,6 @@ that set it apart most from the ordinary ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

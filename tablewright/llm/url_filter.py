@@ -66,8 +66,8 @@ def filter_urls(
     probability reaches ``block_from``. Of equally long rules, one that blocks wins.
 
     A URL that is null or lacks ``://`` has an empty host and path. A null or empty one has no score
-    and is allowed, as are all unruled URLs if too few are ruled to calibrate both verdicts. Repeated
-    rows each count, and get the same verdict. URLs of any length are scored in full.
+    and is allowed, as are all unruled URLs if too few are ruled to calibrate both verdicts.
+    Repeated rows each count, and get the same verdict. URLs of any length are scored in full.
     """
     ruled = apply_url_rules(pages, rules).withColumn("row", F.monotonically_increasing_id())
     ruled = checkpoint(ruled.withColumn("held_back", uniform_draw("url") < CALIBRATION_SHARE))
