@@ -16,8 +16,10 @@ from tablewright.llm.batches import SLICE_BYTES, bounded_ranges, cut_bytes, flat
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 NO_PIECE = -1
+MAX_WORD_CHARACTERS = 4096
 
 _SPACE = ord(" ")
+_CONTINUATION_BITS = 0b10
 _ZIPF_OFFSET = 10
 
 
@@ -137,7 +139,11 @@ class Words:
 
 
 def split_words(texts: pa.Array) -> Iterator[Words]:
-    """All words of the texts, in runs of bounded size. A text's first word gets a space as well."""
+    """All words of the texts, in runs of bounded size. A text's first word gets a space as well.
+
+    After ``MAX_WORD_CHARACTERS`` without a break the next word begins, so that a text without
+    spaces takes no more memory and little more time than any other.
+    """
     texts = texts.cast(pa.large_binary())
     marked = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" "))
     data, text_offsets = flat_bytes(marked)
@@ -146,6 +152,11 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
     opens[1:-1] = is_space[1:] & ~is_space[:-1]
     opens[text_offsets] = True
     offsets = np.flatnonzero(opens)
+    for word in np.flatnonzero(np.diff(offsets) > MAX_WORD_CHARACTERS):
+        start, end = offsets[word : word + 2]
+        characters = np.flatnonzero(data[start:end] >> 6 != _CONTINUATION_BITS)
+        opens[start + characters[::MAX_WORD_CHARACTERS]] = True
+    offsets = np.flatnonzero(opens)
     words = cut_bytes(data, offsets)
     for run in bounded_ranges(np.diff(offsets), SLICE_BYTES + SLICE_BYTES // 2):
         encoded = words[run].dictionary_encode()

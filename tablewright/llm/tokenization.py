@@ -45,6 +45,7 @@ def encode_texts(
 
     A null text gives null and an empty one no pieces. Repeated rows get the same pieces, and a null
     id is a key like others. Texts are neither normalised nor shortened, and nothing is shuffled.
+    Where thousands of characters follow without a space, a piece ends at every 4,096th.
     """
     log_weights = alpha * vocabulary.log_probabilities
 
@@ -58,8 +59,8 @@ def encode_texts(
                 columns["round_trip"] = same.fill_null(True)
             yield pa.record_batch(columns)
 
-    doc_id = F.col("doc_id").cast("long")
-    keyed = docs.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("key"), "text")
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    keyed = docs.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("key"), text)
     schema = "doc_id bigint, piece_ids array<int>" + (", round_trip boolean" if verify else "")
     return keyed.mapInArrow(encode, schema)
 
