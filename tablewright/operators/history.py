@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 _VERSION_COLUMNS = """version_id string NOT NULL, updated_at timestamp_ntz NOT NULL,
     valid_from timestamp_ntz NOT NULL, valid_to timestamp_ntz, end_reason string"""
+_IS_SOUND = "key IS NOT NULL AND row_count = 1"
 
 
 class SnapshotHistory:
@@ -79,17 +80,18 @@ class SnapshotHistory:
             return checkpoint(keys.agg(F.count("*").alias("row_count"), row.alias("new")))
 
         snapshots = concurrently(self._spark, *(partial(by_key, at) for at in missing))
+        if missing:
+            self._set_unsound_keys_aside(dict(zip(missing, snapshots)))
         for at, snapshot in zip(missing, snapshots):
-            self._merge(snapshot, at)
+            changes = self._changes(snapshot.where(_IS_SOUND), time_literal(at))
+            self._versions.merge(changes, _load_number(at))
 
-    def _merge(self, snapshot: DataFrame, at: datetime) -> None:
-        is_sound = F.expr("key IS NOT NULL AND row_count = 1")
-        unsound = snapshot.where(~is_sound).withColumn("snapshot_at", time_literal(at))
+    def _set_unsound_keys_aside(self, snapshots: dict[datetime, DataFrame]) -> None:
+        dated = (rows.withColumn("snapshot_at", time_literal(at)) for at, rows in snapshots.items())
+        unsound = reduce(DataFrame.union, dated).where(f"NOT ({_IS_SOUND})")
         if count := unsound.count():
-            self._set_aside.append(unsound, _load_number(at))
-            logger.warning("The snapshot at %s sets %d null or repeated keys aside.", at, count)
-        changes = self._changes(snapshot.where(is_sound), time_literal(at))
-        self._versions.merge(changes, _load_number(at))
+            self._set_aside.append(self._set_aside.without_stored(unsound, ["snapshot_at"]))
+            logger.warning("The snapshots set %d null or repeated keys aside.", count)
 
     def _changes(self, current: DataFrame, at: Column) -> DataFrame:
         """The versions that the snapshot closes and opens."""

@@ -135,7 +135,7 @@ class OrderedRows:
         max_whole = max_whole_group or int(settings.get(MAX_WHOLE_GROUP, _DEFAULT_MAX_WHOLE_GROUP))
         group = F.xxhash64(*by) if by else F.lit(0)
         place = F.struct(group.alias("_group"), *order)
-        cuts = _choose_cuts(rows, place, max_whole, grouped=bool(by))
+        cuts = _choose_cuts(rows, place, max_whole)
         if not cuts:
             return cls(rows, by, order, None)
         is_sliced = group.isin(list(cuts))
@@ -222,15 +222,10 @@ def _frame(rows: WindowSpec, order: Sequence[str], end: int, reverse: bool = Fal
     return ordered.rowsBetween(Window.unboundedPreceding, end)
 
 
-def _choose_cuts(
-    rows: DataFrame, place: Column, max_whole: int, grouped: bool
-) -> dict[int, list[str]]:
+def _choose_cuts(rows: DataFrame, place: Column, max_whole: int) -> dict[int, list[str]]:
     """For each group that is too large for one task, the ascending places to cut it at, as JSON."""
     settings = rows.sparkSession.conf
     least_rows = max(max_whole // 32, 1)
-    if not grouped:
-        # Without groups, slices are the only source of parallelism.
-        max_whole = least_rows
     row_count = rows.count()
     if row_count <= max_whole:
         return {}

@@ -82,4 +82,6 @@ def card_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_card_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return card_states(*read_sources(spark, data_dir, "store_customers", "source_edits"))
+    """The states with every card checked once, however often an ordered scan reads them."""
+    customers, log = read_sources(spark, data_dir, "store_customers", "source_edits")
+    return checkpoint(card_states(customers, log))

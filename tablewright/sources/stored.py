@@ -191,7 +191,10 @@ class StoredTable:
                 return
             raise ValueError(f"Load {number} is older than the last load of {self._folder.path}.")
         if self._partition_by:
-            rows = rows.select("*", self._partition()).hint("rebalance", _PARTITION)
+            rows = rows.select("*", self._partition())
+        if self._partition_by not in (None, LOAD_DAY):
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", _PARTITION)
         folders = self._write(rows, _ROWS, number, check, replaces, notes)
         self._compact([name for name in folders if len(folders[name]) > self._compact_every])
 
@@ -216,7 +219,8 @@ class StoredTable:
         rows_per_file: int = 0,
     ) -> dict[str, list[str]]:
         """Commit a load in place of the partitions that it ``replaces``; return all folders."""
-        last, before = self._last_load(), self._contents()
+        last = self._last_load()
+        before = self._contents_after(last)
         number = last.number if number is None else number
         load = _Load(last.position + 1, kind, number, attempt=uuid.uuid4().hex[:12])
         path = f"{self._folder.path}/{load.folder}"
@@ -254,7 +258,9 @@ class StoredTable:
         return _Load()
 
     def _contents(self, before_load: int | None = None) -> _Contents:
-        load = self._last_load(before_load)
+        return self._contents_after(self._last_load(before_load))
+
+    def _contents_after(self, load: _Load) -> _Contents:
         if not load.position:
             return _Contents(self._partition_by, {}, {})
         contents = _Contents(**json.loads(self._folder.read_text(f"{load.folder}/{_CONTENTS}")))

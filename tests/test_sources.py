@@ -82,6 +82,9 @@ def test_each_files_columns_are_matched_by_its_header(spark, tmp_path, multiline
     (tmp_path / "e.csv").write_text("fc,memory\n5,6\n")
     with pytest.raises(csv_records.MissingColumnError, match="e.csv lacks ram_size"):
         read()
+    (tmp_path / "e.csv").write_text('fc,ram_size,"cut')
+    with pytest.raises(csv_records.MissingColumnError, match="e.csv is not a whole header"):
+        read()
 
 
 def test_a_file_cut_off_inside_quotes_leaves_the_next_one_alone(spark, tmp_path):
