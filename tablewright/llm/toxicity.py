@@ -12,13 +12,14 @@ that set it apart most from the ordinary ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import text_slices
@@ -27,7 +28,6 @@ from tablewright.llm.expressions import lower_runs
 from tablewright.session import checkpoint
 
 EXAMPLES_PER_CLASS = 5000
-EXAMPLE_BYTES_PER_CLASS = 10 << 20
 REJECT_FROM = 0.5
 
 _WINDOW_CHARACTERS = 24
@@ -88,7 +88,7 @@ class Dictionaries:
 
     def gains(self, windows: pa.Array) -> np.ndarray:
         """By what share each window is shorter with the toxic dictionary than with the other."""
-        framed = _framed(windows)
+        framed = _framed(windows.to_numpy(zero_copy_only=False))
         return 1 - _lengths(framed, self.toxic) / _lengths(framed, self.ordinary)
 
 
@@ -130,83 +130,124 @@ def drop_toxic(
 
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    examples_per_class: int = EXAMPLES_PER_CLASS,
-    example_bytes_per_class: int = EXAMPLE_BYTES_PER_CLASS,
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS
 ) -> ToxicityModel | None:
     """Fit a model to a sample of the documents that have ``labels`` (doc_id, label; 1 is toxic).
 
-    The sample is chosen by a hash. Of each class it holds at most ``examples_per_class`` different
-    texts, all whole, and at most ``example_bytes_per_class`` bytes. Null and contradictory labels
-    are ignored. There is no model if a class is missing, or if no window tells them apart.
+    The sample is chosen by a hash, and holds at most ``examples_per_class`` different texts of each
+    class, all whole. They stay on the executors. Null and contradictory labels are ignored, and an
+    id with several texts stands for the least. There is no model if a class is missing, or if no
+    window tells them apart.
     """
-    labels = checkpoint(one_label_each(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
-    examples = _sample(docs, labels, examples_per_class, example_bytes_per_class)
-    is_toxic = examples["label"].to_numpy() == 1
-    if is_toxic.all() or not is_toxic.any():
-        return None
-    windows = _Windows.of(examples["text"].combine_chunks())
-    trainer = _Trainer(windows, is_toxic)
-    dictionaries = trainer.train(np.ones(len(is_toxic), bool))
+    examples = checkpoint(_sample(docs, labels, examples_per_class))
+    *without_folds, dictionaries = _train_dictionaries(examples)
     if dictionaries is None:
         return None
+    is_toxic, densities = _unbiased_densities(examples, without_folds)
+    curves = [LogisticCurve.fit(column, is_toxic) for column in densities.T]
+    threshold, curve = min(zip(_THRESHOLDS.tolist(), curves), key=lambda pair: pair[1].loss)
+    return ToxicityModel(dictionaries, threshold, curve)
+
+
+def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """Each example's windows as ``text``, ``is_toxic``, its hash ``example`` and a ``fold``."""
+    labels = checkpoint(one_label_each(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
+    ordinary, toxic = (
+        labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
+        for label in (0, 1)
+    )
+    example = F.xxhash64("is_toxic", "text")
+    return (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(ordinary.union(toxic)), "doc_id")
+        .groupBy("doc_id", (F.col("label") == 1).alias("is_toxic"))
+        .agg(F.min(_spaced_windows("text")).alias("text"))
+        .where("text <> ''")
+        .drop("doc_id")
+        .distinct()
+        .withColumns({"example": example, "fold": F.pmod(example, F.lit(_FOLDS))})
+    )
+
+
+def _train_dictionaries(examples: DataFrame) -> list[Dictionaries | None]:
+    """The dictionaries with each fold ``left_out`` in turn, and last those of all examples."""
+    variants, is_toxic = range(_FOLDS + 1), F.col("is_toxic")
+    tallies = [
+        F.array(*(F.count_if(own & (F.col("fold") != left_out)) for left_out in variants))
+        for own in (is_toxic, ~is_toxic)
+    ]
+    balance = [ordinary / max(toxic, 1) for toxic, ordinary in zip(*examples.agg(*tallies).first())]
+    each_window = F.explode(F.array_distinct(F.split("text", " ")))
+    contents = examples.withColumn("window", each_window).drop("text")
+    texts = checkpoint(contents.groupBy("window").agg(*tallies).toDF("window", "toxic", "ordinary"))
+
+    left_out = F.col("left_out")
+    lift = F.col("support") / (F.col("ordinary")[left_out] + 0.5) * F.lit(balance)[left_out]
+    candidates = (
+        texts.select("window", "ordinary", F.posexplode("toxic").alias("left_out", "support"))
+        .where((F.col("support") >= _LEAST_SUPPORT) & (lift >= _LEAST_LIFT))
+        .select("window", "left_out", lift.alias("lift"))
+    )
+    best_first = Window.partitionBy("example", "left_out").orderBy(F.desc("lift"), "window")
+    telling = (
+        contents.where(is_toxic)
+        .join(candidates, "window")
+        .where(F.col("fold") != left_out)
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= _WINDOWS_PER_TOXIC_TEXT)
+        .select("left_out", "window")
+        .distinct()
+        .collect()
+    )
+    uses = F.col("ordinary")[_FOLDS]
+    common = texts.where(uses > 0).orderBy(uses.desc(), "window").take(_ORDINARY_WINDOWS)
+
+    def pair(variant: int) -> Dictionaries | None:
+        toxic = {row.window for row in telling if row.left_out == variant}
+        ordinary = {row.window for row in common} - toxic
+        return Dictionaries(_trained(toxic), _trained(ordinary)) if toxic else None
+
+    return [pair(variant) for variant in variants]
+
+
+def _trained(windows: set[str]) -> bytes:
+    samples = _framed(window.encode() for window in sorted(windows))
+    samples += [_PADDING] * (_LEAST_TRAINING_SAMPLES - len(samples))
+    size = sum(map(len, samples))
+    # With one segment as long as all samples, and room for its tables, none is left out.
+    return zstandard.train_dictionary(
+        size + 1024, samples, k=size, d=8, split_point=1.0, level=_COMPRESSION_LEVEL
+    ).as_bytes()
 
-    gains, folds = np.zeros(len(windows.index), np.float32), np.arange(len(is_toxic)) % _FOLDS
-    for fold in range(_FOLDS):
-        if unaware := trainer.train(folds != fold):
-            own = (folds == fold)[windows.text]
-            used, index = np.unique(windows.index[own], return_inverse=True)
-            gains[own] = unaware.gains(windows.distinct.take(used))[index]
-    curves = {t: LogisticCurve.fit(windows.densities(gains >= t), is_toxic) for t in _THRESHOLDS}
-    threshold = min(curves, key=lambda t: curves[t].loss)
-    return ToxicityModel(dictionaries, float(threshold), curves[threshold])
-
-
-class _Trainer:
-    """Trains the two dictionaries on any part of a sample."""
-
-    def __init__(self, windows: _Windows, is_toxic: np.ndarray):
-        self._distinct, self._is_toxic = windows.distinct, is_toxic
-        each_text = np.split(windows.index, np.cumsum(windows.per_text)[:-1])
-        self._contents = [np.unique(own) for own in each_text]
-
-    def train(self, chosen: np.ndarray) -> Dictionaries | None:
-        toxic = [self._contents[text] for text in np.flatnonzero(chosen & self._is_toxic)]
-        ordinary = [self._contents[text] for text in np.flatnonzero(chosen & ~self._is_toxic)]
-        if not toxic or not ordinary:
-            return None
-        in_toxic, in_ordinary = self._texts_per_window(toxic), self._texts_per_window(ordinary)
-        lift = in_toxic / len(toxic) / ((in_ordinary + 0.5) / len(ordinary))
-        lift[in_toxic < _LEAST_SUPPORT] = 0
-        best = [own[np.argsort(-lift[own], stable=True)[:_WINDOWS_PER_TOXIC_TEXT]] for own in toxic]
-        telling = np.unique(np.concatenate(best))
-        telling = telling[lift[telling] >= _LEAST_LIFT]
-        if not len(telling):
-            return None
-        common = np.argsort(-in_ordinary, stable=True)[:_ORDINARY_WINDOWS]
-        common = np.setdiff1d(common[in_ordinary[common] > 0], telling)
-        return Dictionaries(self._dictionary(telling), self._dictionary(common))
-
-    def _texts_per_window(self, contents: list[np.ndarray]) -> np.ndarray:
-        return np.bincount(np.concatenate(contents), minlength=len(self._distinct))
-
-    def _dictionary(self, windows: np.ndarray) -> bytes:
-        samples = _framed(self._distinct.take(windows))
-        samples += [_PADDING] * (_LEAST_TRAINING_SAMPLES - len(samples))
-        size = sum(map(len, samples))
-        # With one segment as long as all samples, and room for its tables, none is left out.
-        return zstandard.train_dictionary(
-            size + 1024, samples, k=size, d=8, split_point=1.0, level=_COMPRESSION_LEVEL
-        ).as_bytes()
+
+def _unbiased_densities(
+    examples: DataFrame, without_folds: list[Dictionaries | None]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The examples' labels, and their density at each threshold by dictionaries that lack them."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            for fold in batch["fold"].unique().to_pylist():
+                own, dictionaries = batch.filter(pc.equal(batch["fold"], fold)), without_folds[fold]
+                windows = _Windows.of(own["text"])
+                gains = np.zeros(len(windows.index))
+                if dictionaries:
+                    gains = dictionaries.gains(windows.distinct)[windows.index]
+                densities = np.column_stack([windows.densities(gains >= t) for t in _THRESHOLDS])
+                columns = own.select(["example", "is_toxic"])
+                yield columns.append_column("densities", pa.array(list(densities)))
+
+    schema = "example bigint, is_toxic boolean, densities array<double>"
+    measured = examples.mapInArrow(measure, schema).toArrow().sort_by("example")
+    return measured["is_toxic"].to_numpy(), np.stack(measured["densities"].to_numpy())
 
 
 def _spaced_windows(text: Column | str) -> Column:
     return lower_runs(text, r"\p{L}\p{M}\p{N}", _WINDOW_CHARACTERS)
 
 
-def _framed(windows: pa.Array) -> list[bytes]:
-    return [b" %b %b" % (window, _PADDING) for window in windows.to_numpy(zero_copy_only=False)]
+def _framed(windows: Iterable[bytes]) -> list[bytes]:
+    return [b" %b %b" % (window, _PADDING) for window in windows]
 
 
 def _lengths(framed: list[bytes], dictionary: bytes) -> np.ndarray:
@@ -223,28 +264,3 @@ def _lengths(framed: list[bytes], dictionary: bytes) -> np.ndarray:
     prepared.precompute_compress(compression_params=parameters)
     compressor = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters)
     return np.fromiter(map(len, map(compressor.compress, framed)), np.float32, len(framed))
-
-
-def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """``label`` and ``text`` of a sample within both bounds for each class, in a fixed order."""
-
-    def first_of_each_class(rows: DataFrame, order: Column) -> DataFrame:
-        ordinary, toxic = (
-            rows.where(F.col("label") == label).orderBy(order).limit(max_rows) for label in (0, 1)
-        )
-        return ordinary.union(toxic)
-
-    chosen = F.broadcast(first_of_each_class(labels, F.xxhash64("doc_id")))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    texts = texts.select("label", _spaced_windows("text").alias("text")).distinct()
-    texts = checkpoint(texts.withColumn("draw", F.xxhash64("label", "text")))
-    sizes = texts.select("label", "draw", F.octet_length("text").alias("size"))
-    sizes = first_of_each_class(sizes.where(F.col("size").between(1, max_bytes)), F.col("draw"))
-    room, draws = [max_bytes, max_bytes], []
-    for label, draw, size in sorted(sizes.collect()):
-        if size <= room[label]:
-            room[label] -= size
-            draws.append(draw)
-    fitting = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
-    sample = texts.join(F.broadcast(fitting), "draw").toArrow()
-    return sample.sort_by([("label", "ascending"), ("draw", "ascending")])

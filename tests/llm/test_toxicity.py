@@ -62,7 +62,6 @@ def test_the_sample_is_bounded_and_ignores_partitioning(labelled, model):
     again = fit_toxicity_model(docs.repartition(5), labels.repartition(3))
     assert (again.dictionaries, again.threshold) == (model.dictionaries, model.threshold)
     assert fit_toxicity_model(docs, labels, examples_per_class=1) is None
-    assert fit_toxicity_model(docs, labels, example_bytes_per_class=700) is None
 
 
 def test_odd_documents(odd_docs, model):
