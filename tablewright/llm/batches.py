@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -28,6 +28,8 @@ def text_slices(
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in bounded_ranges(sizes, limit))
+        # Workers outlive their task, and would each hold on to their greatest need.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
