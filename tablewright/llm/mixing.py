@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.documents import row_hash, take_documents
@@ -22,8 +22,8 @@ from tablewright.session import checkpoint
 MAX_EPOCHS = 3
 LEAST_QUALITY = 0.01
 
-# A corpus has few sources, so even small ones are sorted in slices.
-_MAX_WHOLE_SOURCE = 1024
+# A band spans this much of the keys' logarithm, divided by the root of its source's rows.
+_BAND_WIDTH = 8
 
 # Adds the column ``weight`` to a table of ``source`` and ``source_size``.
 Weights = Callable[[DataFrame], DataFrame]
@@ -88,7 +88,6 @@ def plan_mix(
             F.greatest(known_quality, F.lit(LEAST_QUALITY)).alias("quality"),
             F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text").alias("draw"),
             row_hash(docs),
-            F.monotonically_increasing_id().alias("row"),
         )
     )
     sources = checkpoint(
@@ -99,13 +98,12 @@ def plan_mix(
     targets = share_budget(checkpoint(weights(sources)), budget, max_epochs)
 
     keyed = sized.withColumn("key", exponential_draw(F.col("quality"), "draw"))
-    ordered = OrderedRows.of(keyed, ["key", "row_hash", "row"], ["source"], _MAX_WHOLE_SOURCE)
-    summed = ordered.add(running_size=running_sum(F.col("size"))).rows
+    summed = _with_running_size(join_to_groups(keyed, targets, ["source"], "source_rows"))
     epochs = F.floor(F.try_divide("target", "source_size"))
     rest = F.col("target") - epochs * F.col("source_size")
     is_sampled = F.col("running_size") - F.col("size") / 2 < rest
     copies = F.when(F.col("size") > 0, epochs + is_sampled.cast("long")).otherwise(0)
-    return join_to_groups(summed, targets, ["source"], "source_rows").select(
+    return summed.select(
         "doc_id",
         "source",
         "size",
@@ -150,3 +148,20 @@ def share_budget(sources: DataFrame, budget: float | None, max_epochs: int) -> D
     level = sums.rows.agg(F.max(free_budget / F.col("free_weight"))).first()[0] or 0.0
     target = F.when(weight > 0, F.least(weight * level, limit.cast("double"))).otherwise(0.0)
     return sources.withColumn("target", target)
+
+
+def _with_running_size(keyed: DataFrame) -> DataFrame:
+    """Add the ``running_size`` of each source's documents in the order of their ``key``.
+
+    No task sorts a whole source. The keys are exponential, so even bands of their logarithm cut n
+    documents into about the root of n bands, none much larger than that. Each band is sorted alone,
+    and starts from the sum of the bands before it.
+    """
+    number = F.floor(F.log("key") * F.sqrt("source_rows") / _BAND_WIDTH).alias("number")
+    banded = keyed.withColumn("band", F.struct("source", number))
+    sizes = banded.groupBy("band").agg(F.sum("size").alias("size"))
+    through_band = F.sum("size").over(Window.partitionBy("band.source").orderBy("band.number"))
+    starts = sizes.select("band", (through_band - F.col("size")).alias("start"))
+    in_band = Window.partitionBy("band").orderBy("key", "row_hash")
+    so_far = F.sum("size").over(in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return banded.join(starts, "band").withColumn("running_size", F.col("start") + so_far)

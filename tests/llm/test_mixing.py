@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.duckdb_sql import SOURCE_SIZES
+from tablewright.llm.expressions import exponential_draw
 from tablewright.llm.mixing import mix_sources, named_weights, plan_mix, repeating_weights
 from tablewright.llm.queries import source_mix
 from tests.comparison import assert_rows, rows_of
@@ -57,6 +58,17 @@ def test_quality_decides_the_odds_and_partitioning_does_not(spark):
     assert len(sampled(docs, seed=1) & chosen) < 200
 
 
+def test_the_sample_is_a_prefix_of_each_source_in_key_order(spark):
+    source = "IF(id % 3 = 0, NULL, 'web') AS source"
+    docs = spark.range(9000).selectExpr("id AS doc_id", "repeat('a ', id % 7 + 1) AS text", source)
+    draw = F.xxhash64(F.lit(0), "doc_id", "text")
+    plan = plan_mix(docs, repeating_weights([1]), budget=10_000, quality=F.col("doc_id") % 5 + 1)
+    keyed = plan.join(docs.drop("source"), "doc_id")
+    rows = keyed.withColumn("key", exponential_draw(F.col("quality"), draw)).toPandas()
+    for _, own in rows.sort_values("key").groupby("source", dropna=False):
+        assert (own.copies == (own["size"].cumsum() - own["size"] / 2 < 5000)).all()
+
+
 def test_limits_and_missing_weights(frame):
     docs = frame(DOCUMENTS, [(1, "a b", None, "web"), (2, "c", None, "spam"), (3, "d", None, None)])
     plan = plan_mix(docs, named_weights({"web": 1}), budget=100, quality=F.lit(float("nan")))
