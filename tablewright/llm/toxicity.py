@@ -39,15 +39,22 @@ _CALM_WINDOWS = 50
 # A window is telling if it is in this many toxic texts, and this much more common there.
 _LEAST_SUPPORT = 2
 _LEAST_LIFT = 8
+# A text contributes this many windows, but none with less than this share of its best one's lift.
 _WINDOWS_PER_TOXIC_TEXT = 2
+_LEAST_SHARE = 0.25
 _ORDINARY_WINDOWS = 2000
 
 _FOLDS = 4
-_THRESHOLDS = np.arange(0.1, 0.5, 0.02)
+_THRESHOLDS = np.arange(0.19, 0.9, 0.04)
+_EQUAL_LOSS = 1.02
 _SLICE_BYTES = 8 << 20
 _COMPRESSION_LEVEL = 6
+# Many windows start alike, so the search for a match has to try more places than by default.
+_SEARCH_LOG = 8
 # Zstandard stores a tiny input as it is, unless padding makes compressing it worthwhile.
 _PADDING = bytes(16)
+# The shortest frame: its headers and one match, which every window needs for its padding.
+_FRAME_BYTES = 11
 _LEAST_TRAINING_SAMPLES = 32
 
 
@@ -145,8 +152,11 @@ def fit_toxicity_model(
         return None
     is_toxic, densities = _unbiased_densities(examples, without_folds)
     curves = [LogisticCurve.fit(column, is_toxic) for column in densities.T]
-    threshold, curve = min(zip(_THRESHOLDS.tolist(), curves), key=lambda pair: pair[1].loss)
-    return ToxicityModel(dictionaries, threshold, curve)
+    losses = np.array([curve.loss for curve in curves])
+    # Of the thresholds that do about equally well, the middle one leaves a margin on both sides.
+    equals = np.flatnonzero(losses <= _EQUAL_LOSS * losses.min())
+    chosen = equals[len(equals) // 2]
+    return ToxicityModel(dictionaries, float(_THRESHOLDS[chosen]), curves[chosen])
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -194,7 +204,8 @@ def _train_dictionaries(examples: DataFrame) -> list[Dictionaries | None]:
         .join(candidates, "window")
         .where(F.col("fold") != left_out)
         .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= _WINDOWS_PER_TOXIC_TEXT)
+        .withColumn("share", F.col("lift") / F.first("lift").over(best_first))
+        .where((F.col("rank") <= _WINDOWS_PER_TOXIC_TEXT) & (F.col("share") >= _LEAST_SHARE))
         .select("left_out", "window")
         .distinct()
         .collect()
@@ -251,11 +262,12 @@ def _framed(windows: Iterable[bytes]) -> list[bytes]:
 
 
 def _lengths(framed: list[bytes], dictionary: bytes) -> np.ndarray:
-    """The compressed length of each input, in frames without any optional header."""
+    """The bytes that each window adds to the shortest frame, but no more than it has itself."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
         _COMPRESSION_LEVEL,
         source_size=4 * _WINDOW_CHARACTERS,
         dict_size=len(dictionary),
+        search_log=_SEARCH_LOG,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
         write_dict_id=False,
@@ -263,4 +275,6 @@ def _lengths(framed: list[bytes], dictionary: bytes) -> np.ndarray:
     prepared = zstandard.ZstdCompressionDict(dictionary)
     prepared.precompute_compress(compression_params=parameters)
     compressor = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters)
-    return np.fromiter(map(len, map(compressor.compress, framed)), np.float32, len(framed))
+    lengths = np.fromiter(map(len, map(compressor.compress, framed)), np.float32, len(framed))
+    uncompressed = np.fromiter(map(len, framed), np.float32, len(framed)) - len(_PADDING)
+    return (lengths - _FRAME_BYTES).clip(1, uncompressed)
