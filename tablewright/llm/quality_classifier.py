@@ -125,7 +125,7 @@ def fit_quality_model(
         return np.column_stack([design.T @ design, design.T @ batch["label"].to_numpy()])
 
     sums = sum_over_partitions(examples, normal_equations, (len(features), len(features) + 1))
-    inverse = np.linalg.inv(sums[:, :-1] + ridge * np.eye(len(features)))
+    inverse = _inverse(sums[:, :-1] + ridge * np.eye(len(features)))
     weights = inverse @ sums[:, -1]
 
     def left_out_scores(batch: pa.RecordBatch) -> np.ndarray:
@@ -140,6 +140,20 @@ def fit_quality_model(
     return QualityModel(features, weights, IsotonicCurve.fit(bins))
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, by Gauss-Jordan elimination.
+
+    ``np.linalg.inv`` can deadlock in OpenBLAS's threads once a process has forked, as it does to
+    start Spark.
+    """
+    both = np.hstack([matrix, np.eye(len(matrix))])
+    for pivot in range(len(matrix)):
+        row = both[pivot] / both[pivot, pivot]
+        both -= both[:, [pivot]] * row
+        both[pivot] = row
+    return both[:, len(matrix) :]
+
+
 def _statistics() -> list[Column]:
     words, lines, chars = F.size("words"), F.size("lines"), F.col("chars")
 

@@ -1,10 +1,12 @@
 """The corpus pipeline, stage by stage."""
 
 import os
+import shutil
 import subprocess
 import sys
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablewright.llm.documents import read_table
@@ -26,16 +28,21 @@ DECISIONS = {
 def test_each_stage_carries_out_its_operators_decisions(
     spark, larger_sample_dir, vocabulary, tmp_path
 ):
-    data_dir = larger_sample_dir
+    sample = read_table(spark, larger_sample_dir, "documents")
+    # These near copies are made up for the test.
+    changes = {"doc_id": -1 - F.col("doc_id"), "text": F.concat("text", F.lit(" again"))}
+    near_copies = sample.where("length(text) > 10000").withColumns(changes)
+    source_dir = data_dir = write_documents(sample.union(near_copies), tmp_path / "source")
+    shutil.copy(source_path(larger_sample_dir, "labels"), source_dir)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs, (report, copies) = read_table(spark, data_dir, "documents"), DECISIONS[name]
         wanted = dict(report(spark, data_dir).selectExpr("doc_id", copies).collect())
         assert 0 in wanted.values()
-        data_dir = write_documents(stage(spark, docs, larger_sample_dir), tmp_path / name)
+        data_dir = write_documents(stage(spark, docs, source_dir), tmp_path / name)
         kept = read_table(spark, data_dir, "documents")
         assert kept.dtypes == docs.dtypes
         assert_rows(kept, [row for row in docs.collect() for _ in range(wanted[row.doc_id])])
-    decoded = decode_pieces(corpus_pipeline.run(spark, larger_sample_dir), vocabulary)
+    decoded = decode_pieces(corpus_pipeline.run(spark, source_dir), vocabulary)
     assert_rows(decoded, rows_of(kept.select("doc_id", "text")))
 
 
@@ -61,4 +68,6 @@ for query in (queries.sampled_pieces, queries.document_languages, queries.qualit
     assert query(spark, {sample_dir!r}).collect()
 """
     environment = {**os.environ, "PYTHONPATH": ""}
-    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
+    environment.pop("OMP_NUM_THREADS", None)
+    command = [sys.executable, "-c", script]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
