@@ -41,7 +41,9 @@ def symbol_count(text: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """The text with A to Z in lower case, and all other letters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # For text that is all ASCII, lower() gives the same many times faster.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def shingles_of(words: Column, length: int) -> Column:
