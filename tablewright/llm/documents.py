@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.sources.tables import source_path
 
-_COPIES_AT_ONCE = 1024
+_REPEATS_AT_ONCE = 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,17 +20,40 @@ def row_hash(docs: DataFrame) -> Column:
     return F.xxhash64("text", F.isnull("text"), F.to_json(F.struct(*others))).alias("row_hash")
 
 
-def take_documents(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
-    """The rows of ``docs``, each as often as the ``copies`` of its ``decisions`` add up to.
+def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``decisions`` mark as ``kept``.
 
-    Decisions name their row by ``doc_id`` and ``row_hash``. Identical rows are merged before the
-    one shuffle that the texts go through.
+    Decisions name their row by ``doc_id`` and ``row_hash``, and keep at most one of identical rows.
     """
-    key = F.coalesce("doc_id", F.lit(0)).alias("key")
-    wanted = decisions.where(copies > 0).groupBy(key, "row_hash").agg(F.sum(copies).alias("copies"))
-    rows = docs.select(key, row_hash(docs), F.struct("*").alias("row"))
-    taken = rows.dropDuplicates(["key", "row_hash"]).join(wanted, ["key", "row_hash"])
-    # Counting down in steps keeps the arrays short, however often one row is wanted.
-    left = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE))).alias("left")
-    each = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE))))
-    return taken.select("row", left).select("row", each).select("row.*")
+    return _with_rows(decisions.where("kept").select(_key(), "row_hash"), docs).select("row.*")
+
+
+def take_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as the ``copies`` of its ``decisions`` add up to."""
+    wanted = decisions.where("copies > 0").groupBy(_key(), "row_hash")
+    taken = _with_rows(wanted.agg(F.sum("copies").alias("copies")), docs)
+    return repeat_rows(taken, "copies").select("row.*")
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, numbered from 0 as ``repeat``.
+
+    A row's first batch of repeats is made where the row is. Any further batches are dealt out, so
+    that no task has to make all repeats of a very frequent row.
+    """
+    last, step = F.col(times) - 1, F.lit(_REPEATS_AT_ONCE).cast("long")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    further = rows.where(last >= step).withColumn("start", F.explode(F.sequence(step, last, step)))
+    batches = rows.withColumn("start", F.lit(0)).union(further.repartition(tasks))
+    numbers = F.sequence("start", F.least(F.col("start") + step - 1, last))
+    return batches.withColumn("repeat", F.explode(numbers)).drop("start", times)
+
+
+def _key() -> Column:
+    return F.coalesce("doc_id", F.lit(0)).alias("key")
+
+
+def _with_rows(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each document as ``row``. Identical ones are merged before the texts' one shuffle."""
+    rows = docs.select(_key(), row_hash(docs), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["key", "row_hash"]).join(wanted, ["key", "row_hash"])

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.documents import row_hash, take_documents
+from tablewright.llm.documents import keep_documents, row_hash
 from tablewright.llm.expressions import or_empty
 from tablewright.operators.joins import hot_group_test, join_to_groups
 from tablewright.session import checkpoint
@@ -68,7 +68,7 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The one row of each group that :func:`find_exact_duplicates` keeps, unchanged."""
-    return take_documents(docs, find_exact_duplicates(docs), F.col("kept").cast("int"))
+    return keep_documents(docs, find_exact_duplicates(docs))
 
 
 def _combine(texts: DataFrame, frequent: DataFrame, salts: int) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.documents import row_hash, take_documents
+from tablewright.llm.documents import repeat_rows, row_hash, take_documents
 from tablewright.llm.expressions import exponential_draw, symbol_count, words_of
 from tablewright.operators.joins import join_to_groups
 from tablewright.operators.ordered import OrderedRows, group_sum, number_rows, running_sum
@@ -71,25 +71,25 @@ def plan_mix(
     of one document.
 
     Returns, for every row: ``doc_id``, ``source``, ``size``, ``quality``, ``source_size``,
-    ``target``, ``copies``, ``taken`` (size times copies) and ``row_hash``.
+    ``target``, ``copies``, ``taken`` (size times copies) and ``row_hash``. A row's key is drawn
+    from ``seed`` and all its columns.
 
     The null source is a source like others. A null or empty text has size 0 and is never taken.
-    Repeated rows each count, and draw the same key.
+    Repeated rows each count, and each draws a key of its own, however many they are.
     """
     text_words = words_of("text")
     size = F.size(text_words) if size is None else size
     quality = prose_quality(F.col("text"), text_words) if quality is None else quality
     known_quality = F.nanvl(quality.cast("double"), F.lit(0.0))
-    sized = checkpoint(
-        docs.select(
-            "doc_id",
-            "source",
-            F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-            F.greatest(known_quality, F.lit(LEAST_QUALITY)).alias("quality"),
-            F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text").alias("draw"),
-            row_hash(docs),
-        )
+    measured = docs.select(
+        "doc_id",
+        "source",
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+        F.greatest(known_quality, F.lit(LEAST_QUALITY)).alias("quality"),
+        row_hash(docs),
     )
+    # Numbering the repeats of a row tells them apart in a way that no partitioning can change.
+    sized = checkpoint(repeat_rows(measured.groupBy(measured.columns).count(), "count"))
     sources = checkpoint(
         sized.groupBy("source").agg(
             F.sum("size").alias("source_size"), F.count("*").alias("source_rows")
@@ -97,7 +97,8 @@ def plan_mix(
     )
     targets = share_budget(checkpoint(weights(sources)), budget, max_epochs)
 
-    keyed = sized.withColumn("key", exponential_draw(F.col("quality"), "draw"))
+    key = exponential_draw(F.col("quality"), F.lit(seed), "row_hash", "repeat")
+    keyed = sized.withColumn("key", key).drop("repeat")
     summed = _with_running_size(join_to_groups(keyed, targets, ["source"], "source_rows"))
     epochs = F.floor(F.try_divide("target", "source_size"))
     rest = F.col("target") - epochs * F.col("source_size")
@@ -118,7 +119,7 @@ def plan_mix(
 
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """The mixed corpus: each row as often as :func:`plan_mix` takes it with these options."""
-    return take_documents(docs, plan_mix(docs, weights, **options), F.col("copies"))
+    return take_documents(docs, plan_mix(docs, weights, **options))
 
 
 def prose_quality(text: Column, words: Column) -> Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.documents import row_hash, take_documents
+from tablewright.llm.documents import keep_documents, row_hash
 from tablewright.llm.expressions import ascii_lower, shingles_of, words_of
 from tablewright.operators.components import connected_components
 from tablewright.operators.joins import join_to_groups
@@ -77,8 +77,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The one row of each group that :func:`find_near_duplicates` keeps."""
-    marked = find_near_duplicates(docs, shingle_words, max_distance)
-    return take_documents(docs, marked, F.col("kept").cast("int"))
+    return keep_documents(docs, find_near_duplicates(docs, shingle_words, max_distance))
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

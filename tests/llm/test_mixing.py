@@ -6,12 +6,13 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm.documents import read_table, repeat_rows
 from tablewright.llm.duckdb_sql import SOURCE_SIZES
 from tablewright.llm.expressions import exponential_draw
 from tablewright.llm.mixing import mix_sources, named_weights, plan_mix, repeating_weights
 from tablewright.llm.queries import source_mix
 from tests.comparison import assert_rows, rows_of
-from tests.llm.corpus import DOCUMENTS, assert_matches_corpus_sql, prose
+from tests.llm.corpus import DOCUMENTS, assert_matches_corpus_sql, plan_of, prose
 
 
 def reshared_targets(sizes):
@@ -61,10 +62,10 @@ def test_quality_decides_the_odds_and_partitioning_does_not(spark):
 def test_the_sample_is_a_prefix_of_each_source_in_key_order(spark):
     source = "IF(id % 3 = 0, NULL, 'web') AS source"
     docs = spark.range(9000).selectExpr("id AS doc_id", "repeat('a ', id % 7 + 1) AS text", source)
-    draw = F.xxhash64(F.lit(0), "doc_id", "text")
     plan = plan_mix(docs, repeating_weights([1]), budget=10_000, quality=F.col("doc_id") % 5 + 1)
-    keyed = plan.join(docs.drop("source"), "doc_id")
-    rows = keyed.withColumn("key", exponential_draw(F.col("quality"), draw)).toPandas()
+    seed, repeat = F.lit(0), F.lit(0).cast("long")
+    key = exponential_draw(F.col("quality"), seed, "row_hash", repeat)
+    rows = plan.withColumn("key", key).toPandas()
     for _, own in rows.sort_values("key").groupby("source", dropna=False):
         assert (own.copies == (own["size"].cumsum() - own["size"] / 2 < 5000)).all()
 
@@ -97,6 +98,35 @@ def test_one_row_can_be_taken_thousands_of_times(frame):
     assert mix_sources(docs, repeating_weights([1]), budget=3073).count() == 3073
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_sampled_fairly_and_by_many_tasks(spark):
+    doc_id = "IF(id % 3 = 0, NULL, id) AS doc_id"
+    docs = spark.range(60_000).selectExpr(doc_id, "'same' AS text", "'web' AS source")
+
+    def repeats_per_task(rows):
+        mixed = mix_sources(rows, repeating_weights([1]), budget=30_000)
+        tasks = mixed.select("doc_id", F.spark_partition_id().alias("task")).toPandas()
+        assert len(tasks) == 30_000
+        return tasks[tasks.doc_id.isna()].task.value_counts()
+
+    repeats = repeats_per_task(docs)
+    assert repeats.sum() == pytest.approx(10_000, rel=0.03)
+    assert repeats.max() < repeats.sum() / 4
+    assert repeats_per_task(docs.repartition(7)).sum() == repeats.sum()
+
+
+def test_repeats_are_numbered_without_gaps(frame):
+    counts = [1, 1023, 1024, 1025, 2048, 2049]
+    repeated = repeat_rows(frame("name bigint, times bigint", zip(counts, counts)), "times")
+    assert_rows(repeated, [(count, repeat) for count in counts for repeat in range(count)])
+
+
+def test_taking_the_documents_scans_and_shuffles_them_once(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    mixed = mix_sources(read_table(spark, sample_dir, "documents"), repeating_weights([1]))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert plan_of(mixed).count("FileScan parquet") == 1
+
+
 def test_nothing_to_mix(frame, no_docs):
     for docs in (no_docs, frame(DOCUMENTS, [(1, None, None, None)])):
         assert mix_sources(docs, repeating_weights([1])).collect() == []
