@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.missing import nan_to_null
 from tablewright.operators.outliers import box_statistics
 from tablewright.operators.quantiles import QUARTILES, measure_counts, quantiles
+from tablewright.session import checkpoint
 
 KIND_TYPES = {"integer": "bigint", "fraction": "double", "text": "string"}
 
@@ -140,21 +143,56 @@ def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     It is null if either measure is constant on those rows.
     """
     pairs = list(combinations(sorted(measures), 2))
-    values = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(pairs))
-    spread = F.nanvl(F.stddev_pop("a") * F.stddev_pop("b"), F.lit(0.0))
-    coefficient = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_pop("a", "b") / spread))
+    moments = checkpoint(_batch_moments(rows.select(*measures), pairs))
+    # This has one row for each pair.
+    centres = moments.groupBy("pair_no").agg(
+        *(F.expr(f"sum(n * mean_{side}) / sum(n) AS centre_{side}") for side in "ab")
+    )
+
+    def pooled(x: str, y: str) -> Column:
+        return F.expr(f"sum({x}{y} + n * (mean_{x} - centre_{x}) * (mean_{y} - centre_{y}))")
+
+    spread = F.nanvl(F.sqrt(pooled("a", "a")) * F.sqrt(pooled("b", "b")), F.lit(0.0))
+    # Rounding can give a constant a tiny spread, but not two different values.
+    varies = F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b)") & (spread > 0)
+    coefficient = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pooled("a", "b") / spread))
     found = (
-        nan_to_null(rows.select(*measures))
-        .selectExpr(f"stack({len(pairs)}, {values}) AS (pair_no, a, b)")
-        .dropna()
+        moments.join(F.broadcast(centres), "pair_no")
         .groupBy("pair_no")
-        .agg(F.count("*").alias("pair_count"), F.when(spread > 0, coefficient).alias("correlation"))
+        .agg(F.sum("n").alias("pair_count"), F.when(varies, coefficient).alias("correlation"))
     )
     listed = ", ".join(f"({n}, {_text_sql(a)}, {_text_sql(b)})" for n, (a, b) in enumerate(pairs))
     names = rows.sparkSession.sql(f"VALUES {listed} AS pairs(pair_no, measure_a, measure_b)")
     return names.join(found, "pair_no", "left").drop("pair_no").fillna({"pair_count": 0})
 
 
+def _batch_moments(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per batch of rows and pair: the count, means, extremes and summed products of deviations."""
+    figures = ["mean_a", "mean_b", "min_a", "min_b", "max_a", "max_b", "aa", "bb", "ab"]
+
+    def summarize(values: np.ndarray) -> dict[str, float]:
+        means = values.mean(axis=1)
+        a, b = values - means[:, None]
+        products = [(a * a).sum(), (b * b).sum(), (a * b).sum()]
+        return dict(zip(figures, [*means, *values.min(axis=1), *values.max(axis=1), *products]))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: np.asarray(batch[name], float) for name in batch.column_names}
+            present = {name: ~np.isnan(values) for name, values in columns.items()}
+            summaries = []
+            for number, (a, b) in enumerate(pairs):
+                both = present[a] & present[b]
+                if both.any():
+                    values = np.stack([columns[a][both], columns[b][both]])
+                    summaries.append({"pair_no": number, "n": values.shape[1], **summarize(values)})
+            if summaries:
+                yield pa.RecordBatch.from_pylist(summaries)
+
+    schema = ", ".join(["pair_no bigint", "n bigint", *(f"{name} double" for name in figures)])
+    return rows.mapInArrow(measure, schema)
+
+
 def _per_column(rows: DataFrame, aggregates: Callable[[str], str]) -> DataFrame:
     """``column_name``, ``column_no`` and the SQL aggregates that are given for the column."""
     summaries = (

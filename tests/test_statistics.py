@@ -105,6 +105,18 @@ def test_correlation_is_null_where_a_measure_is_constant_on_the_shared_rows(fram
     assert_rows(profile.correlations(rows, rows.columns), expected)
 
 
+def test_correlations_are_precise_far_from_zero_and_over_many_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    rows = spark.range(1000, numPartitions=7).selectExpr(
+        "1e9 + id AS a", "IF(id % 5 = 0, NULL, sqrt(id) + id % 7) AS b", "0.1d AS c"
+    )
+    values = rows.toPandas()
+    found = rows_of(profile.correlations(rows, rows.columns))
+    assert found[0] == ("a", "b", 800, pytest.approx(values.a.corr(values.b), rel=1e-8))
+    assert found[1:] == [("a", "c", 1000, None), ("b", "c", 800, None)]
+    assert_rows(profile.correlations(rows.where("a < 0"), ["a", "b"]), [("a", "b", 0, None)])
+
+
 def test_a_group_without_values_is_filled_with_the_overall_median(frame):
     rows = frame("g int, v double", [(1, 1), (1, 2), (1, None), (None, 9), (None, None), (2, None)])
     expected = [(1, 1.0), (1, 2.0), (1, 1.5), (None, 9.0), (None, 9.0), (2, 2.0)]
