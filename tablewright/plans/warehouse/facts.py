@@ -24,6 +24,9 @@ from tablewright.session import concurrently, scratch_folder
 from tablewright.sources.stored import StoredTable
 from tablewright.sources.tables import read_sources
 
+# The month as yyyyMM, or 0 for the unknown date.
+FACT_MONTH = "date_key div 100"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -33,14 +36,17 @@ class Star:
     dimensions: Sequence[Dimension | DateDimension]
 
     def replace_facts(self, facts: DataFrame, expected_rows: int) -> None:
-        """Swap in new facts, provided that none was lost or doubled and each key has its member."""
+        """Swap in new facts, provided that none was lost or doubled and each key has its member.
+
+        Months whose facts are as they were keep their files.
+        """
         tables = {f"dim_{dimension.key}": dimension.read() for dimension in self.dimensions}
         rules = [ForeignKey(f"facts.{d.key}", f"dim_{d.key}.{d.key}") for d in self.dimensions]
 
         def check(written: DataFrame) -> None:
             enforce({"facts": written, **tables}, rules, expected_rows)
 
-        self.facts.replace(facts, check=check)
+        self.facts.refresh(facts, check)
 
     def select(self, *columns: str) -> DataFrame:
         """Columns of the facts and of their members. Only the dimensions needed are joined."""
@@ -63,7 +69,8 @@ def load_store_star(orders: DataFrame, customers: DataFrame, target: str) -> Sta
     )
     columns = """orderid bigint NOT NULL, date_key int NOT NULL, customer_key bigint NOT NULL,
         netamount decimal(12,2), tax decimal(12,2), totalamount decimal(12,2)"""
-    star = Star(StoredTable(spark, f"{target}/fact_order", columns), [dim_customer, calendar])
+    table = StoredTable(spark, f"{target}/fact_order", columns, FACT_MONTH)
+    star = Star(table, [dim_customer, calendar])
     dated = orders.withColumn("date_key", calendar.key_of(F.col("orderdate")))
     star.replace_facts(dim_customer.attach_key(dated), orders.count())
     return star
@@ -123,7 +130,7 @@ def load_order_line_star(
     )
     columns = """orderid bigint NOT NULL, line_number int, date_key int NOT NULL,
         product_key bigint NOT NULL, customer_key bigint NOT NULL, quantity double, amount double"""
-    table = StoredTable(spark, f"{target}/fact_order_line", columns)
+    table = StoredTable(spark, f"{target}/fact_order_line", columns, FACT_MONTH)
     star = Star(table, [dim_product, dim_buyer, calendar])
     star.replace_facts(facts, lines.count())
     return star
@@ -174,7 +181,7 @@ def load_versioned_order_star(
     key = F.when(has_ended, UNKNOWN_KEY).otherwise(F.col("customer_key"))
     columns = """orderid bigint NOT NULL, date_key int NOT NULL, customer_key bigint NOT NULL,
         netamount decimal(12,2)"""
-    table = StoredTable(orders.sparkSession, f"{target}/fact_order_by_version", columns)
+    table = StoredTable(orders.sparkSession, f"{target}/fact_order_by_version", columns, FACT_MONTH)
     star = Star(table, [versions, calendar])
     star.replace_facts(latest.withColumn("customer_key", key), orders.count())
     return star

@@ -147,6 +147,15 @@ class StoredTable:
         else:
             self._commit(rows.where(self._partition().isin([*partitions])), load, check, partitions)
 
+    def refresh(self, rows: DataFrame, check: Check) -> None:
+        """Make ``rows`` the table's rows, but write only the partitions in which they differ.
+
+        ``check`` sees the whole table as it would be, and keeps it as it is by raising an error.
+        """
+        changed = self._differing_partitions(rows) if self.exists() else None
+        unchanged = self.read(partitions=set(self.partitions()).difference(changed or ()))
+        self.replace(rows, check=lambda new: check(new.union(unchanged)), partitions=changed)
+
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Rewrite each partition that has changed since its last compaction into few files.
 
@@ -177,6 +186,17 @@ class StoredTable:
         value = F.expr(self._partition_by) if self._partition_by else F.lit(_WHOLE)
         return F.coalesce(value.cast("string"), F.lit("none")).alias(_PARTITION)
 
+    def _differing_partitions(self, rows: DataFrame) -> list[str]:
+        """The partitions where the hashes of these rows and of the stored ones don't cancel out."""
+        # The hash skips nulls, so it is also told where they are.
+        digest = F.xxhash64(*self.schema.names, *map(F.isnull, self.schema.names))
+        new, old = (
+            side.select(self._partition(), (sign * digest.cast("decimal(20,0)")).alias("digest"))
+            for sign, side in ((1, self._typed(rows)), (-1, self.read()))
+        )
+        sums = new.union(old).groupBy(_PARTITION).sum("digest")
+        return [name for name, difference in sums.collect() if difference]
+
     def _commit(
         self,
         rows: DataFrame,

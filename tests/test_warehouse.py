@@ -11,7 +11,7 @@ from tablewright.plans.warehouse import facts
 from tablewright.plans.warehouse.fulfilment import OrderFulfilment
 from tablewright.plans.warehouse.inferred import InferringLoader
 from tablewright.sources.stored import StoredTable
-from tablewright.sources.tables import read_sources
+from tablewright.sources.tables import SOURCES, read_sources
 from tests.comparison import assert_rows, rows_of
 from tests.interruption import interrupted_at
 
@@ -96,6 +96,28 @@ def test_a_rerun_keeps_all_keys_and_adds_no_rows(spark, awkward_dir, tmp_path, l
         assert keys[0] == -1 and keys[1] > 0 and len(set(keys)) == len(keys)
 
 
+def test_a_reload_writes_only_the_months_that_changed(frame, tmp_path):
+    def load(*orders):
+        rows = [(n, month and date(2024, month, 9), *amounts) for n, month, *amounts in orders]
+        sold = frame("orderid bigint, orderdate date, netamount int, tax int", rows)
+        sold = sold.selectExpr("*", "1L AS customerid", "0 AS totalamount")
+        return facts.load_store_star(sold, customers, str(tmp_path)).facts
+
+    def files_of(table):
+        return {name: table.read(partitions=[name]).inputFiles() for name in table.partitions()}
+
+    customers = frame(SOURCES["store_customers"], [])
+    before = files_of(load((1, 1, 5, 1), (2, 2, 5, None), (3, 3, 5, 1), (4, None, 5, 1)))
+    table = load((1, 1, 5, 1), (2, 2, None, 5), (3, 4, 5, 1), (4, None, 5, 1))
+    after = files_of(table)
+    assert list(after) == ["0", "202401", "202402", "202404"]
+    assert [name for name in after if after[name] == before.get(name)] == ["0", "202401"]
+    assert_rows(
+        table.read().select("orderid", "date_key", "netamount", "tax"),
+        [(1, 20240109, 5, 1), (2, 20240209, None, 5), (3, 20240409, 5, 1), (4, -1, 5, 1)],
+    )
+
+
 def test_orders_share_a_version_until_its_values_change_or_it_is_deleted(frame, tmp_path):
     def day(number):
         return datetime(2024, 1, number)
