@@ -71,11 +71,11 @@ def plan_mix(
     of one document.
 
     Returns, for every row: ``doc_id``, ``source``, ``size``, ``quality``, ``source_size``,
-    ``target``, ``copies``, ``taken`` (size times copies) and ``row_hash``. A row's key is drawn
-    from ``seed`` and all its columns.
+    ``target``, ``copies``, ``taken`` (size times copies) and ``row_hash``.
 
     The null source is a source like others. A null or empty text has size 0 and is never taken.
-    Repeated rows each count, and each draws a key of its own, however many they are.
+    Keys are drawn from ``seed``, the id and the text. Identical rows each count, and each draws a
+    key of its own.
     """
     text_words = words_of("text")
     size = F.size(text_words) if size is None else size
@@ -86,6 +86,7 @@ def plan_mix(
         "source",
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.greatest(known_quality, F.lit(LEAST_QUALITY)).alias("quality"),
+        F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text").alias("draw"),
         row_hash(docs),
     )
     # Numbering the repeats of a row tells them apart in a way that no partitioning can change.
@@ -97,7 +98,7 @@ def plan_mix(
     )
     targets = share_budget(checkpoint(weights(sources)), budget, max_epochs)
 
-    key = exponential_draw(F.col("quality"), F.lit(seed), "row_hash", "repeat")
+    key = exponential_draw(F.col("quality"), F.col("draw").bitwiseXOR(F.col("repeat")))
     keyed = sized.withColumn("key", key).drop("repeat")
     summed = _with_running_size(join_to_groups(keyed, targets, ["source"], "source_rows"))
     epochs = F.floor(F.try_divide("target", "source_size"))
