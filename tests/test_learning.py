@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from tablewright.operators.clustering import cluster
 from tablewright.operators.learning import fit_classifier
@@ -38,6 +40,11 @@ def with_held_out_values_changed(data_dir, column, folder):
     return str(folder)
 
 
+def scattered_points(spark, count):
+    """Points without clusters, on which k-means takes many passes to settle."""
+    return spark.range(0, count, 1, 1).selectExpr("id", "rand(1) * 9 AS x", "rand(2) * 9 AS y")
+
+
 def test_classifier_beats_guessing_and_ignores_held_out_labels(spark, awkward_dir, tmp_path):
     result = by_row(learning.price_range_classifier(spark, awkward_dir, str(tmp_path)))
     train, test = (result[result.row_role == role] for role in ("train", "test"))
@@ -127,6 +134,30 @@ def test_a_few_distant_rows_get_segments_of_their_own(spark):
     assert_rows(sizes, [(1, 2), (2, 2), (3, 39_996)])
 
 
+def test_k_means_passes_do_not_run_in_many_small_tasks(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "segments")
+    try:
+        cluster(scattered_points(spark, 300_000), ["x", "y"], "id", 5, starts=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("segments"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    widths = [stage.numCompletedTasks for stage in stages if stage]
+    assert widths and sum(width > max(context.defaultParallelism, 8) for width in widths) <= 12
+
+
+def test_segments_equal_the_best_of_separate_k_means_fits(spark):
+    rows = scattered_points(spark, 3000)
+    assembler = VectorAssembler(inputCols=["x", "y"], outputCol="features")
+    points = assembler.transform(rows.sortWithinPartitions("x", "y"))
+    fits = [KMeans(k=5, seed=seed, tol=0.01).fit(points) for seed in range(3)]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    both = best.transform(assembler.transform(cluster(rows, ["x", "y"], "id", 5, starts=3)))
+    assert both.select("segment", "prediction").distinct().count() == 5
+
+
 def test_components_equal_an_eigendecomposition(spark, awkward_dir):
     scores = z_scores(awkward_dir)
     directions = np.linalg.eigh(np.cov(scores.to_numpy().T)).eigenvectors[:, :-3:-1]
