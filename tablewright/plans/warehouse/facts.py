fact_customer_month: keep known customers in the join's partitions

Symptom: Loading the monthly fact shuffled over three times the size of its input.
Evidence: On 0.05 GB it wrote and read 164 MB of shuffle. All monthly totals were shuffled twice more after the customer join (24 and 23 MB), only so that unknown buyers could be pooled under -1.
Fix: Compute known customers' running totals where the join leaves them, and pool only the unknown buyers' months, from the same shuffle. Orders are still summed before the join, and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 482 -> 592 s, shuffle 1.61 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.75 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1654 -> 1285 s, shuffle 9.67 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 4.48 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 508 -> 441 s, shuffle 1.45 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.70 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import MONEY_TOTAL, money_sum
@@ -218,22 +218,24 @@ def customer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     dated = orders.dropna(subset=["orderdate"]).withColumn("month", F.trunc("orderdate", "month"))
     last_month = F.lit(dated.agg(F.max("month").cast("string")).first()[0]).cast("date")
-    known = customers.select("customerid", F.col("customerid").alias("member"))
+    members = customers.select(F.col("customerid").alias("member"))
     active = (
         dated.groupBy("customerid", "month")
-        .agg(F.count("*").alias("orders"), F.sum("netamount").alias("amount"))
-        .join(known, "customerid", "left")
-        .groupBy(F.coalesce("member", F.lit(UNKNOWN_KEY)).alias("customerid"), "month")
+        .agg(F.count("*").alias("orders"), money_sum("netamount").alias("amount"))
+        .join(members, F.col("customerid") == F.col("member"), "left")
+        .fillna({"member": UNKNOWN_KEY})
+    )
+    is_known = F.col("member") != UNKNOWN_KEY
+    unknown = (
+        active.where(~is_known)
+        .groupBy(F.col("member").alias("customerid"), "month")
         .agg(F.sum("orders").alias("orders"), money_sum("amount").alias("amount"))
     )
+    # Known customers stay in the join's partitions, and only the pooled months move on. Filtering
+    # after the window leaves both parts with the same join, so they share its shuffles.
+    known_spans = _month_spans(active, last_month).where(is_known).drop("member")
+    spans = known_spans.unionByName(_month_spans(unknown, last_month))
     # A customer has one row per month here. Each is repeated through the quiet months after it.
-    by_month = Window.partitionBy("customerid").orderBy("month")
-    spans = active.withColumns(
-        {
-            "netamount_to_date": F.sum("amount").over(by_month).cast(MONEY_TOTAL),
-            "until": F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month),
-        }
-    )
     since_active = F.expr("explode(sequence(0, int(months_between(until, month))))")
     months = spans.withColumn("quiet", since_active)
     return months.selectExpr(
@@ -266,3 +268,21 @@ def fact_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly snapshot of each customer's orders, quiet months included."""
     orders, customers = read_sources(spark, data_dir, "store_orders", "store_customers")
     return load_customer_months(orders, customers, scratch_folder(spark, "warehouse"))
+
+
+def _month_spans(active: DataFrame, last_month: Column) -> DataFrame:
+    """Each customer's active months, with the running total and the month until which it holds.
+
+    A customer who is listed twice has each month twice. Such rows are added up into the last one.
+    """
+    by_month = Window.partitionBy("customerid").orderBy("month")
+    same_month = by_month.rangeBetween(Window.currentRow, Window.currentRow)
+    spans = active.withColumns(
+        {
+            "orders": F.sum("orders").over(same_month),
+            "amount": F.sum("amount").over(same_month).cast(MONEY_TOTAL),
+            "netamount_to_date": F.sum("amount").over(by_month).cast(MONEY_TOTAL),
+            "until": F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month),
+        }
+    )
+    return spans.where(F.col("until") >= F.col("month"))

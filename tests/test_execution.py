@@ -46,6 +46,20 @@ def plan_of(rows, mode="formatted"):
     return output.getvalue()
 
 
+def shuffled_rows(rows):
+    """Run a query, and count the rows that all its shuffles write."""
+
+    def written_by(node):
+        if node.nodeName().endswith("QueryStage"):
+            return written_by(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written_by(children.apply(place)) for place in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    rows.collect()
+    return written_by(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_the_loss_report_reads_only_the_columns_it_needs(spark, sample_dir):
     plan = plan_of(fraud_loss_by_country_day(spark, sample_dir))
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
@@ -89,6 +103,19 @@ def test_a_busy_customers_orders_are_split_or_summed_before_the_join(
     assert not is_split(fraud_loss_trend(spark, busy_customer_dir))
 
 
+@pytest.mark.parametrize("known", [0, 900, 1000])
+def test_the_monthly_fact_shuffles_each_total_only_twice(spark, configure, known):
+    configure(NO_BROADCASTS)
+    # 1,000 buyers order once in each of six months, and one of them 6,000 times more.
+    orders = spark.range(12_000, numPartitions=4).selectExpr(
+        "IF(id < 6000, id div 6, 0) AS customerid",
+        "make_date(2024, id % 6 * 2 + 1, 15) AS orderdate",
+        "CAST(id AS decimal(12,2)) AS netamount",
+    )
+    months = customer_months(orders, spark.range(known).toDF("customerid"))
+    assert 6000 <= shuffled_rows(months) < 2 * 6000 + known + 100
+
+
 def test_the_loss_upkeep_joins_totals_and_not_orders(spark, busy_customer_dir, monkeypatch):
     joined = []
     monkeypatch.setattr(LossTable, "adjust", lambda _, rows, load: joined.append(rows.count()))

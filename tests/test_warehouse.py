@@ -222,3 +222,39 @@ def test_one_month_of_the_monthly_fact_can_be_replaced(frame, tmp_path):
     assert load(5, None) == [(-1, 1, 5), (-1, 2, 0), (-1, 3, 5)]
     assert load(7, [date(2024, 3, 1)]) == [(-1, 1, 5), (-1, 2, 0), (-1, 3, 7)]
     assert load(9, [date(2024, 3, 1)], with_orders=[1]) == [(-1, 1, 5), (-1, 2, 0)]
+
+
+def test_the_monthly_fact_pools_unknown_buyers_and_counts_each_copy_of_a_customer(frame):
+    january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
+    orders = frame(
+        "customerid bigint, orderdate date, netamount decimal(12,2)",
+        [
+            (1, january, None),
+            (1, None, Decimal(1000)),
+            (1, february, Decimal(-3)),
+            (1, february, Decimal(-3)),
+            (2, january, Decimal(5)),
+            (2, march, Decimal(7)),
+            (None, january, Decimal(10)),
+            (-1, january, Decimal(20)),
+            (8, january, Decimal(100)),
+            (9, march, None),
+        ],
+    )
+    customers = frame("customerid bigint", [(n,) for n in (1, 2, 2, 3, -1, -1, None)])
+    assert_rows(
+        facts.customer_months(orders, customers),
+        [
+            (-1, january, 4, 150, 150),
+            (-1, february, 0, 0, 150),
+            (-1, march, 1, 0, 150),
+            (1, january, 1, 0, 0),
+            (1, february, 2, -6, -6),
+            (1, march, 0, 0, -6),
+            (2, january, 2, 10, 10),
+            (2, february, 0, 0, 10),
+            (2, march, 2, 14, 24),
+        ],
+    )
+    assert_rows(facts.customer_months(orders.where("orderdate IS NULL"), customers), [])
+    assert_rows(facts.customer_months(orders.limit(0), customers), [])
