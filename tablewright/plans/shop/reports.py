@@ -87,34 +87,41 @@ def fraud_loss_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_share_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and the share of them that is lost: by country and month, by each alone, and overall.
 
-    Orders are first reduced to a row per customer and month and a row per customer. A customer has
-    one country, so counting those rows gives the distinct customers at every grain.
+    Orders are first reduced to a row per customer and month. A customer has one country, so
+    counting those rows gives a month's distinct customers, and counting only each customer's first
+    row gives those of all months.
     """
     orders, customers = read_shop(spark, data_dir)
+    # The join shares this window's shuffle and sort, in which a customer has one row per month.
+    by_month = Window.partitionBy("customerid").orderBy("month_start")
     per_customer = (
         orders.withColumn("month_start", F.trunc("orderdate", "month"))
-        .groupingSets([["customerid", "month_start"], ["customerid"]], "customerid", "month_start")
-        .agg(
-            (F.grouping("month_start") == 0).alias("by_month"),
-            F.count("*").alias("orders"),
-            F.sum("netamount").alias("amount"),
-        )
+        .groupBy("customerid", "month_start")
+        .agg(F.count("*").alias("orders"), F.sum("netamount").alias("amount"))
+        .withColumn("is_first", F.row_number().over(by_month) == 1)
     )
     cards = customers.select("customerid", "country", luhn_valid("creditcard").alias("is_valid"))
-    period = ["by_month", "month_start"]
-    grain = """CASE WHEN grouping(country) = 0 THEN IF(by_month, 'country_month', 'country')
-        ELSE IF(by_month, 'month', 'total') END"""
-    rollup = (
+    per_country = (
         per_customer.join(cards, "customerid")
-        .groupingSets([["country", *period], period], "country", *period)
+        .groupBy("country", "month_start")
         .agg(
-            F.expr(grain).alias("grain"),
-            F.sum("orders").alias("order_count"),
-            F.count("*").alias("customer_count"),
-            money_sum("amount").alias("netamount"),
-            money_sum(F.when(~F.col("is_valid"), F.col("amount"))).alias("loss"),
+            F.sum("orders").alias("orders"),
+            F.count("*").alias("buyers"),
+            F.count_if("is_first").alias("new_buyers"),
+            F.sum("amount").alias("amount"),
+            F.sum(F.when(~F.col("is_valid"), F.col("amount"))).alias("lost"),
         )
     )
+    is_monthly = "grouping(month_start) = 0"
+    grain = f"""CASE WHEN grouping(country) = 0 THEN IF({is_monthly}, 'country_month', 'country')
+        ELSE IF({is_monthly}, 'month', 'total') END"""
+    rollup = per_country.cube("country", "month_start").agg(
+        F.expr(grain).alias("grain"),
+        F.sum("orders").alias("order_count"),
+        F.expr(f"IF({is_monthly}, sum(buyers), sum(new_buyers))").alias("customer_count"),
+        money_sum("amount").alias("netamount"),
+        money_sum("lost").alias("loss"),
+    )
     return rollup.select(
         "grain", "country", "month_start", "order_count", "customer_count", "netamount", "loss"
     ).withColumn("loss_perc", percent_of("loss", "netamount"))

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -14,10 +15,10 @@ from tablewright.plans.positions.feed import read_country_lookup, usable_positio
 from tablewright.plans.shop.incremental import LossTable, fraud_loss_upsert
 from tablewright.plans.shop.models import fraud_loss_by_country_day, fraud_orders
 from tablewright.plans.shop.orders import orders_on_invalid_cards
-from tablewright.plans.shop.reports import fraud_loss_trend, read_shop
+from tablewright.plans.shop.reports import fraud_loss_trend, fraud_share_rollup, read_shop
 from tablewright.plans.warehouse.facts import customer_months
 from tablewright.session import CHECKPOINT_DIR, scratch_folder, shared_folder, spread
-from tablewright.sources.tables import read_source, source_path
+from tablewright.sources.tables import SOURCES, read_source, source_path
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -116,6 +117,18 @@ def test_the_monthly_fact_shuffles_each_total_only_twice(spark, configure, known
     assert 6000 <= shuffled_rows(months) < 2 * 6000 + known + 100
 
 
+def test_the_rollup_shuffles_only_monthly_totals(spark, configure, frame, tmp_path):
+    configure(NO_BROADCASTS)
+    # 1,000 buyers order once each, and one of them 5,000 times more.
+    buyers = [*range(1000), *[0] * 5000]
+    orders = [(n, date(2024, 1, 15), buyer, 1, None, None, None) for n, buyer in enumerate(buyers)]
+    customers = [(buyer, None, None, None, "Peru", None, None) for buyer in range(1000)]
+    for name, rows in (("store_orders", orders), ("store_customers", customers)):
+        frame(SOURCES[name], rows).write.parquet(source_path(tmp_path, name))
+    # Each total moves once to be summed and once to be joined, and each customer once.
+    assert 1000 <= shuffled_rows(fraud_share_rollup(spark, str(tmp_path))) < 3 * 1000 + 100
+
+
 def test_the_loss_upkeep_joins_totals_and_not_orders(spark, busy_customer_dir, monkeypatch):
     joined = []
     monkeypatch.setattr(LossTable, "adjust", lambda _, rows, load: joined.append(rows.count()))
