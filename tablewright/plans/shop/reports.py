fraud_share_rollup: shuffle most orders once, not their totals twice

Symptom: The rollup shuffled as much as its whole input to return about 1,500 rows.
Evidence: On 0.05 GB it wrote and read 54 MB of shuffle. Summing by customer and month only halved the rows, and those totals moved twice: 26 MB to be summed and 24 MB to be joined.
Fix: Send orders straight to their customer's partition, and sum ahead only busy customers, whom a fixed-size sketch finds. Where months hold many orders per customer, all are still summed first. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 270 -> 323 s, shuffle 0.87 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.47 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 1037 -> 733 s, shuffle 5.37 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 2.79 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 254 -> 329 s, shuffle 0.77 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.44 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -13,6 +13,7 @@ from tablewright.operators.outliers import box_statistics
 from tablewright.operators.profile import SKETCH_BITS
 from tablewright.operators.quantiles import QUARTILES, value_counts
 from tablewright.operators.ranking import top_per_group
+from tablewright.operators.subtotals import subtotals_by_key
 from tablewright.session import checkpoint
 from tablewright.sources.tables import read_source, read_sources
 
@@ -87,26 +88,24 @@ def fraud_loss_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_share_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and the share of them that is lost: by country and month, by each alone, and overall.
 
-    Orders are first reduced to a row per customer and month. A customer has one country, so
-    counting those rows gives a month's distinct customers, and counting only each customer's first
-    row gives those of all months.
+    A customer has one country, so counting each customer's first row of a month gives that month's
+    distinct customers, and counting only the very first row gives those of all months.
     """
     orders, customers = read_shop(spark, data_dir)
-    # The join shares this window's shuffle and sort, in which a customer has one row per month.
+    monthly = orders.withColumn("month_start", F.trunc("orderdate", "month"))
+    # The window and the join share one sort, in the partitions that the subtotals come in.
     by_month = Window.partitionBy("customerid").orderBy("month_start")
-    per_customer = (
-        orders.withColumn("month_start", F.trunc("orderdate", "month"))
-        .groupBy("customerid", "month_start")
-        .agg(F.count("*").alias("orders"), F.sum("netamount").alias("amount"))
-        .withColumn("is_first", F.row_number().over(by_month) == 1)
+    place = F.row_number().over(by_month)
+    per_customer = subtotals_by_key(monthly, "customerid", "month_start", "netamount").withColumns(
+        {"is_first": place == 1, "opens_month": place == F.rank().over(by_month)}
     )
     cards = customers.select("customerid", "country", luhn_valid("creditcard").alias("is_valid"))
     per_country = (
         per_customer.join(cards, "customerid")
         .groupBy("country", "month_start")
         .agg(
-            F.sum("orders").alias("orders"),
-            F.count("*").alias("buyers"),
+            F.sum("count").alias("orders"),
+            F.count_if("opens_month").alias("buyers"),
             F.count_if("is_first").alias("new_buyers"),
             F.sum("amount").alias("amount"),
             F.sum(F.when(~F.col("is_valid"), F.col("amount"))).alias("lost"),

@@ -41,6 +41,20 @@ def busy_customer_dir(spark, sample_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def occasional_buyers_dir(frame, tmp_path_factory):
+    """A shop whose 1,000 customers order once in each of six months, and one 6,000 times more."""
+    folder = str(tmp_path_factory.mktemp("occasional"))
+    orders = [
+        (n, date(2024, n % 6 + 1, 15), n // 6 if n < 6000 else 0, 1, None, None, None)
+        for n in range(12_000)
+    ]
+    customers = [(buyer, None, None, None, "Peru", None, None) for buyer in range(1000)]
+    for name, rows in (("store_orders", orders), ("store_customers", customers)):
+        frame(SOURCES[name], rows).write.parquet(source_path(folder, name))
+    return folder
+
+
 def plan_of(rows, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as output:
         rows.explain(mode)
@@ -129,6 +143,11 @@ def test_the_rollup_shuffles_only_monthly_totals(spark, configure, frame, tmp_pa
     assert 1000 <= shuffled_rows(fraud_share_rollup(spark, str(tmp_path))) < 3 * 1000 + 100
 
 
+def test_the_rollup_shuffles_occasional_orders_only_once(spark, configure, occasional_buyers_dir):
+    configure(NO_BROADCASTS)
+    assert 7000 <= shuffled_rows(fraud_share_rollup(spark, occasional_buyers_dir)) < 7500
+
+
 def test_the_loss_upkeep_joins_totals_and_not_orders(spark, busy_customer_dir, monkeypatch):
     joined = []
     monkeypatch.setattr(LossTable, "adjust", lambda _, rows, load: joined.append(rows.count()))
