fact_customer_month: shuffle most orders once before the customer join

Symptom: Loading the monthly fact still shuffled over twice the size of its input.
Evidence: On 0.05 GB it wrote 115 MB of shuffle and read 141 MB. Monthly totals moved once to be summed and again to be joined, 50 MB in all; another 64 MB gathers the fact's rows by month for writing.
Fix: Send orders straight to their customer's partition, where the existing window adds up each month. Busy customers are still summed first, as are all where months hold many orders per customer. No broadcast is added, and the table is written as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 482 -> 592 s, shuffle 1.61 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.75 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1654 -> 1285 s, shuffle 9.67 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 4.48 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 508 -> 441 s, shuffle 1.45 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.70 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,6 +15,7 @@ from tablewright.operators.audit import ForeignKey, enforce
 from tablewright.operators.changes import BEGINNING
 from tablewright.operators.dimensions import UNKNOWN_KEY, DateDimension, Dimension
 from tablewright.operators.ordered import join_as_of
+from tablewright.operators.subtotals import subtotals_by_key
 from tablewright.plans.warehouse.dimensions import (
     load_calendar,
     load_customer_versions,
@@ -220,8 +221,8 @@ def customer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
     last_month = F.lit(dated.agg(F.max("month").cast("string")).first()[0]).cast("date")
     members = customers.select(F.col("customerid").alias("member"))
     active = (
-        dated.groupBy("customerid", "month")
-        .agg(F.count("*").alias("orders"), money_sum("netamount").alias("amount"))
+        subtotals_by_key(dated, "customerid", "month", "netamount")
+        .withColumnRenamed("count", "orders")
         .join(members, F.col("customerid") == F.col("member"), "left")
         .fillna({"member": UNKNOWN_KEY})
     )
@@ -273,7 +274,7 @@ def fact_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def _month_spans(active: DataFrame, last_month: Column) -> DataFrame:
     """Each customer's active months, with the running total and the month until which it holds.
 
-    A customer who is listed twice has each month twice. Such rows are added up into the last one.
+    A customer may have several rows for a month. They are added up into the last one.
     """
     by_month = Window.partitionBy("customerid").orderBy("month")
     same_month = by_month.rangeBetween(Window.currentRow, Window.currentRow)

@@ -131,6 +131,15 @@ def test_the_monthly_fact_shuffles_each_total_only_twice(spark, configure, known
     assert 6000 <= shuffled_rows(months) < 2 * 6000 + known + 100
 
 
+def test_the_monthly_fact_shuffles_occasional_orders_only_once(
+    spark, configure, occasional_buyers_dir
+):
+    configure(NO_BROADCASTS)
+    orders, customers = read_shop(spark, occasional_buyers_dir)
+    months = customer_months(orders, customers.where("customerid < 900"))
+    assert 6900 <= shuffled_rows(months) < 7500
+
+
 def test_the_rollup_shuffles_only_monthly_totals(spark, configure, frame, tmp_path):
     configure(NO_BROADCASTS)
     # 1,000 buyers order once each, and one of them 5,000 times more.

@@ -258,3 +258,24 @@ def test_the_monthly_fact_pools_unknown_buyers_and_counts_each_copy_of_a_custome
     )
     assert_rows(facts.customer_months(orders.where("orderdate IS NULL"), customers), [])
     assert_rows(facts.customer_months(orders.limit(0), customers), [])
+
+
+def test_the_monthly_fact_adds_up_busy_and_occasional_buyers_alike(frame):
+    january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
+    largest = Decimal("9999999999.99")
+    busy = [(1, january, largest), (1, march, None), (8, january, 1), (None, march, 2)] * 500
+    occasional = [(2, february, 3), (2, february, None), (9, january, 4), (2, None, 1000)]
+    orders = frame("customerid bigint, orderdate date, netamount decimal(12,2)", busy + occasional)
+    assert_rows(
+        facts.customer_months(orders, frame("customerid bigint", [(1,), (1,), (2,)])),
+        [
+            (-1, january, 501, 504, 504),
+            (-1, february, 0, 0, 504),
+            (-1, march, 500, 1000, 1504),
+            (1, january, 1000, 1000 * largest, 1000 * largest),
+            (1, february, 0, 0, 1000 * largest),
+            (1, march, 1000, 0, 1000 * largest),
+            (2, february, 2, 3, 3),
+            (2, march, 0, 0, 3),
+        ],
+    )
